@@ -792,3 +792,49 @@ ACCOUNTS_BY_NAME_SQL = "SELECT * FROM accounts WHERE name IN (SELECT name FROM a
 ACCOUNTS_WITH_CONTACT_SQL = "SELECT * FROM accounts WHERE primary_poc IS NOT NULL"
 
 DISTINCT_ACCOUNTS_SQL = "SELECT DISTINCT id, name FROM accounts"
+
+
+def order_kpi_reports(spark: SparkSession, folder: str, warehouse, out_dir: str) -> DataFrame:
+    """Replicate the order tables, compute the seven KPIs over the warehouse copies and write each as JSON records.
+
+    Nulls are written out.  Returns one row per KPI with its row count.
+    """
+    from tally.functions.json import to_json_records
+    from tally.plans.replication import replicate_order_tables
+
+    replicate_order_tables(spark, folder, warehouse)
+    t = {name: warehouse.table(name) for name in ["paper_orders", "accounts", "sales_reps", "sales_regions", "web_events"]}
+    kpis = {
+        "revenue_by_product_type": revenue_by_product_type(t["paper_orders"]),
+        "top_customers": top_customers(t["paper_orders"], t["accounts"], 5),
+        "monthly_sales": monthly_sales(t["paper_orders"]),
+        "orders_by_region": orders_by_region(t["paper_orders"], t["accounts"], t["sales_reps"], t["sales_regions"]),
+        "web_events_conversion": web_events_conversion(t["web_events"], "direct"),
+        "avg_order_value_by_sales_rep": avg_order_value_by_sales_rep(t["paper_orders"], t["accounts"], t["sales_reps"]),
+        "yoy_sales_growth": yoy_sales_growth(t["paper_orders"]),
+    }
+    counts = []
+    for name, df in kpis.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        df.select(to_json_records(df).alias("record")).write.mode("overwrite").text(path)
+        counts.append((name, spark.read.text(path).count()))
+    return spark.createDataFrame(counts, "kpi_name string, row_count bigint")
+
+
+def order_kpi_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tally.sinks.warehouse import Warehouse
+
+    return order_kpi_reports(
+        spark, folder, Warehouse.default(spark, "orders_wh"), work_path(spark, "reports", "order_kpis", fresh=True)
+    )
+
+
+ORDER_KPI_REPORTS_SQL = f"""
+SELECT 'revenue_by_product_type' AS kpi_name, COUNT(*) AS row_count FROM ({REVENUE_BY_PRODUCT_TYPE_SQL})
+UNION ALL SELECT 'top_customers', COUNT(*) FROM ({TOP_CUSTOMERS_SQL})
+UNION ALL SELECT 'monthly_sales', COUNT(*) FROM ({MONTHLY_SALES_SQL})
+UNION ALL SELECT 'orders_by_region', COUNT(*) FROM ({ORDERS_BY_REGION_SQL})
+UNION ALL SELECT 'web_events_conversion', COUNT(*) FROM ({WEB_EVENTS_CONVERSION_SQL})
+UNION ALL SELECT 'avg_order_value_by_sales_rep', COUNT(*) FROM ({AVG_ORDER_VALUE_BY_SALES_REP_SQL})
+UNION ALL SELECT 'yoy_sales_growth', COUNT(*) FROM ({YOY_SALES_GROWTH_SQL})
+"""

@@ -163,3 +163,34 @@ SELECT store_id, store_name, region, total_revenue, total_quantity, total_transa
        CASE WHEN total_revenue > avg_revenue THEN 'High' ELSE 'Low' END AS performance
 FROM w
 """
+
+
+REPORTS = {
+    "top_products_by_region": top_products_by_region,
+    "revenue_trend": revenue_trend,
+    "store_performance": store_performance,
+}
+
+
+def retail_sales_reports(sales: DataFrame, stores: DataFrame, products: DataFrame, out_dir: str) -> DataFrame:
+    """Compute the three store reports, write each as a Parquet folder under ``out_dir`` (replacing it) and count rows."""
+    spark = sales.sparkSession
+    counts = []
+    for name, report in REPORTS.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        report(sales, stores, products).write.mode("overwrite").parquet(path)
+        counts.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "report_name string, row_count bigint")
+
+
+def retail_sales_reports_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    from tally.session import work_path
+
+    return retail_sales_reports(*_extracts(spark, folder), out_dir or work_path(spark, "reports", "retail", fresh=True))
+
+
+RETAIL_SALES_REPORTS_SQL = f"""
+SELECT 'top_products_by_region' AS report_name, COUNT(*) AS row_count FROM ({TOP_PRODUCTS_BY_REGION_SQL})
+UNION ALL SELECT 'revenue_trend', COUNT(*) FROM ({REVENUE_TREND_SQL})
+UNION ALL SELECT 'store_performance', COUNT(*) FROM ({STORE_PERFORMANCE_SQL})
+"""
