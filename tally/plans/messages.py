@@ -201,35 +201,43 @@ def payment_arrival_runs(payments: DataFrame, block_size: int = 100_000) -> Data
     """Payment reports in arrival order: a report closes when the next payment's minute differs.
 
     Within each broker partition, messages in offset order form runs of equal
-    event minutes.  The offset order is cut into blocks of ``block_size``
-    offsets: run starts are found with a ``lag`` inside each block (plus the
-    previous block's last minute), and run numbers are a prefix count of
-    starts - per-block counts summed over earlier blocks, then a running count
-    inside the block.  A partition's last run is reported only with a
-    positive total.
+    event minutes.  Offsets are cut into blocks of ``block_size``; one window
+    pass per block finds run starts inside the block and counts them.  A
+    per-block summary (first and last minute, starts inside) is small, so a
+    window over block rows decides whether each block's first message starts
+    a run and how many runs started in earlier blocks.  A partition's last run
+    is reported only with a positive total.
     """
-    p = payments.withColumn("block", F.floor(F.col("offset") / F.lit(block_size)))
     in_block = Window.partitionBy("partition", "block").orderBy("offset")
-    blocks = p.groupBy("partition", "block").agg(F.max_by("minute", "offset").alias("last_minute"))
+    p = payments.withColumn("block", F.floor(F.col("offset") / F.lit(block_size)))
+    prev = F.lag("minute").over(in_block)
+    p = p.withColumn("inner_start", F.when(prev.isNotNull() & (prev != F.col("minute")), 1).otherwise(0))
+    p = p.withColumn("inner_starts", F.sum("inner_start").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+
     by_block = Window.partitionBy("partition").orderBy("block")
-    blocks = blocks.withColumn("prev_block_minute", F.lag("last_minute").over(by_block))
-    p = p.join(blocks.select("partition", "block", "prev_block_minute"), ["partition", "block"])
-    prev = F.coalesce(F.lag("minute").over(in_block), F.col("prev_block_minute"))
-    p = p.withColumn("start", F.when(prev.isNull() | (prev != F.col("minute")), 1).otherwise(0))
-    starts = p.groupBy("partition", "block").agg(F.sum("start").alias("starts"))
-    starts = starts.withColumn(
+    blocks = p.groupBy("partition", "block").agg(
+        F.min_by("minute", "offset").alias("first_minute"),
+        F.max_by("minute", "offset").alias("last_minute"),
+        F.sum("inner_start").alias("inner"),
+    )
+    prev_last = F.lag("last_minute").over(by_block)
+    blocks = blocks.withColumn(
+        "first_start", F.when(prev_last.isNull() | (prev_last != F.col("first_minute")), 1).otherwise(0)
+    ).withColumn("block_starts", F.col("first_start") + F.col("inner"))
+    blocks = blocks.withColumn(
         "starts_before",
-        F.coalesce(F.sum("starts").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        F.coalesce(F.sum("block_starts").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    last_run = blocks.groupBy("partition").agg(F.max(F.col("starts_before") + F.col("block_starts")).alias("last_run"))
+
+    runs = p.join(blocks.select("partition", "block", "first_start", "starts_before"), ["partition", "block"]).withColumn(
+        "run", (F.col("starts_before") + F.col("first_start") + F.col("inner_starts")).cast("long")
     )
-    p = p.join(starts.select("partition", "block", "starts_before"), ["partition", "block"])
-    p = p.withColumn("run", (F.col("starts_before") + F.sum("start").over(in_block)).cast("long"))
-    per_method = p.groupBy("partition", "run", "minute", "payment_method").agg(
+    per_method = runs.groupBy("partition", "run", "minute", "payment_method").agg(
         F.sum("amount").alias("amount"), *_status_counts()
     )
-    runs = _roll_up_methods(per_method, ["partition", "run", "minute"])
-    last = runs.groupBy("partition").agg(F.max("run").alias("last_run"))
-    runs = runs.join(last, "partition")
-    return runs.filter((F.col("run") < F.col("last_run")) | (F.col("total_amount") > 0)).select(
+    out = _roll_up_methods(per_method, ["partition", "run", "minute"]).join(last_run, "partition")
+    return out.filter((F.col("run") < F.col("last_run")) | (F.col("total_amount") > 0)).select(
         "partition", "run", "minute", "total_amount", "by_method", "success", "failed", "pending"
     )
 
