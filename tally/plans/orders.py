@@ -68,15 +68,27 @@ def revenue_by_product_type(orders: DataFrame) -> DataFrame:
     )
 
 
+def per_account(orders: DataFrame, **aggs) -> DataFrame:
+    """Orders aggregated per account before any join (partial aggregation in each task first).
+
+    Joining these per-account rows to accounts, reps and regions moves one
+    row per account through the join instead of every order, and a hot
+    account no longer makes one join partition huge.
+    """
+    return orders.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        *[agg.alias(name) for name, agg in aggs.items()]
+    )
+
+
 def top_customers(orders: DataFrame, accounts: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` accounts with the highest total order amount, with their names."""
-    per_account = (
-        orders.select("account_id", "total_amt_usd")
-        .join(accounts.select(F.col("id").alias("account_id"), "name"), "account_id")
+    sums = per_account(orders, amount=F.sum("total_amt_usd"))
+    per_name = (
+        sums.join(accounts.select(F.col("id").alias("account_id"), "name"), "account_id")
         .groupBy("account_id", "name")
-        .agg(F.sum("total_amt_usd").alias("total_revenue"))
+        .agg(F.sum("amount").alias("total_revenue"))
     )
-    return top_n(per_account, n, [F.col("total_revenue").desc_nulls_last(), F.col("account_id").asc()])
+    return top_n(per_name, n, [F.col("total_revenue").desc_nulls_last(), F.col("account_id").asc()])
 
 
 def monthly_sales(orders: DataFrame) -> DataFrame:
@@ -90,13 +102,13 @@ def monthly_sales(orders: DataFrame) -> DataFrame:
 
 def orders_by_region(orders: DataFrame, accounts: DataFrame, reps: DataFrame, regions: DataFrame) -> DataFrame:
     """Number of orders per sales region, through account and sales rep."""
+    counts = per_account(orders, n=F.count(F.lit(1)))
     return (
-        orders.select("account_id")
-        .join(accounts.select(F.col("id").alias("account_id"), "sales_rep_id"), "account_id")
+        counts.join(accounts.select(F.col("id").alias("account_id"), "sales_rep_id"), "account_id")
         .join(_lookup(reps.select(F.col("id").alias("sales_rep_id"), "region_id")), "sales_rep_id")
         .join(_lookup(regions.select(F.col("id").alias("region_id"), "name")), "region_id")
         .groupBy("name")
-        .agg(F.count(F.lit(1)).alias("order_count"))
+        .agg(F.sum("n").cast("long").alias("order_count"))
         .orderBy(F.col("order_count").desc(), F.col("name").asc())
     )
 
@@ -115,12 +127,15 @@ def web_events_conversion(events: DataFrame, target: str = "direct") -> DataFram
 
 def avg_order_value_by_sales_rep(orders: DataFrame, accounts: DataFrame, reps: DataFrame) -> DataFrame:
     """Mean order value and order count per sales rep name (reps sharing a name merge)."""
+    sums = per_account(orders, amount=F.sum("total_amt_usd"), priced=F.count("total_amt_usd"), n=F.count(F.lit(1)))
     return (
-        orders.select("account_id", "total_amt_usd")
-        .join(accounts.select(F.col("id").alias("account_id"), "sales_rep_id"), "account_id")
+        sums.join(accounts.select(F.col("id").alias("account_id"), "sales_rep_id"), "account_id")
         .join(_lookup(reps.select(F.col("id").alias("sales_rep_id"), F.col("name").alias("sales_rep"))), "sales_rep_id")
         .groupBy("sales_rep")
-        .agg(F.avg("total_amt_usd").alias("avg_order_value"), F.count(F.lit(1)).alias("total_orders"))
+        .agg(
+            F.try_divide(F.sum("amount"), F.sum("priced").cast("double")).alias("avg_order_value"),
+            F.sum("n").cast("long").alias("total_orders"),
+        )
         .orderBy(F.col("avg_order_value").desc_nulls_last(), F.col("sales_rep").asc())
     )
 
@@ -211,11 +226,11 @@ def sales_by_account(orders: DataFrame) -> DataFrame:
 
 def smallest_order_by_account(accounts: DataFrame, orders: DataFrame) -> DataFrame:
     """Smallest order amount per account name (namesakes merge), ascending."""
+    smallest = per_account(orders, smallest=F.min("total_amt_usd"))
     return (
-        orders.select("account_id", "total_amt_usd")
-        .join(accounts.select(F.col("id").alias("account_id"), "name"), "account_id")
+        smallest.join(accounts.select(F.col("id").alias("account_id"), "name"), "account_id")
         .groupBy("name")
-        .agg(F.min("total_amt_usd").alias("smallest_order"))
+        .agg(F.min("smallest").alias("smallest_order"))
         .orderBy(F.col("smallest_order").asc_nulls_last(), F.col("name").asc())
     )
 
@@ -365,13 +380,13 @@ def orders_with_accounts(orders: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def top_accounts_by_amount(orders: DataFrame, accounts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` accounts with the highest summed order amount (read as a number), with name and order count."""
-    per_account = (
-        orders.select("account_id", F.col("total_amt_usd").cast("double").alias("amount"))
-        .join(accounts.select(F.col("id").alias("account_id"), F.col("name").alias("account_name")), "account_id")
+    sums = per_account(orders, amount=F.sum(F.col("total_amt_usd").cast("double")), n=F.count(F.lit(1)))
+    per_name = (
+        sums.join(accounts.select(F.col("id").alias("account_id"), F.col("name").alias("account_name")), "account_id")
         .groupBy("account_id", "account_name")
-        .agg(F.sum("amount").alias("total_amt_usd"), F.count(F.lit(1)).alias("order_count"))
+        .agg(F.sum("amount").alias("total_amt_usd"), F.sum("n").cast("long").alias("order_count"))
     )
-    return top_n(per_account, n, [F.col("total_amt_usd").desc_nulls_last(), F.col("account_id").asc()])
+    return top_n(per_name, n, [F.col("total_amt_usd").desc_nulls_last(), F.col("account_id").asc()])
 
 
 def purge_streamed_rows(orders: DataFrame, first_id: int = 300000) -> DataFrame:
@@ -414,12 +429,14 @@ def reps_by_region(regions: DataFrame, reps: DataFrame) -> DataFrame:
 
 
 def events_by_rep_channel(accounts: DataFrame, events: DataFrame, reps: DataFrame) -> DataFrame:
+    per_channel = events.filter(F.col("account_id").isNotNull()).groupBy("account_id", "channel").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     return (
-        events.select("account_id", "channel")
-        .join(accounts.select(F.col("id").alias("account_id"), "sales_rep_id"), "account_id")
+        per_channel.join(accounts.select(F.col("id").alias("account_id"), "sales_rep_id"), "account_id")
         .join(_lookup(reps.select(F.col("id").alias("sales_rep_id"), "name")), "sales_rep_id")
         .groupBy("name", "channel")
-        .agg(F.count(F.lit(1)).alias("num_events"))
+        .agg(F.sum("n").cast("long").alias("num_events"))
         .orderBy(F.col("num_events").desc(), "name", F.col("channel").asc_nulls_last())
     )
 

@@ -42,12 +42,9 @@ def top_products_by_region(sales: DataFrame, stores: DataFrame, products: DataFr
     task before the window's shuffle (``WindowGroupLimit``).
     """
     sales, stores, products = clean_extracts(sales, stores, products)
+    per_pair = sales.groupBy("store_id", "product_id").agg(F.sum("quantity").alias("quantity"))
     per_product = (
-        join_sales_dims(
-            sales.select("store_id", "product_id", "quantity"),
-            stores.select("store_id", "region"),
-            products.select("product_id", "product_name"),
-        )
+        join_sales_dims(per_pair, stores.select("store_id", "region"), products.select("product_id", "product_name"))
         .groupBy("region", "product_id", "product_name")
         .agg(F.sum("quantity").cast("long").alias("total_quantity"))
     )
@@ -62,13 +59,12 @@ def top_products_by_region(sales: DataFrame, stores: DataFrame, products: DataFr
 def revenue_trend(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue by calendar year, month and product category, ordered by those keys."""
     sales, stores, products = clean_extracts(sales, stores, products)
+    per_month = sales.groupBy(
+        F.year("date").alias("year"), F.month("date").alias("month"), "store_id", "product_id"
+    ).agg(F.sum("revenue").alias("revenue"))
     return (
-        join_sales_dims(
-            sales.select("store_id", "product_id", "date", "revenue"),
-            stores.select("store_id"),
-            products.select("product_id", "category"),
-        )
-        .groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "category")
+        join_sales_dims(per_month, stores.select("store_id"), products.select("product_id", "category"))
+        .groupBy("year", "month", "category")
         .agg(F.sum("revenue").alias("total_revenue"))
         .orderBy("year", "month", F.col("category").asc_nulls_last())
     )
@@ -81,17 +77,16 @@ def store_performance(sales: DataFrame, stores: DataFrame, products: DataFrame)
     the window shuffle moves only aggregated rows.
     """
     sales, stores, products = clean_extracts(sales, stores, products)
+    per_pair = sales.groupBy("store_id", "product_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("n")
+    )
     per_store = (
-        join_sales_dims(
-            sales.select("store_id", "product_id", "quantity", "revenue"),
-            stores.select("store_id", "store_name", "region"),
-            products.select("product_id"),
-        )
+        join_sales_dims(per_pair, stores.select("store_id", "store_name", "region"), products.select("product_id"))
         .groupBy("store_id", "store_name", "region")
         .agg(
             F.sum("revenue").alias("total_revenue"),
             F.sum("quantity").cast("long").alias("total_quantity"),
-            F.count(F.lit(1)).alias("total_transactions"),
+            F.sum("n").cast("long").alias("total_transactions"),
         )
     )
     region = Window.partitionBy("region")
