@@ -9,6 +9,8 @@ ship; this kernel covers the flat records the message topics use: ``int``,
 column-wise and rows are encoded in a tight loop.
 
 A schema here is a list of ``(name, type, nullable)`` triples, in field order.
+Encoding in jobs uses column expressions (``tally.functions.avro_columns``);
+``encode_record`` is the plain-Python form of the same encoding.
 """
 
 from __future__ import annotations
@@ -144,34 +146,6 @@ def decode_record(fields: Sequence[tuple[str, str, bool]], buf: bytes, pos: int
     return values
 
 
-def encode_batches(batches: Iterator[pa.RecordBatch], fields, prefix_column: str | None = None):
-    """``mapInArrow`` body: encode each row's fields into ``value``; rows that cannot be encoded get ``error``.
-
-    Pass-through columns (everything not in ``fields``) are kept.  With
-    ``prefix_column``, that binary column is written before the record (used
-    for registry framing).
-    """
-    names = [f[0] for f in fields]
-    for batch in batches:
-        cols = {n: batch.column(batch.schema.get_field_index(n)).to_pylist() for n in batch.schema.names}
-        prefixes = cols.get(prefix_column) if prefix_column else None
-        values, errors = [], []
-        for i in range(batch.num_rows):
-            try:
-                body = encode_record(fields, [cols[n][i] for n in names])
-                values.append((prefixes[i] or b"") + body if prefixes is not None else body)
-                errors.append(None)
-            except (AvroError, struct.error, OverflowError, TypeError) as exc:
-                values.append(None)
-                errors.append(str(exc) or type(exc).__name__)
-        keep = [n for n in batch.schema.names if n not in names and n != prefix_column]
-        arrays = [batch.column(batch.schema.get_field_index(n)) for n in keep]
-        yield pa.RecordBatch.from_arrays(
-            arrays + [pa.array(values, pa.binary()), pa.array(errors, pa.string())],
-            names=keep + ["value", "error"],
-        )
-
-
 def decode_batches(batches: Iterator[pa.RecordBatch], fields, value_column: str = "value", skip: int = 0):
     """``mapInArrow`` body: decode ``value_column`` (after ``skip`` header bytes) into typed fields.
 

@@ -1,0 +1,102 @@
+"""Avro binary encoding as Spark column expressions (no Python on executors).
+
+Flat records of ``int``, ``long``, ``float``, ``string`` and the nullable
+union ``["null", X]`` are encoded with built-in functions: zig-zag varints from shifts and masks, IEEE-754 single-precision
+bits computed exactly from the value's binary exponent, and length-prefixed
+UTF-8 for strings.  The byte string is built as hex text and turned into
+binary with ``unhex``, so the whole record stays inside whole-stage codegen.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+
+
+def _hex_byte(v: Column) -> Column:
+    return F.lpad(F.hex(v), 2, "0")
+
+
+def varint_hex(col: Column) -> Column:
+    """Zig-zag varint of a long value, as hex text (1 to 10 bytes)."""
+    n = col.cast("long")
+    zz = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
+    parts = []
+    for k in range(10):
+        rest = F.shiftrightunsigned(zz, 7 * k)
+        # Shift counts wrap at 64 bits, so the tenth byte never continues.
+        more = F.shiftrightunsigned(zz, 7 * (k + 1)) != 0 if k < 9 else F.lit(False)
+        byte = rest.bitwiseAND(F.lit(127)).bitwiseOR(F.when(more, F.lit(128)).otherwise(F.lit(0)))
+        include = F.lit(True) if k == 0 else (rest != 0)
+        parts.append(F.when(include, _hex_byte(byte)).otherwise(F.lit("")))
+    return F.concat(*parts)
+
+
+def float32_bits(col: Column) -> Column:
+    """IEEE-754 single-precision bits of the nearest float to ``col``, as a long.
+
+    The value is first rounded to a float; its significand then has 24 bits,
+    so dividing by the power of two of its exponent is exact.
+    """
+    f = col.try_cast("float").cast("double")
+    a = F.abs(f)
+    # -0.0 compares equal to 0.0; its text form keeps the sign
+    negative = (f < 0) | ((f == 0) & (F.substring(f.cast("string"), 1, 1) == F.lit("-")))
+    sign = F.when(negative, F.lit(1 << 31)).otherwise(F.lit(0)).cast("long")
+    e0 = F.floor(F.log2(a))
+    e = F.when(F.pow(F.lit(2.0), e0) > a, e0 - 1).when(F.pow(F.lit(2.0), e0 + 1) <= a, e0 + 1).otherwise(e0)
+    normal = (
+        sign.bitwiseOR(F.shiftleft((e + 127).cast("long"), 23))
+        .bitwiseOR(((a / F.pow(F.lit(2.0), e) - 1.0) * F.lit(float(1 << 23))).cast("long"))
+    )
+    subnormal = sign.bitwiseOR((a / F.lit(2.0**-149)).cast("long"))
+    return (
+        F.when(f.isNull(), F.lit(None).cast("long"))
+        .when(F.isnan(f), F.lit(0x7FC00000).cast("long"))
+        .when(a == F.lit(float("inf")), sign.bitwiseOR(F.lit(0x7F800000)))
+        .when(a == 0, sign)
+        .when(e < -126, subnormal)
+        .otherwise(normal)
+    )
+
+
+def float32_hex(col: Column) -> Column:
+    """Four little-endian bytes of the nearest float, as hex text."""
+    bits = float32_bits(col)
+    return F.concat(*[_hex_byte(F.shiftright(bits, 8 * i).bitwiseAND(F.lit(255))) for i in range(4)])
+
+
+def string_hex(col: Column) -> Column:
+    """Length-prefixed UTF-8 bytes, as hex text."""
+    data = F.encode(col, "UTF-8")
+    return F.concat(varint_hex(F.octet_length(data)), F.hex(data))
+
+
+def field_hex(col: Column, kind: str, nullable: bool = False) -> Column:
+    """One field's encoding as hex text; a nullable field is the union ``["null", kind]``."""
+    body = {"int": varint_hex, "long": varint_hex, "float": float32_hex, "string": string_hex}[kind](col)
+    if nullable:
+        return F.when(col.isNull(), F.lit("00")).otherwise(F.concat(F.lit("02"), body))
+    return body
+
+
+def record(fields: list[tuple[str, str, bool]], cols: dict[str, Column]) -> Column:
+    """The Avro binary of a flat record (fields in order), or null when a non-nullable field is null."""
+    parts = [field_hex(cols[name], kind, nullable) for name, kind, nullable in fields]
+    return F.unhex(F.concat(*parts))
+
+
+def encodable(fields: list[tuple[str, str, bool]], cols: dict[str, Column]) -> Column:
+    """True when every non-nullable field is present and every ``int`` fits in 32 bits."""
+    cond = F.lit(True)
+    for name, kind, nullable in fields:
+        c = cols[name]
+        if not nullable:
+            cond = cond & c.isNotNull()
+        if kind == "int":
+            cond = cond & (c.isNull() | c.between(INT_MIN, INT_MAX))
+        if kind == "float" and not nullable:
+            cond = cond & float32_bits(c).isNotNull()
+    return cond

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BinaryType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -31,7 +30,7 @@ from pyspark.sql.types import (
 
 from pyspark import cloudpickle
 
-from tally.functions import avro
+from tally.functions import avro, avro_columns
 from tally.functions.dates import iso_local_to_utc
 from tally.functions.json import json_ok, parse_json_payload
 from tally.sources.topics import read_topic
@@ -456,23 +455,20 @@ def windowed_revenue(orders: DataFrame, size: str = "30 seconds") -> DataFrame:
 
 
 def encode_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each order as a headerless Avro order record; rows with a null or out-of-range field are rejects."""
+    """Each order as a headerless Avro order record; rows with a null or out-of-range field are rejects.
+
+    The encoding is a built-in column expression (``tally.functions.avro_columns``).
+    """
     micros = F.pmod(F.unix_micros("occurred_at"), F.lit(1_000_000))
     occurred = F.concat(
         F.date_format("occurred_at", "yyyy-MM-dd'T'HH:mm:ss"),
         F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit("")),
     )
-    prepared = orders.select(
-        F.col("id").alias("order_id"),
-        *[
-            (occurred if n == "occurred_at" else F.col(n)).alias(n)
-            for n, _, _ in ORDER_RECORD
-        ],
-    )
-    out = StructType([StructField("order_id", LongType()), StructField("value", BinaryType()), StructField("error", StringType())])
-    encoded = prepared.mapInArrow(lambda it: avro.encode_batches(it, ORDER_RECORD), out)
-    rows = encoded.filter(F.col("error").isNull()).select(F.col("order_id").alias("id"), "value")
-    rejects = encoded.filter(F.col("error").isNotNull()).select(F.col("order_id").alias("id"), F.col("error").alias("reason"))
+    cols = {n: (occurred if n == "occurred_at" else F.col(n)) for n, _, _ in ORDER_RECORD}
+    ok = avro_columns.encodable(ORDER_RECORD, cols)
+    encoded = orders.select("id", ok.alias("ok"), F.when(ok, avro_columns.record(ORDER_RECORD, cols)).alias("value"))
+    rows = encoded.filter("ok").select("id", "value")
+    rejects = encoded.filter(~F.col("ok")).select("id", F.lit("null or out-of-range field").alias("reason"))
     return rows, rejects
 
 
@@ -491,13 +487,8 @@ def publish_users_versioned(users: DataFrame, schema_id: int = 1) -> DataFrame:
         "created_at": F.coalesce(F.unix_millis("created_at"), F.lit(0).cast("long")),
         "age": F.coalesce(F.col("age"), F.lit(0)) if "age" in users.columns else F.lit(0),
     }
-    prepared = users.select(
-        F.col("id").cast("string").alias("key"), registry_prefix(schema_id).alias("prefix"),
-        *[cols[n].alias(n) for n, _, _ in fields],
-    )
-    out = StructType([StructField("key", StringType()), StructField("value", BinaryType()), StructField("error", StringType())])
-    encoded = prepared.mapInArrow(lambda it: avro.encode_batches(it, fields, prefix_column="prefix"), out)
-    return encoded.select("key", "value")
+    value = F.concat(registry_prefix(schema_id), avro_columns.record(fields, cols))
+    return users.select(F.col("id").cast("string").alias("key"), value.alias("value"))
 
 
 def framed(msgs: DataFrame) -> DataFrame:
