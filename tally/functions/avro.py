@@ -9,8 +9,9 @@ ship; this kernel covers the flat records the message topics use: ``int``,
 column-wise and rows are encoded in a tight loop.
 
 A schema here is a list of ``(name, type, nullable)`` triples, in field order.
-Encoding in jobs uses column expressions (``tally.functions.avro_columns``);
-``encode_record`` is the plain-Python form of the same encoding.
+Encoding is vectorised with NumPy over a whole Arrow batch
+(``encode_arrow``); ``encode_record`` is the plain one-record form of the
+same encoding.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 
 INT_RANGE = (-(2**31), 2**31 - 1)
@@ -146,6 +148,86 @@ def decode_record(fields: Sequence[tuple[str, str, bool]], buf: bytes, pos: int
     return values
 
 
+def _varint_matrix(values: np.ndarray, max_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Zig-zag varint bytes of int64 values: a byte matrix and the mask of bytes in use."""
+    v = values.astype(np.int64)
+    zz = ((v << 1) ^ (v >> 63)).view(np.uint64)
+    shifts = (np.arange(max_bytes, dtype=np.uint64) * np.uint64(7))[None, :]
+    rest = zz[:, None] >> shifts
+    used = np.concatenate([np.ones((len(v), 1), bool), rest[:, 1:] != 0], axis=1)
+    more = np.concatenate([used[:, 1:], np.zeros((len(v), 1), bool)], axis=1)
+    data = ((rest & np.uint64(0x7F)) | (more.astype(np.uint64) << np.uint64(7))).astype(np.uint8)
+    return data, used
+
+
+def _string_matrix(arr: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Length-prefixed UTF-8 bytes of a string array (nulls as empty), padded to the longest value."""
+    arr = pa.compute.fill_null(arr.cast(pa.large_binary()), b"")
+    offsets = np.frombuffer(arr.buffers()[1], dtype=np.int64)[arr.offset : arr.offset + len(arr) + 1]
+    raw = arr.buffers()[2]
+    data = np.frombuffer(raw, dtype=np.uint8) if raw is not None else np.zeros(0, np.uint8)
+    lengths = offsets[1:] - offsets[:-1]
+    width = int(lengths.max()) if len(lengths) else 0
+    cols = np.arange(width)[None, :]
+    used = cols < lengths[:, None]
+    index = np.where(used, offsets[:-1, None] + cols, 0)
+    body = data[index] if data.size else np.zeros((len(lengths), width), np.uint8)
+    head, head_used = _varint_matrix(lengths, 5)
+    return np.concatenate([head, body], axis=1), np.concatenate([head_used, used], axis=1)
+
+
+def encode_arrow(batch: pa.RecordBatch, fields: Sequence[tuple[str, str, bool]]) -> pa.Array:
+    """The Avro binary of every row's record, as one binary array.
+
+    Rows must be encodable (non-nullable fields present, ints in range).  Each
+    field becomes a byte matrix with a mask of bytes in use; the masked bytes
+    read row by row are the records laid end to end.
+    """
+    n = batch.num_rows
+    mats, masks = [], []
+    for name, kind, nullable in fields:
+        arr = batch.column(batch.schema.get_field_index(name))
+        present = np.asarray(arr.is_valid()) if nullable else np.ones(n, bool)
+        if kind in ("int", "long"):
+            vals = np.asarray(pa.compute.fill_null(arr, 0).cast(pa.int64()))
+            m, u = _varint_matrix(vals, 5 if kind == "int" else 10)
+        elif kind == "float":
+            vals = np.asarray(pa.compute.fill_null(arr.cast(pa.float64()), 0.0)).astype("<f4")
+            m = vals.view(np.uint8).reshape(n, 4)
+            u = np.ones((n, 4), bool)
+        elif kind == "double":
+            vals = np.asarray(pa.compute.fill_null(arr.cast(pa.float64()), 0.0)).astype("<f8")
+            m = vals.view(np.uint8).reshape(n, 8)
+            u = np.ones((n, 8), bool)
+        elif kind == "string":
+            m, u = _string_matrix(arr)
+        elif kind == "boolean":
+            m = np.asarray(pa.compute.fill_null(arr, False)).astype(np.uint8).reshape(n, 1)
+            u = np.ones((n, 1), bool)
+        else:
+            raise AvroError(f"unsupported type {kind}")
+        if nullable:
+            branch = np.where(present, 2, 0).astype(np.uint8).reshape(n, 1)
+            m = np.concatenate([branch, m], axis=1)
+            u = np.concatenate([np.ones((n, 1), bool), u & present[:, None]], axis=1)
+        mats.append(m)
+        masks.append(u)
+    data = np.concatenate(mats, axis=1)
+    used = np.concatenate(masks, axis=1)
+    offsets = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(used.sum(axis=1), out=offsets[1:])
+    payload = np.ascontiguousarray(data[used])
+    return pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(payload)])
+
+
+def encode_batches(batches: Iterator[pa.RecordBatch], fields, keep: Sequence[str] = (), name: str = "value"):
+    """``mapInArrow`` body: the columns in ``keep`` plus the encoded record as ``name``."""
+    for batch in batches:
+        values = encode_arrow(batch, fields).cast(pa.binary())
+        arrays = [batch.column(batch.schema.get_field_index(k)) for k in keep]
+        yield pa.RecordBatch.from_arrays(arrays + [values], names=list(keep) + [name])
+
+
 def decode_batches(batches: Iterator[pa.RecordBatch], fields, value_column: str = "value", skip: int = 0):
     """``mapInArrow`` body: decode ``value_column`` (after ``skip`` header bytes) into typed fields.
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BinaryType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -30,7 +31,7 @@ from pyspark.sql.types import (
 
 from pyspark import cloudpickle
 
-from tally.functions import avro, avro_columns
+from tally.functions import avro
 from tally.functions.dates import iso_local_to_utc
 from tally.functions.json import json_ok, parse_json_payload
 from tally.sources.topics import read_topic
@@ -454,21 +455,45 @@ def windowed_revenue(orders: DataFrame, size: str = "30 seconds") -> DataFrame:
     )
 
 
-def encode_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each order as a headerless Avro order record; rows with a null or out-of-range field are rejects.
+INT_RANGE = (-(2**31), 2**31 - 1)
+
+
+def encodable(fields, cols: dict[str, Column]) -> Column:
+    """True when every non-nullable field is present and every ``int`` fits in 32 bits."""
+    cond = F.lit(True)
+    for name, kind, nullable in fields:
+        c = cols[name]
+        if not nullable:
+            cond = cond & c.isNotNull()
+        if kind == "int":
+            cond = cond & (c.isNull() | c.between(*INT_RANGE))
+    return cond
+
 
-    The encoding is a built-in column expression (``tally.functions.avro_columns``).
+def encode_records(df: DataFrame, fields, cols: dict[str, Column], keep: list[str], name: str = "value") -> DataFrame:
+    """Add the Avro binary of each row's record as ``name`` (rows must be encodable).
+
+    Only the record's fields and the ``keep`` columns enter the vectorised
+    encoder, which runs over Arrow batches.
     """
+    prepared = df.select(*[F.col(k) for k in keep], *[cols[n].alias(n) for n, _, _ in fields])
+    out = StructType([f for f in prepared.schema.fields if f.name in keep] + [StructField(name, BinaryType())])
+    return prepared.mapInArrow(lambda it: avro.encode_batches(it, fields, keep, name), out)
+
+
+def encode_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each order as a headerless Avro order record; rows with a null or out-of-range field are rejects."""
     micros = F.pmod(F.unix_micros("occurred_at"), F.lit(1_000_000))
     occurred = F.concat(
         F.date_format("occurred_at", "yyyy-MM-dd'T'HH:mm:ss"),
         F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit("")),
     )
     cols = {n: (occurred if n == "occurred_at" else F.col(n)) for n, _, _ in ORDER_RECORD}
-    ok = avro_columns.encodable(ORDER_RECORD, cols)
-    encoded = orders.select("id", ok.alias("ok"), F.when(ok, avro_columns.record(ORDER_RECORD, cols)).alias("value"))
-    rows = encoded.filter("ok").select("id", "value")
-    rejects = encoded.filter(~F.col("ok")).select("id", F.lit("null or out-of-range field").alias("reason"))
+    cols.update({n: F.col(n).cast("float") for n, kind, _ in ORDER_RECORD if kind == "float"})
+    checked = orders.withColumn("ok", encodable(ORDER_RECORD, cols))
+    keyed = checked.filter("ok").withColumn("order_id", F.col("id"))
+    rows = encode_records(keyed, ORDER_RECORD, cols, ["order_id"]).select(F.col("order_id").alias("id"), "value")
+    rejects = checked.filter(~F.col("ok")).select("id", F.lit("null or out-of-range field").alias("reason"))
     return rows, rejects
 
 
@@ -487,8 +512,9 @@ def publish_users_versioned(users: DataFrame, schema_id: int = 1) -> DataFrame:
         "created_at": F.coalesce(F.unix_millis("created_at"), F.lit(0).cast("long")),
         "age": F.coalesce(F.col("age"), F.lit(0)) if "age" in users.columns else F.lit(0),
     }
-    value = F.concat(registry_prefix(schema_id), avro_columns.record(fields, cols))
-    return users.select(F.col("id").cast("string").alias("key"), value.alias("value"))
+    keyed = users.withColumn("key", F.col("id").cast("string"))
+    encoded = encode_records(keyed, fields, cols, ["key"], "body")
+    return encoded.select("key", F.concat(registry_prefix(schema_id), F.col("body")).alias("value"))
 
 
 def framed(msgs: DataFrame) -> DataFrame:

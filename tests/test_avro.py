@@ -6,7 +6,10 @@ import struct
 
 from pyspark.sql import functions as F
 
-from tally.functions import avro, avro_columns
+import pyarrow as pa
+
+from tally.functions import avro
+from tally.plans.messages import encodable, encode_records
 
 FIELDS = [("i", "int", False), ("l", "long", False), ("f", "float", False), ("s", "string", False),
           ("u", "string", True)]
@@ -28,27 +31,24 @@ def _random_rows(n=400, seed=7):
     return rows
 
 
-def test_column_encoding_matches_codec(spark):
+def test_vectorised_encoding_matches_codec(spark):
     rows = _random_rows()
-    df = spark.createDataFrame(rows, "i int, l long, f double, s string, u string")
-    cols = {n: F.col(n) for n, _, _ in FIELDS}
-    got = [bytes(r.v) for r in df.select(avro_columns.record(FIELDS, cols).alias("v")).collect()]
+    batch = pa.RecordBatch.from_arrays([pa.array([r[j] for r in rows]) for j in range(5)], names=[f[0] for f in FIELDS])
     want = [avro.encode_record(FIELDS, list(r)) for r in rows]
-    assert got == want
-    decoded = [avro.decode_record(FIELDS, b) for b in got]
-    for r, d in zip(rows, decoded):
+    assert avro.encode_arrow(batch, FIELDS).to_pylist() == want
+    df = spark.createDataFrame(rows, "i int, l long, f double, s string, u string").withColumn("k", F.monotonically_increasing_id())
+    cols = {n: F.col(n) for n, _, _ in FIELDS}
+    cols["f"] = F.col("f").cast("float")
+    got = {r.k: bytes(r.value) for r in encode_records(df, FIELDS, cols, ["k"]).collect()}
+    keys = [r.k for r in df.select("k").collect()]
+    assert [got[k] for k in keys] == want
+    for r, b in zip(rows, want):
+        d = avro.decode_record(FIELDS, b)
         assert d[0] == r[0] and d[1] == r[1] and d[3] == r[3] and d[4] == r[4]
         assert d[2] == struct.unpack("<f", struct.pack("<f", r[2]))[0]
 
 
-def test_float_edges(spark):
-    values = [0.0, -0.5, 1.0, 3.0, 5.0, 1e-45, 1.1754942e-38, 3.4028234e38, 0.1, 2.675, 16777217.0]
-    df = spark.createDataFrame([(v,) for v in values], "f double")
-    got = [bytes(r.v) for r in df.select(F.unhex(avro_columns.float32_hex(F.col("f"))).alias("v")).collect()]
-    assert got == [struct.pack("<f", v) for v in values]
-
-
 def test_out_of_range_int_is_not_encodable(spark):
     df = spark.createDataFrame([(2**31,), (-(2**31),), (None,)], "i long")
-    ok = [r.ok for r in df.select(avro_columns.encodable([("i", "int", False)], {"i": F.col("i")}).alias("ok")).collect()]
+    ok = [r.ok for r in df.select(encodable([("i", "int", False)], {"i": F.col("i")}).alias("ok")).collect()]
     assert ok == [False, True, False]
