@@ -24,7 +24,14 @@ class Warehouse:
 
     @classmethod
     def default(cls, spark: SparkSession, database: str) -> "Warehouse":
-        wh = cls(spark, database, work_path(spark, "warehouse", database))
+        """A database under the shared folder, in a location of this Spark application.
+
+        Each application writes its own folders, so replacing a table only
+        ever replaces files this application wrote; pass an explicit
+        location to keep a warehouse across applications.
+        """
+        app = spark.sparkContext.applicationId
+        wh = cls(spark, database, work_path(spark, "warehouse", app, database))
         wh.ensure()
         return wh
 
