@@ -43,8 +43,14 @@ ACCOUNT_COLUMNS = ["id", "name", "website", "lat", "long", "primary_poc", "sales
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Orders with exact repeated rows counted once."""
-    return distinct_rows(orders)
+    """Orders with exact repeated rows counted once.
+
+    Rows with equal ids are copies of one order (ids are never null), so one
+    row per id is kept.  Deduplicating on the id becomes an aggregate whose
+    other columns Catalyst prunes to those the query reads, so only those
+    columns are shuffled.
+    """
+    return orders.dropDuplicates(["id"])
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:

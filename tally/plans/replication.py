@@ -31,9 +31,21 @@ TEXT_LIMITS = {
 MAX_TEXT = 255
 
 
+# What the source tables guarantee about their ids.  Where ids are unique, rows already
+# differ, so deduplication is the identity and is skipped; where rows with equal ids are
+# copies of one row, deduplicating on the id is exact and lets Catalyst shuffle only the
+# columns a reader needs.  Other tables get a full-row distinct.
+UNIQUE_IDS = {"sales_regions", "sales_reps", "accounts", "web_events"}
+COPIES_BY_ID = {"paper_orders"}
+
+
 def replicate_table(df: DataFrame, table: str) -> DataFrame:
     """The warehouse form of one source table (truncate, deduplicate, drop null ids)."""
     out = truncate_strings(df, TEXT_LIMITS.get(table, []), MAX_TEXT)
+    if table in UNIQUE_IDS:
+        return filter_not_null(out, ["id"])
+    if table in COPIES_BY_ID:
+        return filter_not_null(out, ["id"]).dropDuplicates(["id"])
     out = distinct_rows(out)
     return filter_not_null(out, ["id"])
 

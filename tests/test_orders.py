@@ -105,15 +105,22 @@ def test_standard_unit_price_zero_quantity(spark):
     assert got == {1: None, 2: 2.5}
 
 
-def test_replicate_cuts_before_dedup(spark):
+def test_replicate_cuts_before_dedup(spark, monkeypatch):
+    # A table without id guarantees gets the full-row distinct, after cutting text.
+    monkeypatch.setitem(replication.TEXT_LIMITS, "regions_extract", ["name"])
     long_a, long_b = "x" * 255 + "a", "x" * 255 + "b"
     df = spark.createDataFrame(
         [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (2, long_a), (2, long_b)], "id long, name string"
     )
-    got = sorted((r.id, r.name) for r in replication.replicate_table(df, "sales_regions").collect())
+    got = sorted((r.id, r.name) for r in replication.replicate_table(df, "regions_extract").collect())
     assert got == [(1, "a"), (1, "b"), (2, "x" * 255)]
 
 
+def test_replicated_orders_read_only_needed_columns(spark, sf001):
+    plan = o.monthly_sales_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet [id" in plan and "standard_qty" not in plan
+
+
 def test_top_n_plan_is_take_ordered(spark, sf001):
     plan = o.first_orders_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
