@@ -34,6 +34,7 @@ from pyspark import cloudpickle
 from tally.functions import avro
 from tally.functions.dates import iso_local_to_utc
 from tally.functions.json import json_ok, parse_json_payload
+from tally.functions.numbers import format_amount
 from tally.sources.topics import read_topic
 
 PAYMENT_SCHEMA = StructType(
@@ -136,19 +137,25 @@ def parse_json_messages(msgs: DataFrame, schema: StructType) -> DataFrame:
     return parsed.withColumn("ok", json_ok(F.col("j")))
 
 
+def split_json_messages(msgs: DataFrame, schema: StructType, required: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Typed payload rows and rejects: a message is valid when its value is a JSON object of the declared
+    shape with every ``required`` field present.  Rows keep partition and offset; rejects keep the raw value."""
+    p = parse_json_messages(msgs, schema)
+    valid = F.col("ok")
+    for field in required:
+        valid = valid & F.col(f"j.{field}").isNotNull()
+    p = p.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    rows = p.filter("valid").select("partition", "offset", *[F.col(f"j.{f.name}").alias(f.name) for f in schema.fields])
+    return rows, p.filter(~F.col("valid")).select("partition", "offset", "value")
+
+
 def payment_message_parse(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed payments and rejects (partition, offset, raw value)."""
-    p = parse_json_messages(msgs, PAYMENT_SCHEMA)
-    valid = F.col("ok") & F.col("j.transaction_id").isNotNull() & F.col("j.amount").isNotNull() \
-        & F.col("j.payment_method").isNotNull() & F.col("j.status").isNotNull()
-    p = p.withColumn("valid", F.coalesce(valid, F.lit(False)))
-    rows = p.filter("valid").select(
-        "partition", "offset", F.col("j.transaction_id").alias("transaction_id"),
-        iso_local_to_utc(F.col("j.timestamp")).alias("event_time"),
-        F.col("j.amount").alias("amount"), F.col("j.payment_method").alias("payment_method"),
-        F.col("j.status").alias("status"),
+    rows, rejects = split_json_messages(msgs, PAYMENT_SCHEMA, ["transaction_id", "amount", "payment_method", "status"])
+    rows = rows.select(
+        "partition", "offset", "transaction_id", iso_local_to_utc(F.col("timestamp")).alias("event_time"),
+        "amount", "payment_method", "status",
     )
-    rejects = p.filter(~F.col("valid")).select("partition", "offset", "value")
     return rows, rejects
 
 
@@ -242,12 +249,14 @@ def payment_arrival_runs(payments: DataFrame, block_size: int = 100_000) -> Data
     )
 
 
-def format_payment_amounts(payments: DataFrame, suffix: str = "VNĐ") -> DataFrame:
+# Currency shown after payment amounts.
+PAYMENT_CURRENCY = "VNĐ"
+
+
+def format_payment_amounts(payments: DataFrame, suffix: str = PAYMENT_CURRENCY) -> DataFrame:
     """Amount as text: rounded to cents (halves away from zero), comma thousands separators, then the currency."""
-    rounded = F.round(F.col("amount").cast("decimal(38,10)"), 2)
     return payments.select(
-        "partition", "offset", "amount",
-        F.concat(F.format_number(rounded, 2), F.lit(" " + suffix)).alias("amount_text"),
+        "partition", "offset", "amount", format_amount("amount", 2, " " + suffix).alias("amount_text")
     )
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.dates import as_timestamp
+from tally.functions.numbers import round_amounts
 from tally.operators.filters import filter_compare, filter_in, filter_like, filter_time_range
 from tally.operators.relational import distinct_rows, preview, top_n
 from tally.plans.replication import replicated
@@ -347,19 +348,10 @@ def round_order_amounts(orders: DataFrame, prices=UNIT_PRICES) -> DataFrame:
 
     Decimal arithmetic is exact, so no float drift enters the cents.
     """
-    money = "decimal(18,2)"
-    amounts = [
-        F.round(F.col(q).cast("decimal(18,0)") * F.lit(Decimal(str(p))).cast("decimal(10,4)"), 2).cast(money)
-        for q, p in zip(["standard_qty", "gloss_qty", "poster_qty"], prices)
-    ]
-    total = F.round(amounts[0] + amounts[1] + amounts[2], 2).cast(money)
-    return orders.select(
-        "id",
-        amounts[0].alias("standard_amt_usd"),
-        amounts[1].alias("gloss_amt_usd"),
-        amounts[2].alias("poster_amt_usd"),
-        total.alias("total_amt_usd"),
-    )
+    names = ["standard_amt_usd", "gloss_amt_usd", "poster_amt_usd"]
+    out = round_amounts(orders.select("id", "standard_qty", "gloss_qty", "poster_qty"),
+                        ["standard_qty", "gloss_qty", "poster_qty"], prices, names)
+    return out.select("id", *names, "total_amt_usd")
 
 
 def order_unit_prices(regions: DataFrame, reps: DataFrame, accounts: DataFrame, orders: DataFrame) -> DataFrame:

@@ -48,16 +48,25 @@ RUN_STATE = StructType(
 )
 
 
-def payment_stream(records: DataFrame) -> DataFrame:
-    return messages.payments_for_reports(stream_messages(records, "payment_events"))
+def payment_stream(records: DataFrame, dedup: bool = True) -> DataFrame:
+    """Payments that count in the reports.  With ``dedup`` replayed copies are dropped within the
+    arrival-time watermark; event-time jobs deduplicate within their own watermark instead."""
+    topic = stream_messages(records, "payment_events") if dedup else records.filter(F.col("topic") == "payment_events")
+    return messages.payments_for_reports(topic)
 
 
-def minute_method_stream(payments: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def minute_method_stream(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Per (event-time minute, method): amount and status counts, finalised once the watermark passes the minute.
 
-    A report reader rolls these rows up per minute (``payment_minute_report``).
+    Copies of one message share its event time, so they are dropped within
+    the same event-time watermark.  A report reader rolls these rows up per
+    minute (``roll_up_minutes``).
     """
-    timed = payments.withWatermark("event_time", delay)
+    timed = (
+        payment_stream(records, dedup=False)
+        .withWatermark("event_time", delay)
+        .dropDuplicatesWithinWatermark(["partition", "offset"])
+    )
     return (
         timed.groupBy(F.window("event_time", "1 minute").alias("w"), "payment_method")
         .agg(

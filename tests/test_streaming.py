@@ -130,3 +130,34 @@ def test_sensor_store_and_fan_out_are_replay_safe(spark, landed, scratch):
     assert alerts.read().count() == m.temperature_alerts(nested).select("message_id").distinct().count()
     v = alerts.read().select(F.from_json("value", "message_id string, temperature double, alert string").alias("a"))
     assert v.filter("a.temperature <= 30 OR a.alert != 'High temperature detected'").count() == 0
+
+
+def test_complete_mode_totals_equal_batch(spark, landed, scratch):
+    _release(landed)
+    base, _, src = landed
+    q = ecommerce.product_revenue_stream(_stream(spark, base, "ecommerce_transactions")).writeStream.outputMode(
+        "complete").format("memory").queryName("product_totals").option("checkpointLocation", f"{scratch}/ck1").trigger(
+        availableNow=True).start()
+    q.awaitTermination()
+    want = m.product_revenue(m.transactions(topic_messages(src, "ecommerce_transactions")))
+    assert_rows_match(rows_of(spark.table("product_totals")), rows_of(want))
+
+    decoded_stream, _ = orders.decoded_orders(_stream(spark, base, "order_topic"))
+    q = orders.average_order_value_stream(decoded_stream).writeStream.outputMode("complete").format("memory").queryName(
+        "avg_value").option("checkpointLocation", f"{scratch}/ck2").trigger(availableNow=True).start()
+    q.awaitTermination()
+    want = m.order_stream_avg_value(m.decode_orders(topic_messages(src, "order_topic"))[0])
+    assert_rows_match(rows_of(spark.table("avg_value")), rows_of(want))
+
+
+def test_minute_report_stream_rolls_up_to_batch(spark, landed, scratch):
+    _release(landed)
+    base, _, src = landed
+    per_method = payments.minute_method_stream(_stream(spark, base, "payment_events"), "100 days")
+    q = per_method.writeStream.outputMode("update").format("memory").queryName("minute_methods").option(
+        "checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    latest = spark.table("minute_methods")
+    got = payments.roll_up_minutes(latest)
+    want = m.payment_minute_report(m.payments_for_reports(topic_messages(src, "payment_events")))
+    assert_rows_match(rows_of(got), rows_of(want))
