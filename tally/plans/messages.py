@@ -7,10 +7,10 @@ not parse goes to a rejects output instead of failing the job.
 
 Running totals "in arrival order" (per product, per user, per broker
 partition) are prefix sums.  They are computed in two levels so no key's
-whole history lands in one task: the order is cut into time buckets, each
-bucket's total comes from a partial aggregate, totals of earlier buckets are
-summed over the (few) bucket rows, and only one bucket's rows are ordered
-inside a task.
+whole history lands in one task: the arrival order is cut into balanced
+range buckets (or offset blocks), each bucket's total comes from an
+aggregate, totals of earlier buckets are summed over the bucket rows, and
+only one bucket's rows are ordered inside a task.
 """
 
 from __future__ import annotations
@@ -277,22 +277,35 @@ def product_revenue(tx: DataFrame) -> DataFrame:
     )
 
 
-def running_totals(df: DataFrame, key: str, measures: dict[str, Column], bucket: str = "1 hour") -> DataFrame:
+def arrival_buckets(df: DataFrame, order: list[str], buckets: int | None = None) -> DataFrame:
+    """Cut rows into ``buckets`` consecutive ranges of the arrival order; ``__bucket`` numbers them.
+
+    The range key is unique per message, so even one instant holding a
+    third of all messages is split across buckets, and every bucket stays
+    about ``rows / buckets`` rows.  Adjacent ranges that the adaptive planner
+    merges keep their order.
+    """
+    n = buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order).withColumn("__bucket", F.spark_partition_id())
+
+
+def running_totals(df: DataFrame, key: str, measures: dict[str, Column], buckets: int | None = None) -> DataFrame:
     """Per-``key`` running totals in arrival order (timestamp, partition, offset), up to and including each row.
 
     Two levels: per (key, arrival bucket) totals are summed over earlier
-    buckets, then a running sum orders only one bucket's rows of one key.
+    buckets (a window over at most one row per bucket and key), then a
+    running sum orders only one bucket's rows of one key.
     """
-    d = df.withColumn("__bucket", F.window("timestamp", bucket).start)
+    d = arrival_buckets(df, ["timestamp", "partition", "offset"], buckets)
     for name, m in measures.items():
         d = d.withColumn(f"__m_{name}", m)
     per_bucket = d.groupBy(key, "__bucket").agg(*[F.sum(f"__m_{n}").alias(f"__b_{n}") for n in measures])
     earlier = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(
-        key, "__bucket", *[F.coalesce(F.sum(f"__b_{n}").over(earlier), F.lit(0)).alias(f"__before_{n}") for n in measures]
+        F.col(key).alias("__key"), F.col("__bucket").alias("__pb"),
+        *[F.coalesce(F.sum(f"__b_{n}").over(earlier), F.lit(0)).alias(f"__before_{n}") for n in measures],
     )
     within = Window.partitionBy(key, "__bucket").orderBy(*_arrival()).rowsBetween(Window.unboundedPreceding, 0)
-    per_bucket = per_bucket.withColumnRenamed(key, "__key").withColumnRenamed("__bucket", "__pb")
     d = d.join(per_bucket, d[key].eqNullSafe(F.col("__key")) & (F.col("__bucket") == F.col("__pb")))
     for n in measures:
         d = d.withColumn(n, F.col(f"__before_{n}") + F.sum(f"__m_{n}").over(within))
@@ -436,14 +449,14 @@ def order_stream_avg_value(orders: DataFrame) -> DataFrame:
     return orders.agg(F.avg("total_amt_usd").alias("average_order_value"))
 
 
-def on_time_orders(orders: DataFrame, delay_seconds: int = 600, bucket: str = "1 minute") -> DataFrame:
+def on_time_orders(orders: DataFrame, delay_seconds: int = 600, buckets: int | None = None) -> DataFrame:
     """Orders not more than ``delay_seconds`` older than the largest occurred_at among orders that arrived before.
 
-    The running maximum in arrival order is computed in two levels: maxima of
-    earlier arrival buckets (a window over bucket rows), then a running
-    maximum within the order's own bucket.
+    The running maximum in arrival order is computed in two levels over
+    arrival buckets: maxima of earlier buckets (a window over one row per
+    bucket), then a running maximum within the order's own bucket.
     """
-    d = orders.withColumn("__bucket", F.window("arrived_at", bucket).start)
+    d = arrival_buckets(orders, ["arrived_at", "partition", "offset"], buckets)
     per_bucket = d.groupBy("__bucket").agg(F.max("occurred_at").alias("__bmax"))
     earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select("__bucket", F.max("__bmax").over(earlier).alias("__before"))

@@ -135,3 +135,24 @@ def test_user_messages_round_trip(spark):
 def test_schema_audit_verdicts(spark, sf001):
     out = {(r.schema_id, r.field): r.verdict for r in m.schema_evolution_audit_job(spark, sf001).collect()}
     assert out[(1, "id")] == "incompatible" and out[(1, "age")] == "ok" and out[(2, "age")] == "ok"
+
+
+def test_running_totals_split_a_hot_instant(spark):
+    # Made-up transactions: a third share one product and one arrival instant.
+    rows = []
+    for i in range(300):
+        hot = i % 3 == 0
+        ts = T if hot else T + dt.timedelta(seconds=i)
+        doc = {"user_id": f"u{i % 7}", "product_id": "hot" if hot else f"p{i % 5}", "amount": float(i % 11 + 1),
+               "timestamp": None}
+        rows.append((None, json.dumps(doc).encode(), "ecommerce_transactions", i % 2, i, ts))
+    tx = m.transactions(_records(spark, rows))
+    got = {(r.partition, r.offset): r.total_revenue
+           for r in m.running_totals(m.counted_transactions(tx), "product_id",
+                                     {"total_revenue": F.col("amount")}, buckets=5).collect()}
+    totals, want = {}, {}
+    for _, value, _, part, off, ts in sorted(rows, key=lambda r: (r[5], r[3], r[4])):
+        doc = json.loads(value)
+        totals[doc["product_id"]] = totals.get(doc["product_id"], 0.0) + doc["amount"]
+        want[(part, off)] = totals[doc["product_id"]]
+    assert got == want
