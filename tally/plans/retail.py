@@ -73,8 +73,10 @@ def revenue_trend(sales: DataFrame, stores: DataFrame, products: DataFrame) -> D
 def store_performance(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Each store's totals, marked High when its revenue is above its region's mean store revenue.
 
-    The region mean is a window over the per-store rows (one row per store), so
-    the window shuffle moves only aggregated rows.
+    The region mean is an aggregate over the per-store rows (one row per
+    region) joined back on the region, so no task has to hold all stores of
+    a large region; Spark broadcasts the means table when its measured size
+    allows.
     """
     sales, stores, products = clean_extracts(sales, stores, products)
     per_pair = sales.groupBy("store_id", "product_id").agg(
@@ -89,9 +91,9 @@ def store_performance(sales: DataFrame, stores: DataFrame, products: DataFrame)
             F.sum("n").cast("long").alias("total_transactions"),
         )
     )
-    region = Window.partitionBy("region")
+    means = per_store.groupBy(F.col("region").alias("__region")).agg(F.avg("total_revenue").alias("avg_revenue"))
     return (
-        per_store.withColumn("avg_revenue", F.avg("total_revenue").over(region))
+        per_store.join(means, per_store["region"].eqNullSafe(F.col("__region")), "left")
         .withColumn(
             "performance",
             F.when(F.col("total_revenue") > F.col("avg_revenue"), F.lit("High")).otherwise(F.lit("Low")),
