@@ -71,10 +71,11 @@ def type_opportunities(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     return typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in OPPORTUNITY_SCHEMA.fields])
 
 
-def validate_landed(raw: DataFrame) -> None:
+def validate_landed(raw: DataFrame) -> int:
     """Fail on an empty file or on any present but unreadable date, before anything is written.
 
-    One pass over the two date columns only (the scan reads nothing else).
+    One pass over the two date columns only (the scan reads nothing else);
+    returns the number of rows.
     """
     stats = raw.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -84,6 +85,7 @@ def validate_landed(raw: DataFrame) -> None:
         raise LoadError("the landed file has no rows")
     if stats.bad:
         raise LoadError(f"{stats.bad} rows carry a date that is not month/day/year")
+    return stats.rows
 
 
 def ingest_opportunities(raw: DataFrame, warehouse: Warehouse, table: str, as_of: dt.datetime) -> LoadReport:
@@ -93,11 +95,11 @@ def ingest_opportunities(raw: DataFrame, warehouse: Warehouse, table: str, as_of
     by region then salesperson inside each folder so Parquet statistics prune
     on those columns.
     """
-    validate_landed(raw)
+    rows = validate_landed(raw)
     typed = type_opportunities(raw, as_of)
     stored = warehouse.write(typed, table, mode="overwrite", partition_by=["date"], sort_within=["region", "salesperson"])
     stored = stored.select(*OPPORTUNITY_COLUMNS)
-    return LoadReport(rows=stored.count(), columns=len(stored.columns), schema=stored.schema, table=stored)
+    return LoadReport(rows=rows, columns=len(stored.columns), schema=stored.schema, table=stored)
 
 
 def _now() -> dt.datetime:

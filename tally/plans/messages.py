@@ -29,8 +29,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from pyspark import cloudpickle
-
 from tally.functions import avro
 from tally.functions.dates import iso_local_to_utc
 from tally.functions.json import json_ok, parse_json_payload
@@ -104,9 +102,6 @@ PROPOSED_USER_READER = [
     ("age", "int", True),
 ]
 
-# The codec module ships to Python workers with the tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(avro)
-
 ORDER_COLUMNS = [
     ("id", "bigint"), ("account_id", "bigint"), ("occurred_at", "timestamp"), ("standard_qty", "int"),
     ("gloss_qty", "int"), ("poster_qty", "int"), ("total", "int"), ("standard_amt_usd", "double"),
