@@ -68,6 +68,15 @@ NESTED_SENSOR_SCHEMA = StructType(
     ]
 )
 
+CLICK_SCHEMA = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("event_type", StringType()),
+        StructField("timestamp", LongType()),
+        StructField("datetime", StringType()),
+    ]
+)
+
 # Avro order record: (field, Avro type, nullable), in field order.
 ORDER_RECORD = [
     ("id", "int", False),
@@ -394,6 +403,18 @@ def stored_sensor_temperatures(stored: DataFrame) -> DataFrame:
     )
 
 
+def clickstream_event_counts(msgs: DataFrame) -> DataFrame:
+    """Per event-time minute (epoch seconds, else arrival) and event type: events and distinct users."""
+    p = parse_json_messages(msgs, CLICK_SCHEMA).filter("ok")
+    event_time = F.coalesce(F.timestamp_seconds(F.col("j.timestamp")), F.col("timestamp"))
+    return (
+        p.select(F.date_trunc("minute", event_time).alias("minute"), F.col("j.event_type").alias("event_type"),
+                 F.col("j.user_id").alias("user_id"))
+        .groupBy("minute", "event_type")
+        .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"))
+    )
+
+
 # ---------------------------------------------------------------- Avro topics
 
 
@@ -667,6 +688,10 @@ def temperature_alerts_job(spark: SparkSession, folder: str, threshold: float =
     return temperature_alerts(nested_sensor_messages(read_topic(spark, folder, "sensors")), threshold)
 
 
+def clickstream_event_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return clickstream_event_counts(read_topic(spark, folder, "clickstream-topic"))
+
+
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
     return decode_orders(read_topic(spark, folder, "order_topic"))[0]
 
@@ -831,3 +856,11 @@ FORMAT_PAYMENT_AMOUNTS_SQL = f"""
 SELECT partition, "offset", amount, format('{{:,.2f}}', round(CAST(amount AS DECIMAL(38,10)), 2)) || ' VNĐ' AS amount_text
 FROM {_PAY} WHERE transaction_id IS NOT NULL AND amount IS NOT NULL AND payment_method IS NOT NULL AND status IS NOT NULL
 """
+
+CLICKSTREAM_EVENT_COUNTS_SQL = f"""
+SELECT date_trunc('minute', coalesce(make_timestamp(CAST(j->>'timestamp' AS BIGINT) * 1000000),
+                                      timestamp AT TIME ZONE 'UTC')) AS minute,
+       j->>'event_type' AS event_type, COUNT(*) AS events, COUNT(DISTINCT CAST(j->>'user_id' AS BIGINT)) AS users
+FROM {_json_topic('clickstream-topic', ('user_id', 'timestamp'))}
+GROUP BY 1, 2
+"""

@@ -20,6 +20,7 @@ CASES = [
     (m.temperature_alerts_job, m.TEMPERATURE_ALERTS_SQL),
     (m.sensor_readings_alerts_job, m.SENSOR_READINGS_ALERTS_SQL),
     (m.format_payment_amounts_job, m.FORMAT_PAYMENT_AMOUNTS_SQL),
+    (m.clickstream_event_counts_job, m.CLICKSTREAM_EVENT_COUNTS_SQL),
 ]
 
 
