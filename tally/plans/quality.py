@@ -122,7 +122,7 @@ def check_unique_job(spark: SparkSession, folder: str, table: str = "app_users",
 
 
 def check_expression_job(spark: SparkSession, folder: str, expression: str = "signup_date <= as_of", as_of=None) -> DataFrame:
-    """Rows of the cleaned customer model where ``expression`` is false; ``as_of`` names the reference date."""
+    """Rows of the cleaned customer model where ``expression`` is false; ``as_of`` is the date sign-ups are checked against."""
     model = _customers(spark, folder).withColumn("as_of", _as_of(as_of))
     return check_expression(model, expression).drop("as_of")
 

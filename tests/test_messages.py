@@ -80,6 +80,7 @@ def test_sensor_alert_bounds_are_strict(spark):
 
 
 def test_order_decode_rejects(spark):
+    # Made-up orders, some deliberately cut short, padded or with a bad time, for the test.
     good = avro.encode_record(m.ORDER_RECORD, [300001, 5, "2024-06-03T10:00:00.5", 1, 2, 3, 6, 0.5, 1.5, 3.0, 5.0])
     bad_time = avro.encode_record(m.ORDER_RECORD, [300002, 5, "not a time", 1, 2, 3, 6, 0.5, 1.5, 3.0, 5.0])
     rows = [
@@ -115,6 +116,7 @@ def test_order_encoding_matches_spec_bytes(spark):
 
 
 def test_user_messages_round_trip(spark):
+    # Made-up users; two framed messages are deliberately malformed (wrong magic byte, unknown schema id).
     users = spark.createDataFrame(
         [(1, "A", None, None), (-1, "", "a", dt.datetime(1970, 1, 1, 0, 0, 0, 64000))],
         "id long, name string, email string, created_at timestamp",

@@ -16,20 +16,36 @@ from tests.oracle import assert_rows_match, rows_of
 
 
 @pytest.fixture(scope="module")
-def landed(spark, data_root, tmp_path_factory):
-    """The sf0.01 broker records cut into three files by arrival time (the last one held back)."""
+def parts(spark, data_root, tmp_path_factory):
+    """The sf0.01 broker records cut into three files by arrival time."""
     src = spark.read.parquet(f"{data_root}/sf0.01/topic_messages.parquet")
-    base = tmp_path_factory.mktemp("landed")
+    base = tmp_path_factory.mktemp("parts")
     t = F.unix_micros("timestamp")
     q = src.select(F.percentile_approx(t, [0.33, 0.66], 10000)).first()[0]
-    parts = [src.filter(t < q[0]), src.filter((t >= q[0]) & (t < q[1])), src.filter(t >= q[1])]
-    held = tmp_path_factory.mktemp("held")
-    for i, p in enumerate(parts):
-        target = base if i < 2 else held
-        p.coalesce(1).write.parquet(f"{target}/part{i}")
-        [f] = [x for x in os.listdir(f"{target}/part{i}") if x.endswith(".parquet")]
-        shutil.move(f"{target}/part{i}/{f}", f"{target}/batch{i}.parquet")
-    return str(base), str(held), src
+    pieces = [src.filter(t < q[0]), src.filter((t >= q[0]) & (t < q[1])), src.filter(t >= q[1])]
+    files = []
+    for i, p in enumerate(pieces):
+        p.coalesce(1).write.parquet(f"{base}/part{i}")
+        [f] = [x for x in os.listdir(f"{base}/part{i}") if x.endswith(".parquet")]
+        files.append(f"{base}/part{i}/{f}")
+    return files, src
+
+
+@pytest.fixture()
+def landed(parts, tmp_path):
+    """A landing folder holding the first two files; the third is released later."""
+    files, src = parts
+    base = tmp_path / "landing"
+    base.mkdir()
+    for i in range(2):
+        shutil.copy(files[i], base / f"batch{i}.parquet")
+    return str(base), files[2], src
+
+
+def _release(landed):
+    base, third, _ = landed
+    if not os.path.exists(f"{base}/batch2.parquet"):
+        shutil.copy(third, f"{base}/batch2.parquet")
 
 
 def _forget_commit(ck, batch):
@@ -43,10 +59,9 @@ def _stream(spark, folder, topic):
     return topic_stream(spark, folder, topic, glob="batch*.parquet", max_files_per_trigger=1)
 
 
-def _release(landed):
-    base, held, _ = landed
-    if os.path.exists(f"{held}/batch2.parquet"):
-        shutil.move(f"{held}/batch2.parquet", f"{base}/batch2.parquet")
+def _run_to_parquet(df, out, ck):
+    q = df.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out)
+    q.awaitTermination()
 
 
 def test_orders_to_warehouse_survives_restart_and_replay(spark, landed, scratch):
@@ -66,31 +81,26 @@ def test_orders_to_warehouse_survives_restart_and_replay(spark, landed, scratch)
     assert got.exceptAll(want).count() == 0
 
 
-def test_running_totals_equal_batch(spark, landed, scratch):
-    _release(landed)
+def test_running_totals_equal_batch_across_restart(spark, landed, scratch):
     base, _, src = landed
-    tx = ecommerce.transaction_stream(_stream(spark, base, "ecommerce_transactions"))
-    q = ecommerce.running_product_revenue_stream(tx).writeStream.format("parquet").option(
-        "checkpointLocation", f"{scratch}/ck1").trigger(availableNow=True).start(f"{scratch}/running")
-    q.awaitTermination()
-    want = m.running_product_revenue(m.transactions(topic_messages(src, "ecommerce_transactions")))
-    assert_rows_match(rows_of(spark.read.parquet(f"{scratch}/running")), rows_of(want))
-
-    q = ecommerce.high_value_users_stream(tx, 3_000_000).writeStream.format("parquet").option(
-        "checkpointLocation", f"{scratch}/ck2").trigger(availableNow=True).start(f"{scratch}/hv")
-    q.awaitTermination()
-    want = m.high_value_users(m.transactions(topic_messages(src, "ecommerce_transactions")), 3_000_000)
-    got = spark.read.parquet(f"{scratch}/hv")
-    assert_rows_match(rows_of(got), rows_of(want))
+    tx = lambda: ecommerce.transaction_stream(_stream(spark, base, "ecommerce_transactions"))
+    _run_to_parquet(ecommerce.running_product_revenue_stream(tx()), f"{scratch}/running", f"{scratch}/ck1")
+    _run_to_parquet(ecommerce.high_value_users_stream(tx(), 3_000_000), f"{scratch}/hv", f"{scratch}/ck2")
+    _release(landed)
+    # restart from the checkpoints: per-key state carries the earlier batches' totals
+    _run_to_parquet(ecommerce.running_product_revenue_stream(tx()), f"{scratch}/running", f"{scratch}/ck1")
+    _run_to_parquet(ecommerce.high_value_users_stream(tx(), 3_000_000), f"{scratch}/hv", f"{scratch}/ck2")
+    batch_tx = m.transactions(topic_messages(src, "ecommerce_transactions"))
+    assert_rows_match(rows_of(spark.read.parquet(f"{scratch}/running")), rows_of(m.running_product_revenue(batch_tx)))
+    assert_rows_match(rows_of(spark.read.parquet(f"{scratch}/hv")), rows_of(m.high_value_users(batch_tx, 3_000_000)))
 
 
 def test_payment_runs_stream_leaves_last_run_open(spark, landed, scratch):
-    _release(landed)
     base, _, src = landed
-    runs = payments.payment_runs_stream(payments.payment_stream(_stream(spark, base, "payment_events")))
-    q = runs.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").trigger(
-        availableNow=True).start(f"{scratch}/runs")
-    q.awaitTermination()
+    runs = lambda: payments.payment_runs_stream(payments.payment_stream(_stream(spark, base, "payment_events")))
+    _run_to_parquet(runs(), f"{scratch}/runs", f"{scratch}/ck")
+    _release(landed)
+    _run_to_parquet(runs(), f"{scratch}/runs", f"{scratch}/ck")
     got = spark.read.parquet(f"{scratch}/runs")
     batch = m.payment_arrival_runs(m.payments_for_reports(topic_messages(src, "payment_events")))
     last = batch.groupBy("partition").agg(F.max("run").alias("last"))
