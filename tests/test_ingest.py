@@ -55,3 +55,22 @@ def test_table_store_append_and_replace(spark, sf0001):
 def test_database_jobs_match_sql(spark, sf001):
     assert_matches_sql(ingest.orders_to_database_job(spark, sf001), sf001, ingest.ORDERS_TO_DATABASE_SQL)
     assert_matches_sql(ingest.replace_database_table_job(spark, sf001), sf001, ingest.REPLACE_DATABASE_TABLE_SQL)
+
+
+def test_keyed_append_retries_without_doubling(spark, sf0001, monkeypatch):
+    wh = Warehouse.default(spark, "store_retry")
+    store = TableStore(spark, "retry_orders", warehouse=wh, retry_wait=0.0)
+    orders = spark.read.parquet(f"{sf0001}/paper_orders.parquet").dropDuplicates(["id"])
+    real_append = TableStore.append
+    calls = {"n": 0}
+
+    def flaky(self, df):
+        calls["n"] += 1
+        out = real_append(self, df)
+        if calls["n"] == 1:
+            raise RuntimeError("connection reset after the rows were stored")
+        return out
+
+    monkeypatch.setattr(TableStore, "append", flaky)
+    stored = store.append_new(orders, ["id"])
+    assert calls["n"] == 2 and stored.count() == orders.count()
