@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -74,3 +75,24 @@ def test_keyed_append_retries_without_doubling(spark, sf0001, monkeypatch):
     monkeypatch.setattr(TableStore, "append", flaky)
     stored = store.append_new(orders, ["id"])
     assert calls["n"] == 2 and stored.count() == orders.count()
+
+
+def test_flatten_api_users_with_run_folder(spark, scratch):
+    # Made-up API response for the test: one user lacks the company, another the address.
+    doc = (
+        '[{"id": 1, "name": "Ann", "email": "ann@x.io", "address": {"street": "S 1", "city": "C"},'
+        ' "company": {"name": "Co", "catchPhrase": "cp", "bs": "b"}},'
+        ' {"id": 2, "name": " Bo ", "email": null, "address": null, "company": null}]'
+    )
+    landed = f"{scratch}/landed"
+    os.makedirs(landed)
+    with open(f"{landed}/users.json", "w") as fh:
+        fh.write(doc)
+    as_of = dt.datetime(2024, 6, 3, 12, 0, 0)
+    out = f"{scratch}/flat"
+    first = ingest.flatten_api_users(spark, landed, out, as_of, run_ts="r1")
+    ingest.flatten_api_users(spark, landed, out, as_of, run_ts="r2")
+    rows = {r.id: r for r in first.collect()}
+    assert rows[1].street == "S 1" and rows[1].zipcode is None and rows[1].company_name == "Co"
+    assert rows[2].name == " Bo " and rows[2].street is None and rows[2].processed_at == as_of
+    assert {"run_ts=r1", "run_ts=r2"} <= set(os.listdir(out))
