@@ -43,19 +43,21 @@ ORDER_COLUMNS = [
 ACCOUNT_COLUMNS = ["id", "name", "website", "lat", "long", "primary_poc", "sales_rep_id"]
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
+def distinct_orders(orders: DataFrame, *filtered: str) -> DataFrame:
     """Orders with exact repeated rows counted once.
 
     Rows with equal ids are copies of one order (ids are never null), so one
     row per id is kept.  Deduplicating on the id becomes an aggregate whose
     other columns Catalyst prunes to those the query reads, so only those
-    columns are shuffled.
+    columns are shuffled.  Columns a query filters or semi-joins on are added
+    to the key (copies share them, so the result is the same); predicates on
+    them then pass below the aggregate into the scan.
     """
-    return orders.dropDuplicates(["id"])
+    return orders.dropDuplicates(["id", *filtered])
 
 
-def _orders(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_orders(read_table(spark, folder, "paper_orders"))
+def _orders(spark: SparkSession, folder: str, *filtered: str) -> DataFrame:
+    return distinct_orders(read_table(spark, folder, "paper_orders"), *filtered)
 
 
 def _lookup(df: DataFrame) -> DataFrame:
@@ -469,11 +471,11 @@ def distinct_accounts(accounts: DataFrame) -> DataFrame:
 def large_order_totals_job(spark: SparkSession, folder: str, threshold: float = 1000, out: str | None = None) -> DataFrame:
     """Per-account totals of large orders, exported as header CSV (to ``out`` or a fresh shared folder)."""
     out = out or work_path(spark, "exports", "large_order_totals", fresh=True)
-    return export_csv(large_order_totals(_orders(spark, folder), threshold), out)
+    return export_csv(large_order_totals(_orders(spark, folder, "total_amt_usd"), threshold), out)
 
 
 def seasonal_spend_job(spark: SparkSession, folder: str) -> DataFrame:
-    return seasonal_spend(_orders(spark, folder))
+    return seasonal_spend(_orders(spark, folder, "occurred_at"))
 
 
 def sales_by_account_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,14 +499,14 @@ def earliest_order_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_orders_between_job(spark: SparkSession, folder: str) -> DataFrame:
-    return count_orders_between(_orders(spark, folder))
+    return count_orders_between(_orders(spark, folder, "occurred_at"))
 
 
 def account_monthly_gloss_job(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Gloss spend by month for one account name; by default the name of the account with the smallest id."""
     accounts = read_table(spark, folder, "accounts")
     chosen = name if name is not None else accounts.orderBy("id").limit(1).select("name")
-    return account_monthly_gloss(_orders(spark, folder), accounts, chosen)
+    return account_monthly_gloss(_orders(spark, folder, "account_id"), accounts, chosen)
 
 
 def first_orders_job(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
@@ -520,7 +522,7 @@ def standard_unit_price_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_orders_by_amount_job(spark: SparkSession, folder: str, column="gloss_amt_usd", op=">=", value=1000) -> DataFrame:
-    return filter_orders_by_amount(_orders(spark, folder), column, op, value)
+    return filter_orders_by_amount(_orders(spark, folder, column), column, op, value)
 
 
 def price_orders_job(spark: SparkSession, folder: str, prices=(0.5, 0.75, 1.0)) -> DataFrame:
