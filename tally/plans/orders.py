@@ -27,7 +27,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions.dates import as_timestamp
 from tally.functions.numbers import round_amounts
 from tally.operators.filters import filter_compare, filter_in, filter_like, filter_time_range
 from tally.operators.relational import distinct_rows, preview, top_n

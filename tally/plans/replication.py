@@ -10,7 +10,6 @@ the source, so running it twice leaves the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tally.functions.text import truncate_strings
 from tally.operators.filters import filter_not_null

@@ -1,6 +1,5 @@
 """Avro encoding expressions against the plain-Python codec and the specification's example bytes."""
 
-import math
 import random
 import struct
 

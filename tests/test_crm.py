@@ -1,10 +1,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tally.plans import crm
 from tally.sinks.warehouse import Warehouse
-from tests.oracle import assert_matches_sql, duck
+from tests.oracle import assert_matches_sql
 
 CASES = [
     (crm.weighted_revenue_by_region_job, crm.WEIGHTED_REVENUE_BY_REGION_SQL),
@@ -34,8 +35,7 @@ AS_OF = dt.datetime(2024, 6, 1, 12, 0, 0)
 def _landed(spark, rows):
     cols = crm.OPPORTUNITY_COLUMNS
     return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols)).withColumns(
-        {"forecasted_monthly_revenue": __import__("pyspark.sql.functions", fromlist=["col"]).col("forecasted_monthly_revenue").cast("double"),
-         "weighted_revenue": __import__("pyspark.sql.functions", fromlist=["col"]).col("weighted_revenue").cast("double")}
+        {c: F.col(c).cast("double") for c in ("forecasted_monthly_revenue", "weighted_revenue")}
     )
 
 

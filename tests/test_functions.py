@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tally.functions.dates import date_parts, parse_event_time, parse_us_date
 from tally.functions.json import extract_json_number, to_json_records
 from tally.functions.numbers import cast_numbers, format_amount

@@ -1,8 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from tally.plans import ingest
 from tally.sinks.tables import TableStore
 from tally.sinks.warehouse import Warehouse
