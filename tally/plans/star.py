@@ -102,7 +102,7 @@ def load_star_schema(sales: DataFrame, stores: DataFrame, products: DataFrame, w
     _merge_dimension(wh, "date_dim", date_dimension(wide).drop("month_start"), "date_key")
     _merge_dimension(wh, "store_dim", store_dimension(wide), "store_id")
     _merge_dimension(wh, "product_dim", product_dimension(wide), "product_id")
-    facts = wh.replace_partitions(sales_fact(wide), "fact_sales", ["date_key"])
+    facts = wh.replace_partitions(sales_fact(wide), "fact_sales", ["date_key"], ["store_id", "product_id"])
     db = f"`{wh.database}`"
     wh.view("sales_by_region", SALES_BY_REGION_VIEW.format(db=db))
     wh.view("top_products", TOP_PRODUCTS_VIEW.format(db=db))

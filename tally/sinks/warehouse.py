@@ -59,16 +59,15 @@ class Warehouse:
     ) -> DataFrame:
         """Write ``df`` as ``table`` (created when absent) and return the table as stored.
 
-        ``partition_by`` lays the table out in one folder per value; the rows are
-        first shuffled by those columns so each task writes few files, then
-        sorted within each task by ``sort_within`` so Parquet row-group
-        statistics can skip data on those columns.
+        ``partition_by`` lays the table out in one folder per value.  Rows are
+        range-partitioned on the folder columns followed by ``sort_within``,
+        so each task writes a contiguous run of folders (few files) and a
+        folder holding a third of all rows is still split across tasks; each
+        task sorts its rows so Parquet row-group statistics can skip data on
+        the ``sort_within`` columns.
         """
         self.ensure()
-        if partition_by:
-            df = df.repartition(*partition_by)
-        if sort_within:
-            df = df.sortWithinPartitions(*sort_within)
+        df = clustered(df, partition_by or [], sort_within or [])
         writer = df.write.mode(mode).format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -76,7 +75,9 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.table(table)
 
-    def replace_partitions(self, df: DataFrame, table: str, partition_by: Sequence[str]) -> DataFrame:
+    def replace_partitions(
+        self, df: DataFrame, table: str, partition_by: Sequence[str], sort_within: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace only the partitions that ``df`` holds rows for; other partitions stay.
 
         Creates the table on first use.  Uses dynamic partition overwrite, so a
@@ -84,12 +85,12 @@ class Warehouse:
         """
         self.ensure()
         if not self.exists(table):
-            return self.write(df, table, mode="overwrite", partition_by=partition_by)
+            return self.write(df, table, mode="overwrite", partition_by=partition_by, sort_within=sort_within)
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             cols = self.table(table).columns
-            df.repartition(*partition_by).select(*cols).write.insertInto(f"{self.database}.{table}", overwrite=True)
+            clustered(df, partition_by, sort_within).select(*cols).write.insertInto(f"{self.database}.{table}", overwrite=True)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
@@ -102,6 +103,16 @@ class Warehouse:
         return self.table(name)
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str], sort_within: Sequence[str]) -> DataFrame:
+    """Range-partition on the folder and clustering columns, then sort each task's rows by them."""
+    keys = [*partition_by, *sort_within]
+    if not keys:
+        return df
+    if partition_by:
+        df = df.repartitionByRange(*keys)
+    return df.sortWithinPartitions(*keys)
+
+
 def materialize(df: DataFrame, name: str, kind: str = "view", warehouse: Warehouse | None = None) -> DataFrame:
     """Save a model so later models read it by name.
 
