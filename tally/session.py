@@ -32,17 +32,18 @@ def shared_dir(spark: SparkSession) -> str:
     executor can reach.  Only in local mode, where driver and executors share
     one machine, an unset folder is replaced by a fresh temporary one.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors before running writing jobs"
             )
-        path = tempfile.mkdtemp(prefix="tally-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tally-"))
+        path = sc.getCheckpointDir()
     path = str(path).rstrip("/")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path
 
 
