@@ -61,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(list_jobs()))
@@ -72,7 +73,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from tally.session import use_utc
 
-    spark = use_utc(SparkSession.builder.appName(f"tally-{args.job}").getOrCreate())
+    builder = SparkSession.builder.appName(f"tally-{args.job}").config("spark.ui.enabled", str(args.ui).lower())
+    spark = use_utc(builder.getOrCreate())
     params = dict(p.split("=", 1) for p in args.param)
     result = find_job(args.job)(spark, args.folder, **{k: _value(v) for k, v in params.items()})
     if args.out:
