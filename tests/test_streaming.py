@@ -1,16 +1,18 @@
 """Streams really run (available-now triggers over landed files) and must equal their batch forms."""
 
+import datetime as dt
 import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from tally.functions import avro
 from tally.plans import messages as m
 from tally.sinks.tables import TableStore
 from tally.sinks.warehouse import Warehouse
 from tally.sources.topics import messages as topic_messages
-from tally.sources.topics import topic_stream
+from tally.sources.topics import RECORD_SCHEMA, topic_stream
 from tally.streaming import ecommerce, orders, payments, sensors
 from tests.oracle import assert_rows_match, rows_of
 
@@ -171,3 +173,21 @@ def test_minute_report_stream_rolls_up_to_batch(spark, landed, scratch):
     got = payments.roll_up_minutes(latest)
     want = m.payment_minute_report(m.payments_for_reports(topic_messages(src, "payment_events")))
     assert_rows_match(rows_of(got), rows_of(want))
+
+
+def test_late_order_is_dropped_by_the_watermark(spark, scratch):
+    # Made-up orders, one file per micro-batch; the third is more than ten minutes late.
+    base = f"{scratch}/late"
+    times = ["2024-06-03T10:20:00", "2024-06-03T10:20:01", "2024-06-03T10:00:05"]
+    for i, t in enumerate(times):
+        value = avro.encode_record(m.ORDER_RECORD, [300000 + i, 1, t, 1, 1, 1, 3, 1.0, 1.0, 1.0, 10.0 * (i + 1)])
+        arrived = dt.datetime(2024, 6, 3, 10, 21, i)
+        spark.createDataFrame([(None, value, "order_topic", 0, i, arrived)], RECORD_SCHEMA).coalesce(1).write.parquet(
+            f"{base}/tmp{i}")
+        [f] = [x for x in os.listdir(f"{base}/tmp{i}") if x.endswith(".parquet")]
+        shutil.copy(f"{base}/tmp{i}/{f}", f"{base}/batch{i}.parquet")
+    q = orders.windowed_revenue_stream(_stream(spark, base, "order_topic")).writeStream.outputMode("complete").format(
+        "memory").queryName("late_windows").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = {r.start.strftime("%H:%M:%S"): r.total_revenue for r in spark.table("late_windows").collect()}
+    assert got == {"10:20:00": 30.0}
