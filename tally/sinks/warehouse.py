@@ -80,19 +80,23 @@ class Warehouse:
     ) -> DataFrame:
         """Replace only the partitions that ``df`` holds rows for; other partitions stay.
 
-        Creates the table on first use.  Uses dynamic partition overwrite, so a
-        rerun with the same rows leaves the same table.
+        Creates the table on first use.  Uses dynamic partition overwrite, set
+        on the session of ``df`` itself (a stream's micro-batch runs in its own
+        session), so a rerun with the same rows leaves the same table.
         """
         self.ensure()
         if not self.exists(table):
             return self.write(df, table, mode="overwrite", partition_by=partition_by, sort_within=sort_within)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        cols = self.table(table).columns
+        conf = df.sparkSession.conf
+        previous = conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+        conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            cols = self.table(table).columns
-            clustered(df, partition_by, sort_within).select(*cols).write.insertInto(f"{self.database}.{table}", overwrite=True)
+            clustered(df, partition_by, sort_within).select(*cols).write.insertInto(
+                f"{self.database}.{table}", overwrite=True
+            )
         finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.table(table)
 

@@ -191,3 +191,21 @@ def test_late_order_is_dropped_by_the_watermark(spark, scratch):
     q.awaitTermination()
     got = {r.start.strftime("%H:%M:%S"): r.total_revenue for r in spark.table("late_windows").collect()}
     assert got == {"10:20:00": 30.0}
+
+
+def test_batch_reports_one_row_per_batch_and_replay_safe(spark, landed, scratch):
+    base, _, src = landed
+    _release(landed)
+    wh = Warehouse(spark, "batch_reports_test", f"{scratch}/wh").ensure()
+    ck = f"{scratch}/ck"
+    orders.order_batch_reports(_stream(spark, base, "order_topic"), wh, ck)
+    last = max(int(x) for x in os.listdir(f"{ck}/commits") if x.isdigit())
+    _forget_commit(ck, last)
+    orders.order_batch_reports(_stream(spark, base, "order_topic"), wh, ck)
+    summary = wh.table("batch_summary").collect()
+    assert sorted(r.batch_id for r in summary) == [0, 1, 2]
+    decoded = m.decode_orders(topic_messages(src, "order_topic"))[0]
+    assert sum(r.orders for r in summary) == decoded.count()
+    assert wh.table("batch_orders").count() == decoded.count()
+    hv = wh.table("batch_high_value_orders").count()
+    assert hv == m.high_value_order_alerts(decoded).count()
