@@ -1,7 +1,9 @@
 """Run one job from the command line (locally or through spark-submit).
 
     python -m tally top_products_by_region /data/landing --show 20
-    spark-submit --py-files tally.zip -m tally monthly_sales /data/landing --out s3a://bucket/monthly --format parquet
+    python -m tally monthly_sales /data/landing --out s3a://bucket/monthly --format parquet
+
+Under spark-submit, submit a script that calls ``main()`` with the same arguments.
 
 The job name is the name of a ``<name>_job`` function in ``tally.plans`` or
 ``tally.streaming.jobs``; extra ``--param key=value`` pairs are passed to it
