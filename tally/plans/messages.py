@@ -238,15 +238,18 @@ def payment_arrival_runs(payments: DataFrame, block_size: int = 100_000) -> Data
         "starts_before",
         F.coalesce(F.sum("block_starts").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
-    last_run = blocks.groupBy("partition").agg(F.max(F.col("starts_before") + F.col("block_starts")).alias("last_run"))
-
-    runs = p.join(blocks.select("partition", "block", "first_start", "starts_before"), ["partition", "block"]).withColumn(
-        "run", (F.col("starts_before") + F.col("first_start") + F.col("inner_starts")).cast("long")
+    # the partition's last run number rides along with every block row (a window over block rows)
+    blocks = blocks.withColumn(
+        "last_run", F.max(F.col("starts_before") + F.col("block_starts")).over(Window.partitionBy("partition"))
     )
-    per_method = runs.groupBy("partition", "run", "minute", "payment_method").agg(
+
+    runs = p.join(
+        blocks.select("partition", "block", "first_start", "starts_before", "last_run"), ["partition", "block"]
+    ).withColumn("run", (F.col("starts_before") + F.col("first_start") + F.col("inner_starts")).cast("long"))
+    per_method = runs.groupBy("partition", "run", "minute", "last_run", "payment_method").agg(
         F.sum("amount").alias("amount"), *_status_counts()
     )
-    out = _roll_up_methods(per_method, ["partition", "run", "minute"]).join(last_run, "partition")
+    out = _roll_up_methods(per_method, ["partition", "run", "minute", "last_run"])
     return out.filter((F.col("run") < F.col("last_run")) | (F.col("total_amount") > 0)).select(
         "partition", "run", "minute", "total_amount", "by_method", "success", "failed", "pending"
     )
