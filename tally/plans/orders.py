@@ -742,9 +742,9 @@ FROM {_ORDERS}
 FILTER_ORDERS_BY_AMOUNT_SQL = f"SELECT * FROM {_ORDERS} WHERE gloss_amt_usd >= 1000"
 
 PRICE_ORDERS_SQL = f"""
-SELECT id, standard_qty + gloss_qty + poster_qty AS total, standard_qty * 0.5 AS standard_amt_usd,
-       gloss_qty * 0.75 AS gloss_amt_usd, poster_qty * 1.0 AS poster_amt_usd,
-       standard_qty * 0.5 + gloss_qty * 0.75 + poster_qty * 1.0 AS total_amt_usd
+SELECT id, standard_qty + gloss_qty + poster_qty AS total, CAST(standard_qty * 0.5 AS DOUBLE) AS standard_amt_usd,
+       CAST(gloss_qty * 0.75 AS DOUBLE) AS gloss_amt_usd, CAST(poster_qty * 1.0 AS DOUBLE) AS poster_amt_usd,
+       CAST(standard_qty * 0.5 + gloss_qty * 0.75 + poster_qty * 1.0 AS DOUBLE) AS total_amt_usd
 FROM {_ORDERS}
 """
 
