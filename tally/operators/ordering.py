@@ -1,4 +1,4 @@
-"""Global order numbers without ordering everything in one task."""
+"""Global order without ordering everything in one task."""
 
 from __future__ import annotations
 
@@ -7,17 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.sinks.staging import saved
+
+
+def range_buckets(df: DataFrame, order: Sequence[str], name: str = "bucket", buckets: int | None = None) -> DataFrame:
+    """Cut the rows into balanced ranges of ``order``, numbered in that order in column ``name``.
+
+    Spark samples the bounds of the ranges anew each time it plans them, so the
+    tagged rows are written once and every use reads the same buckets.
+    """
+    n = buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return saved(df.repartitionByRange(n, *order).withColumn(name, F.spark_partition_id()), "ranges")
+
 
 def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_number", buckets: int | None = None) -> DataFrame:
     """Number the rows 1, 2, ... in ``order`` (which must be unique per row).
 
-    Rows are cut into balanced range buckets of the order; each bucket's row
-    count comes from an aggregate, counts of earlier buckets are summed over
-    the (few) bucket rows, and only one bucket's rows are numbered inside a
-    task.
+    Each range bucket's row count comes from an aggregate, counts of earlier
+    buckets are summed over the (few) bucket rows, and only one bucket's rows are
+    numbered inside a task.
     """
-    n = buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    d = df.repartitionByRange(n, *order).withColumn("__bucket", F.spark_partition_id())
+    d = range_buckets(df, order, "__bucket", buckets)
     counts = d.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("__bucket", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
