@@ -3,8 +3,8 @@
 The links are rewired until every node points straight at the smallest node of
 its component, by turns of two steps: each node's larger neighbours are linked to
 its smallest neighbour, then its smaller ones are.  The number of turns grows with
-the logarithm of the longest path.  Every step is a grouped minimum and a join,
-so a node with very many links does not gather them in one place.
+the logarithm of the longest path.  Every step is a grouped minimum and a join whose
+large keys Spark can split, so a node with very many links does not gather them in one place.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from tally.sinks.staging import saved
 
 
 def _toward_minimum(links: DataFrame) -> DataFrame:
-    """Link each row's ``b`` to the smallest of ``a`` and all its neighbours."""
-    least = links.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    return links.join(least, "a")
+    """Add to each link the smallest of ``a`` and all its neighbours, as ``least``."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    # The minima are shuffled anew for a key that they aren't grouped by: only where both sides
+    # of a join are plain shuffles does Spark split a large key.
+    least = least.select(F.bitwise_not("a").alias("key"), F.least("a", "least").alias("least"))
+    return links.join(least, F.bitwise_not(links.a) == least.key).drop("key")
 
 
 def _turn(links: DataFrame) -> DataFrame:
@@ -29,6 +32,13 @@ def _turn(links: DataFrame) -> DataFrame:
     return smaller.union(near.select("a", F.col("least").alias("b"))).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has one link at most to a smaller node, which itself has none."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down > 0 AND down + up > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node``, ``component`` for every node of ``links`` but the smallest of each component.
 
@@ -37,9 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-    links, before = saved(links, "links"), None
-    while True:
-        state = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        links, before = saved(_turn(links), "links"), state
+    links = saved(links, "links")
+    while not _are_stars(links):
+        links = saved(_turn(links), "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

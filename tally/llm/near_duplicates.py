@@ -39,6 +39,8 @@ MANTISSA = 10
 MARGIN = 0.18
 #: Shingles in a block of members that are compared with each other.
 BLOCK_SHINGLES = 250_000
+#: The filter that finds wanted documents before their texts are moved: bitmaps of 4 KB, 8 MB in all.
+BITMAPS, BITMAP_BITS = 2_048, 32_768
 
 
 def shingle_set(hasher: WindowHasher, text: bytes, words: int) -> np.ndarray:
@@ -117,12 +119,40 @@ def _heads_linked(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words
     return likely.join(a, "a").join(b, "b").where(passed).select("a", "b")
 
 
+def _nearly_only(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents named in ``wanted`` and a few others, found without moving any text.
+
+    The hashed ids of ``wanted`` set bits in bitmaps of fixed total size, which every task gets.
+    The more ids there are, the more other documents pass.
+    """
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAPS * BITMAP_BITS))
+    number, place = F.floor(cell / BITMAP_BITS), cell % BITMAP_BITS
+    # Ids are moved to their bitmap's task, as unfinished bitmaps would be larger.
+    cells = wanted.select(number.alias("__number"), place.alias("place")).repartition("__number")
+    bitmaps = cells.groupBy("__number").agg(F.bitmap_construct_agg("place").alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    found = documents.join(F.broadcast(bitmaps), number == F.col("__number"))
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("__number", "__bits")
+
+
 def _hashes(wanted: DataFrame, documents: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``hashes``: the full shingle sets of the documents named in ``wanted``."""
-    found = documents.join(wanted.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    wanted = wanted.distinct()
+    # An inner join: Spark would run a semi join first, and move all texts.
+    found = _nearly_only(documents, wanted).join(wanted, "doc_id").dropDuplicates(["doc_id"])
     return saved(found.select("doc_id", full_sets(F.col("text"), words).alias("hashes")), "sets")
 
 
+def _near_groups(links: DataFrame) -> DataFrame:
+    """``a``, ``component``: a small document that each linked one reaches over one or two links.
+
+    Documents with one component are in one group; those of a group may still have several.
+    """
+    first = links.groupBy("a").agg(F.min("b").alias("near"))
+    second = first.select(F.col("a").alias("near"), F.col("near").alias("far"))
+    return first.join(second, "near", "left").select("a", F.coalesce("far", "near").alias("component"))
+
+
 def _in_blocks(members: DataFrame, value: str) -> DataFrame:
     """Gather each head's members in blocks, and each pair of a head's blocks in one row.
 
@@ -224,8 +254,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, threshold: float
     pairs = members.select("a", F.col("head").alias("b"))
     links = saved(_heads_linked(pairs, sets, documents, words, threshold), "links")
 
-    groups = connected_components(links).withColumnRenamed("node", "a")
-    grouped = members.join(groups, "a", "left").withColumn("component", F.coalesce("component", "a"))
+    grouped = members.join(_near_groups(links), "a", "left").withColumn("component", F.coalesce("component", "a"))
     grouped = saved(grouped.select("head", "a", "component"), "grouped")
     mixed = grouped.groupBy("head").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_ = grouped.join(mixed.where("low != high").select("head"), "head", "left_semi")
