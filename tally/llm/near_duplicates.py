@@ -241,10 +241,11 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, threshold: float
     signed = documents.select("doc_id", signatures(F.col("text"), words).alias("s")).select("doc_id", "s.*")
     signed = saved(signed, "signatures")
     usable = signed.where("n > 0 AND doc_id IS NOT NULL")
-    copies = saved(usable.groupBy("digest").agg(F.min("doc_id").alias("first")), "copies")
-    member = usable.select("doc_id", "digest").join(copies, "digest").select("doc_id", "first").distinct()
-    sets = usable.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = saved(sets.select("doc_id", "n", "registers"), "distinct")
+    # One document stands for all of equal sets: the one with the smallest id.
+    first = F.min_by(F.struct("doc_id", "n", "registers"), "doc_id").alias("first")
+    sets = saved(usable.groupBy("digest").agg(first).select("digest", "first.*"), "distinct")
+    copies = usable.select("doc_id", "digest").join(sets.select("digest", F.col("doc_id").alias("first")), "digest")
+    copies, sets = copies.where("doc_id != first").select("doc_id", "first"), sets.drop("digest")
 
     band = lambda i: F.xxhash64(i, F.slice("registers", i * BAND + 1, F.lit(BAND)))
     bands = sets.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
@@ -259,7 +260,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, threshold: float
     mixed = grouped.groupBy("head").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_ = grouped.join(mixed.where("low != high").select("head"), "head", "left_semi")
     more = _members_linked(open_, sets, documents, words, threshold)
-    links = reduce(DataFrame.union, [links, more, member.where("doc_id != first")])
+    links = reduce(DataFrame.union, [links, more, copies])
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return signed.join(groups, "doc_id", "left").select(
