@@ -44,6 +44,7 @@ _CLOSE_PARAGRAPH = BLOCK - {"body", "html", "legend", "option", "summary", "tr"}
 _PARAGRAPH_SCOPE = {"table", "td", "th", "button", "caption", "object", "template"}
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+_BEGUN_TAG = re.compile(r"</?[a-zA-Z]")
 
 
 class Element:
@@ -232,6 +233,8 @@ def page_text(html: str | None) -> str:
     """The visible text of one page."""
     builder = TreeBuilder()
     builder.feed(html or "")
+    if _BEGUN_TAG.match(builder.rawdata):
+        builder.rawdata = ""  # the page ends inside a tag, which is not text
     builder.close()
     return render(builder.root)
 

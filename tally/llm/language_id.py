@@ -77,6 +77,7 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, language
             table[buckets] -= rate * np.outer(shares * min(len(buckets), 100), back)
             step += 1
     scores = table @ weights
+    scores[np.setdiff1d(np.arange(BUCKETS), np.concatenate([texts[i][0] for i in learned]))] = 0  # never met: no opinion
     logits = np.array([shares @ scores[buckets] for buckets, shares in (texts[i] for i in held)])
     truth = labels[held]
     loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(held)), truth] + 1e-9).mean()
