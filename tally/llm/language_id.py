@@ -4,7 +4,8 @@ A text is the average of the embeddings of its subwords: runs of 2 to 4 bytes of
 lower-cased word and the spaces around it, hashed into a fixed table.  A linear softmax
 over the average gives the language.  Both are learned by stochastic gradient descent on
 a bounded sample of labelled texts.  Part of the sample is held back to set the softmax
-temperature and the confidence below which a prediction is rejected.
+temperature, the confidence below which a prediction is rejected, and the share of known
+subwords below which a text is in none of the languages.
 
 A text that is null or has no letter is ``und`` with score 0, and rejected.  So is every
 text when no row has a label.
@@ -23,10 +24,13 @@ from tally.llm.samples import sample_by_hash
 UNKNOWN = "und"
 #: Labelled texts that a model is fitted on, over all languages.
 TRAINING_TEXTS = 2_000
-BUCKETS, WIDTH, LENGTHS = 1 << 16, 16, (2, 3, 4)
+BUCKET_BITS, WIDTH, LENGTHS = 18, 16, (2, 3, 4)
+BUCKETS = 1 << BUCKET_BITS
 EPOCHS, RATE = 6, 0.5
 #: Share of known texts that calibration lets the rejection cost, and its highest threshold.
 REJECTED_SHARE, HIGHEST_THRESHOLD = 0.001, 0.4
+#: The same for the share of a text's subwords that the model has met.
+LEAST_FAMILIAR = 0.5
 
 #: ASCII signs other than letters separate words.
 _SEPARATORS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -43,7 +47,7 @@ def subwords(text: str) -> np.ndarray:
         code = code[:-1] * np.uint32(257) + raw[n - 1 :]
         inner = inner[:-1] | space[n - 2 : -1] if n > 2 else inner[:-1]
         if n in LENGTHS:
-            found.append(((code[~inner] + np.uint32(n)) * np.uint32(2654435761)) >> np.uint32(16))
+            found.append(((code[~inner] + np.uint32(n)) * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS))
     return np.concatenate(found).astype(np.int32)
 
 
@@ -77,14 +81,20 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, language
             table[buckets] -= rate * np.outer(shares * min(len(buckets), 100), back)
             step += 1
     scores = table @ weights
-    scores[np.setdiff1d(np.arange(BUCKETS), np.concatenate([texts[i][0] for i in learned]))] = 0  # never met: no opinion
+    met = np.zeros(BUCKETS, bool)
+    met[np.concatenate([texts[i][0] for i in learned])] = True
+    scores[~met] = 0
     logits = np.array([shares @ scores[buckets] for buckets, shares in (texts[i] for i in held)])
     truth = labels[held]
     loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(held)), truth] + 1e-9).mean()
     temperature = min(np.geomspace(0.05, 20, 60), key=loss)
     known = _softmax(logits / temperature).max(axis=1)
     threshold = min(HIGHEST_THRESHOLD, float(np.quantile(known, REJECTED_SHARE)))
-    return {"languages": languages, "scores": (scores / temperature).astype(np.float32), "threshold": threshold}
+    familiar = np.quantile([shares @ met[buckets] for buckets, shares in (texts[i] for i in held)], REJECTED_SHARE)
+    return {
+        "languages": languages, "scores": (scores / temperature).astype(np.float32), "met": met,
+        "threshold": threshold, "familiar": min(LEAST_FAMILIAR, float(familiar)),
+    }
 
 
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang") -> dict | None:
@@ -134,9 +144,11 @@ def predict(df: DataFrame, model: dict | None, text: str = "text") -> DataFrame:
         def judge(text: str | None) -> tuple[str, float, bool]:
             if model is None or not has_letter(text):
                 return UNKNOWN, 0.0, False
-            chances = _softmax(model["scores"][subwords(text)].mean(axis=0))
+            buckets = subwords(text)
+            chances = _softmax(model["scores"][buckets].mean(axis=0))
             best = int(chances.argmax())
-            return model["languages"][best], float(chances[best]), bool(chances[best] >= model["threshold"])
+            accepted = chances[best] >= model["threshold"] and model["met"][buckets].mean() >= model["familiar"]
+            return model["languages"][best], float(chances[best]), bool(accepted)
 
         def work(batch: pa.Array) -> pa.Array:
             rows = [judge(t.as_py()) for t in batch]
