@@ -56,18 +56,24 @@ def iso_local_to_utc(col: Column | str) -> Column:
     return F.try_to_timestamp(c)
 
 
+def _within_years(epoch: Column, per_second: int) -> Column:
+    """The number where it stands for an instant in the years 1 to 9999, else null."""
+    return F.when(epoch.between(-62_135_596_800 * per_second, 253_402_300_800 * per_second - 1), epoch)
+
+
 def parse_event_time(col: Column | str, encoding: str = "iso", default: Column | None = None) -> Column:
     """Event time from ISO text (with or without offset), epoch seconds or epoch milliseconds.
 
-    A missing or unreadable value gives ``default`` (null when not given).
+    A missing or unreadable value, or an epoch number beyond the years 1 to 9999,
+    gives ``default`` (null when not given).
     """
     c = _c(col)
     if encoding == "iso":
         ts = F.try_to_timestamp(c)
     elif encoding == "seconds":
-        ts = F.timestamp_seconds(c.cast("long"))
+        ts = F.timestamp_seconds(_within_years(c.try_cast("long"), 1))
     elif encoding == "millis":
-        ts = F.timestamp_millis(c.cast("long"))
+        ts = F.timestamp_millis(_within_years(c.try_cast("long"), 1000))
     else:
         raise ValueError(f"unknown time encoding {encoding!r}")
     return ts if default is None else F.coalesce(ts, default)

@@ -29,9 +29,10 @@ from pyspark.sql.types import (
 )
 
 from tally.functions import avro
-from tally.functions.dates import iso_local_to_utc
+from tally.functions.dates import iso_local_to_utc, parse_event_time
 from tally.functions.json import json_ok, parse_json_payload
 from tally.functions.numbers import format_amount
+from tally.operators.ordering import range_buckets
 from tally.sources.topics import read_topic
 
 PAYMENT_SCHEMA = StructType(
@@ -288,11 +289,9 @@ def arrival_buckets(df: DataFrame, order: list[str], buckets: int | None = None)
 
     The range key is unique per message, so even one instant holding a
     third of all messages is split across buckets, and every bucket stays
-    about ``rows / buckets`` rows.  Adjacent ranges that the adaptive planner
-    merges keep their order.
+    about ``rows / buckets`` rows.
     """
-    n = buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn("__bucket", F.spark_partition_id())
+    return range_buckets(df, order, "__bucket", buckets)
 
 
 def running_totals(df: DataFrame, key: str, measures: dict[str, Column], buckets: int | None = None) -> DataFrame:
@@ -408,7 +407,7 @@ def stored_sensor_temperatures(stored: DataFrame) -> DataFrame:
 def clickstream_event_counts(msgs: DataFrame) -> DataFrame:
     """Per event-time minute (epoch seconds, else arrival) and event type: events and distinct users."""
     p = parse_json_messages(msgs, CLICK_SCHEMA).filter("ok")
-    event_time = F.coalesce(F.timestamp_seconds(F.col("j.timestamp")), F.col("timestamp"))
+    event_time = parse_event_time("j.timestamp", "seconds", default=F.col("timestamp"))
     return (
         p.select(F.date_trunc("minute", event_time).alias("minute"), F.col("j.event_type").alias("event_type"),
                  F.col("j.user_id").alias("user_id"))
@@ -583,9 +582,11 @@ def read_versioned_users(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     for sid, fields in USER_RECORDS.items():
         part = f.filter(F.col("well_framed") & (F.col("schema_id") == sid)).select("partition", "offset", "value")
         dec = _decode(part, fields, skip=5)
+        unreadable = F.when(parse_event_time("created_at", "millis").isNull(), "created_at out of range")
+        dec = dec.withColumn("error", F.coalesce("error", unreadable))
         ok = dec.filter(F.col("error").isNull()).select(
             "partition", "offset", F.lit(sid).cast("int").alias("schema_id"), "id", "name", "email",
-            F.timestamp_millis("created_at").alias("created_at"),
+            parse_event_time("created_at", "millis").alias("created_at"),
             (F.col("age") if any(n == "age" for n, _, _ in fields) else F.lit(0)).cast("int").alias("age"),
         )
         parts.append(ok)
@@ -617,7 +618,7 @@ def _writer_type(kind: str, nullable: bool) -> str:
 
 def schema_evolution_audit(msgs: DataFrame, reader=PROPOSED_USER_READER) -> DataFrame:
     """Per stored schema id and proposed reader field: can the reader read the writer's data, and how many messages."""
-    counts = framed(msgs).filter("well_framed").groupBy(F.col("schema_id").cast("int").alias("schema_id")).agg(
+    counts = framed(msgs).filter("well_framed").groupBy(F.col("schema_id").try_cast("int").alias("schema_id")).agg(
         F.count(F.lit(1)).alias("messages")
     )
     verdict_rows = []

@@ -59,11 +59,6 @@ def _orders(spark: SparkSession, folder: str, *filtered: str) -> DataFrame:
     return distinct_orders(read_table(spark, folder, "paper_orders"), *filtered)
 
 
-def _lookup(df: DataFrame) -> DataFrame:
-    """Hint a fixed-size lookup table (regions, reps) for broadcast."""
-    return F.broadcast(df)
-
-
 # ---------------------------------------------------------------- the seven KPIs
 
 
@@ -113,8 +108,8 @@ def orders_by_region(orders: DataFrame, accounts: DataFrame, reps: DataFrame, re
     counts = per_account(orders, n=F.count(F.lit(1)))
     return (
         counts.join(accounts.select(F.col("id").alias("account_id"), "sales_rep_id"), "account_id")
-        .join(_lookup(reps.select(F.col("id").alias("sales_rep_id"), "region_id")), "sales_rep_id")
-        .join(_lookup(regions.select(F.col("id").alias("region_id"), "name")), "region_id")
+        .join(reps.select(F.col("id").alias("sales_rep_id"), "region_id"), "sales_rep_id")
+        .join(regions.select(F.col("id").alias("region_id"), "name"), "region_id")
         .groupBy("name")
         .agg(F.sum("n").cast("long").alias("order_count"))
         .orderBy(F.col("order_count").desc(), F.col("name").asc())
@@ -138,7 +133,7 @@ def avg_order_value_by_sales_rep(orders: DataFrame, accounts: DataFrame, reps: D
     sums = per_account(orders, amount=F.sum("total_amt_usd"), priced=F.count("total_amt_usd"), n=F.count(F.lit(1)))
     return (
         sums.join(accounts.select(F.col("id").alias("account_id"), "sales_rep_id"), "account_id")
-        .join(_lookup(reps.select(F.col("id").alias("sales_rep_id"), F.col("name").alias("sales_rep"))), "sales_rep_id")
+        .join(reps.select(F.col("id").alias("sales_rep_id"), F.col("name").alias("sales_rep")), "sales_rep_id")
         .groupBy("sales_rep")
         .agg(
             F.try_divide(F.sum("amount"), F.sum("priced").cast("double")).alias("avg_order_value"),
@@ -360,8 +355,8 @@ def order_unit_prices(regions: DataFrame, reps: DataFrame, accounts: DataFrame,
     return (
         orders.select(F.col("id").alias("order_id"), "account_id", "total", "total_amt_usd")
         .join(accounts.select(F.col("id").alias("account_id"), F.col("name").alias("account"), "sales_rep_id"), "account_id")
-        .join(_lookup(reps.select(F.col("id").alias("sales_rep_id"), "region_id")), "sales_rep_id")
-        .join(_lookup(regions.select(F.col("id").alias("region_id"), F.col("name").alias("region"))), "region_id")
+        .join(reps.select(F.col("id").alias("sales_rep_id"), "region_id"), "sales_rep_id")
+        .join(regions.select(F.col("id").alias("region_id"), F.col("name").alias("region")), "region_id")
         .select(
             "order_id", "region", "account",
             (F.col("total_amt_usd") / (F.col("total") + F.lit(0.01))).alias("unit_price"),
@@ -399,8 +394,8 @@ def purge_streamed_rows(orders: DataFrame, first_id: int = 300000) -> DataFrame:
 def account_directory(regions: DataFrame, reps: DataFrame, accounts: DataFrame) -> DataFrame:
     return (
         accounts.select(F.col("id").alias("account_id"), F.col("name").alias("account"), "sales_rep_id")
-        .join(_lookup(reps.select(F.col("id").alias("sales_rep_id"), F.col("name").alias("sales_rep"), "region_id")), "sales_rep_id")
-        .join(_lookup(regions.select(F.col("id").alias("region_id"), F.col("name").alias("region"))), "region_id")
+        .join(reps.select(F.col("id").alias("sales_rep_id"), F.col("name").alias("sales_rep"), "region_id"), "sales_rep_id")
+        .join(regions.select(F.col("id").alias("region_id"), F.col("name").alias("region")), "region_id")
         .select("account_id", "region", "sales_rep", "account")
     )
 
@@ -409,7 +404,7 @@ def busy_sales_reps(accounts: DataFrame, reps: DataFrame, over: int = 5) -> Data
     """Reps with more than ``over`` accounts, fewest first."""
     return (
         accounts.select("sales_rep_id")
-        .join(_lookup(reps.select(F.col("id").alias("sales_rep_id"), "name")), "sales_rep_id")
+        .join(reps.select(F.col("id").alias("sales_rep_id"), "name"), "sales_rep_id")
         .groupBy(F.col("sales_rep_id").alias("id"), "name")
         .agg(F.count(F.lit(1)).alias("num_accounts"))
         .filter(F.col("num_accounts") > F.lit(over))
@@ -433,7 +428,7 @@ def events_by_rep_channel(accounts: DataFrame, events: DataFrame, reps: DataFram
     )
     return (
         per_channel.join(accounts.select(F.col("id").alias("account_id"), "sales_rep_id"), "account_id")
-        .join(_lookup(reps.select(F.col("id").alias("sales_rep_id"), "name")), "sales_rep_id")
+        .join(reps.select(F.col("id").alias("sales_rep_id"), "name"), "sales_rep_id")
         .groupBy("name", "channel")
         .agg(F.sum("n").cast("long").alias("num_events"))
         .orderBy(F.col("num_events").desc(), "name", F.col("channel").asc_nulls_last())
@@ -482,7 +477,8 @@ def sales_by_account_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def smallest_order_by_account_job(spark: SparkSession, folder: str) -> DataFrame:
-    return smallest_order_by_account(read_table(spark, folder, "accounts"), _orders(spark, folder))
+    # Copies of an order don't change a minimum.
+    return smallest_order_by_account(read_table(spark, folder, "accounts"), read_table(spark, folder, "paper_orders"))
 
 
 def quantity_totals_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -505,7 +501,9 @@ def account_monthly_gloss_job(spark: SparkSession, folder: str, name: str | None
     """Gloss spend by month for one account name; by default the name of the account with the smallest id."""
     accounts = read_table(spark, folder, "accounts")
     chosen = name if name is not None else accounts.orderBy("id").limit(1).select("name")
-    return account_monthly_gloss(_orders(spark, folder, "account_id"), accounts, chosen)
+    own = filter_in(accounts, "name", [chosen] if isinstance(chosen, str) else chosen).select(F.col("id").alias("account_id"))
+    orders = read_table(spark, folder, "paper_orders").join(own, "account_id", "left_semi")
+    return account_monthly_gloss(distinct_orders(orders), accounts, chosen)
 
 
 def first_orders_job(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:

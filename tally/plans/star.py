@@ -66,9 +66,14 @@ def sales_fact(wide: DataFrame) -> DataFrame:
     return wide.select(F.col("date").alias("date_key"), "store_id", "product_id", "quantity", "revenue", "discount")
 
 
+def _sums(fact: DataFrame, key: str) -> DataFrame:
+    """Facts summed per key, so that few rows meet the dimension."""
+    return fact.groupBy(key).agg(F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
+
+
 def sales_by_region(fact: DataFrame, store_dim: DataFrame) -> DataFrame:
     return (
-        fact.join(store_dim.select("store_id", "region"), "store_id")
+        _sums(fact, "store_id").join(store_dim.select("store_id", "region"), "store_id")
         .groupBy("region")
         .agg(F.sum("quantity").cast("long").alias("total_quantity"), F.sum("revenue").alias("total_revenue"))
     )
@@ -76,7 +81,7 @@ def sales_by_region(fact: DataFrame, store_dim: DataFrame) -> DataFrame:
 
 def top_products(fact: DataFrame, product_dim: DataFrame) -> DataFrame:
     return (
-        fact.join(product_dim.select("product_id", "product_name", "category"), "product_id")
+        _sums(fact, "product_id").join(product_dim.select("product_id", "product_name", "category"), "product_id")
         .groupBy("product_name", "category")
         .agg(F.sum("quantity").cast("long").alias("total_quantity"), F.sum("revenue").alias("total_revenue"))
         .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("product_name").asc_nulls_last(), F.col("category").asc_nulls_last())

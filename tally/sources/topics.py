@@ -33,17 +33,18 @@ def messages(records: DataFrame, topic: str) -> DataFrame:
     return records.filter(F.col("topic") == F.lit(topic)).dropDuplicates(MESSAGE_KEY)
 
 
-def stream_messages(records: DataFrame, topic: str, dedup_window: str = "1 hour") -> DataFrame:
+def stream_messages(records: DataFrame, topic: str, dedup_window: str | None = "1 hour") -> DataFrame:
     """One topic's records from a stream, replayed copies dropped.
 
     Copies share the arrival timestamp, so deduplicating within a watermark on
-    it keeps state bounded: keys older than the watermark are evicted.
+    it keeps state bounded: keys older than the watermark are evicted, and
+    messages that come later than that are dropped.  Without a window no
+    message is ever dropped, and the state keeps the key of each one.
     """
-    return (
-        records.filter(F.col("topic") == F.lit(topic))
-        .withWatermark("timestamp", dedup_window)
-        .dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    )
+    one_topic = records.filter(F.col("topic") == F.lit(topic))
+    if dedup_window is None:
+        return one_topic.dropDuplicates(MESSAGE_KEY)
+    return one_topic.withWatermark("timestamp", dedup_window).dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 
 def read_topic(spark: SparkSession, folder: str, topic: str) -> DataFrame:

@@ -17,11 +17,11 @@ ORDER_TABLE_COLUMNS = [n for n, _ in messages.ORDER_COLUMNS]
 def decoded_orders(records: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
     """Valid orders (typed, with partition and offset) and rejects from a stream of broker records.
 
-    With ``dedup`` replayed copies are dropped within the arrival-time
-    watermark; event-time jobs pass ``False`` and deduplicate within their own
+    With ``dedup`` replayed copies are dropped, however late they or other
+    messages come; event-time jobs pass ``False`` and deduplicate within their own
     event-time watermark (a stream carries one watermark definition).
     """
-    topic = stream_messages(records, "order_topic") if dedup else records.filter(F.col("topic") == "order_topic")
+    topic = stream_messages(records, "order_topic", dedup_window=None) if dedup else records.filter(F.col("topic") == "order_topic")
     return messages.decode_orders(topic)
 
 
@@ -99,7 +99,9 @@ def order_batch_reports(
             if batch.isEmpty():
                 return
             for name, report in batch_reports(batch, batch_id, high_value).items():
-                warehouse.replace_partitions(report, name, ["batch_id"])
+                # The other columns spread the batch's one folder over several tasks.
+                spread = [c for c in ("id", "account_id") if c in report.columns]
+                warehouse.replace_partitions(report, name, ["batch_id"], spread)
         finally:
             batch.unpersist()
 
