@@ -33,6 +33,7 @@ from tally.functions.dates import iso_local_to_utc, parse_event_time
 from tally.functions.json import json_ok, parse_json_payload
 from tally.functions.numbers import format_amount
 from tally.operators.ordering import range_buckets
+from tally.sinks.warehouse import Warehouse
 from tally.sources.topics import read_topic
 
 PAYMENT_SCHEMA = StructType(
@@ -432,8 +433,8 @@ def _spark_type(kind: str):
     return {"int": IntegerType(), "long": LongType(), "float": FloatType(), "double": DoubleType(), "string": StringType()}[kind]
 
 
-def decode_orders(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Headerless Avro orders to typed rows (with partition and offset) and rejects (partition, offset, reason).
+def judged_orders(msgs: DataFrame) -> DataFrame:
+    """Headerless Avro orders as typed columns, with partition, offset, arrival and the ``reason`` why one is not valid.
 
     Only ``value`` and the message coordinates enter the Python decoder.
     """
@@ -443,19 +444,20 @@ def decode_orders(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     decoded = decoded.withColumn(
         "reason", F.coalesce(F.col("error"), F.when(F.col("occurred_ts").isNull(), F.lit("occurred_at does not parse")))
     )
-    rows = decoded.filter(F.col("reason").isNull()).select(
+    return decoded.select(
         *[
             (F.col("occurred_ts") if n == "occurred_at" else F.col(n)).cast(t).alias(n)
             for n, t in ORDER_COLUMNS
         ],
-        "partition", "offset", F.col("timestamp").alias("arrived_at"),
+        "partition", "offset", F.col("timestamp").alias("arrived_at"), "reason",
     )
-    rejects = decoded.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-    return rows, rejects
 
 
-def order_stream_decode(msgs: DataFrame) -> DataFrame:
-    return decode_orders(msgs)[0].drop("arrived_at")
+def decode_orders(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid orders (typed, with partition, offset and arrival) and rejects (partition, offset, reason)."""
+    judged = judged_orders(msgs)
+    rejects = judged.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+    return judged.filter(F.col("reason").isNull()).drop("reason"), rejects
 
 
 def high_value_order_alerts(orders: DataFrame, threshold: float = 2000) -> DataFrame:
@@ -647,8 +649,15 @@ def _payments(spark: SparkSession, folder: str) -> DataFrame:
     return payments_for_reports(read_topic(spark, folder, "payment_events"))
 
 
+def _storing_rejects(result: tuple[DataFrame, DataFrame], table: str) -> DataFrame:
+    """The valid rows of a result; its rejects go to a table of the ``rejects`` database."""
+    rows, rejects = result
+    Warehouse.default(rows.sparkSession, "rejects").write(rejects, table)
+    return rows
+
+
 def payment_message_parse_job(spark: SparkSession, folder: str) -> DataFrame:
-    return payment_message_parse(read_topic(spark, folder, "payment_events"))[0]
+    return _storing_rejects(payment_message_parse(read_topic(spark, folder, "payment_events")), "payment_messages")
 
 
 def payment_minute_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -660,7 +669,7 @@ def payment_arrival_runs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_payment_amounts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return format_payment_amounts(payment_message_parse_job(spark, folder))
+    return format_payment_amounts(payment_message_parse(read_topic(spark, folder, "payment_events"))[0])
 
 
 def _transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -699,10 +708,6 @@ def _orders(spark: SparkSession, folder: str) -> DataFrame:
     return decode_orders(read_topic(spark, folder, "order_topic"))[0]
 
 
-def order_stream_decode_job(spark: SparkSession, folder: str) -> DataFrame:
-    return order_stream_decode(read_topic(spark, folder, "order_topic"))
-
-
 def high_value_order_alerts_job(spark: SparkSession, folder: str, threshold: float = 2000) -> DataFrame:
     return high_value_order_alerts(_orders(spark, folder), threshold)
 
@@ -727,7 +732,7 @@ def orders_with_streamed_job(spark: SparkSession, folder: str) -> DataFrame:
 def encode_orders_avro_job(spark: SparkSession, folder: str) -> DataFrame:
     from tally.tables import read_table
 
-    return encode_orders(read_table(spark, folder, "paper_orders"))[0]
+    return _storing_rejects(encode_orders(read_table(spark, folder, "paper_orders")), "unencodable_orders")
 
 
 def publish_users_versioned_job(spark: SparkSession, folder: str, schema_id: int = 1) -> DataFrame:
@@ -737,7 +742,7 @@ def publish_users_versioned_job(spark: SparkSession, folder: str, schema_id: int
 
 
 def read_versioned_users_job(spark: SparkSession, folder: str) -> DataFrame:
-    return read_versioned_users(read_topic(spark, folder, "users-topic"))[0]
+    return _storing_rejects(read_versioned_users(read_topic(spark, folder, "users-topic")), "user_messages")
 
 
 def schema_evolution_audit_job(spark: SparkSession, folder: str) -> DataFrame:

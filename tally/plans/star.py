@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.dates import as_date, date_parts
 from tally.operators.filters import filter_recent
+from tally.sinks.staging import saved
 from tally.sinks.warehouse import Warehouse
 from tally.tables import read_table
 
@@ -103,11 +104,15 @@ def _merge_dimension(wh: Warehouse, name: str, fresh: DataFrame, key: str) -> Da
 
 def load_star_schema(sales: DataFrame, stores: DataFrame, products: DataFrame, wh: Warehouse, as_of) -> DataFrame:
     """Load the last 30 days before ``as_of`` into the star and (re)define its views; return this load's facts."""
-    wide = wide_sales(recent_sales(sales, as_of), stores, products)
+    wide = saved(wide_sales(recent_sales(sales, as_of), stores, products), "recent_sales")
     _merge_dimension(wh, "date_dim", date_dimension(wide).drop("month_start"), "date_key")
     _merge_dimension(wh, "store_dim", store_dimension(wide), "store_id")
     _merge_dimension(wh, "product_dim", product_dimension(wide), "product_id")
     facts = wh.replace_partitions(sales_fact(wide), "fact_sales", ["date_key"], ["store_id", "product_id"])
+    covered = facts.filter(F.col("date_key") >= F.date_sub(as_date(as_of), 30)).select("date_key").distinct()
+    stale = covered.join(wide.select(F.col("date").alias("date_key")), "date_key", "left_anti")
+    wh.clear_partitions("fact_sales", "date_key", [str(r.date_key) for r in stale.collect()])
+    facts = wh.table("fact_sales")
     db = f"`{wh.database}`"
     wh.view("sales_by_region", SALES_BY_REGION_VIEW.format(db=db))
     wh.view("top_products", TOP_PRODUCTS_VIEW.format(db=db))

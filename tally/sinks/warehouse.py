@@ -100,6 +100,13 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.table(table)
 
+    def clear_partitions(self, table: str, column: str, values: Sequence[str]) -> None:
+        """Overwrite the partitions of these values with no rows."""
+        fields = (f for f in self.table(table).schema if f.name != column)
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
+        for value in values:
+            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION (`{column}` = '{value}') SELECT {nothing} WHERE false")
+
     def view(self, name: str, select_sql: str) -> DataFrame:
         """Define (or redefine) a catalog view from SQL over this warehouse's tables."""
         self.ensure()

@@ -1,10 +1,10 @@
 """SQL dump files: ``CREATE TABLE t (`` with one column per line, then one
 ``INSERT INTO t VALUES (...);`` per row.
 
-The dump is read as text split on ``;`` (one statement per record), so Spark
-splits a large dump across tasks like any text file.  Values are read with
+The dump is read as text split where a line ends in ``;`` (one statement per record), so
+Spark splits a large dump across tasks like any text file.  Values are read with
 the CSV parser using ``'`` as quote and escape, so quoted commas and doubled
-quotes survive.  A ``);`` inside a quoted value is not supported.
+quotes survive, and so do semicolons that don't end a line.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ INSERT = r"(?is)^\s*INSERT\s+INTO\s+[`\"]?([\w.]+)[`\"]?(?:\s*\([^)]*\))?\s+VALU
 
 
 def statements(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("lineSep", ";").text(path).filter(F.trim("value") != "")
+    ended = spark.read.option("lineSep", ";\n").text(path)
+    # The last line of a file may lack its line break.
+    return ended.select(F.regexp_replace("value", r";\s*$", "").alias("value")).filter(F.trim("value") != "")
 
 
 def spark_type(declared) -> F.Column:

@@ -25,6 +25,18 @@ def decoded_orders(records: DataFrame, dedup: bool = True) -> tuple[DataFrame, D
     return messages.decode_orders(topic)
 
 
+def judged_orders_to_warehouse(
+    records: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Append every order message to a warehouse table, decoded, with the reason where it is not valid.
+
+    Valid orders and rejects share one table, as its file log is what keeps a
+    restarted stream from storing a message twice or not at all.
+    """
+    judged = messages.judged_orders(stream_messages(records, "order_topic", dedup_window=None)).drop("arrived_at")
+    return _append(judged, warehouse, table, checkpoint, trigger)
+
+
 def orders_to_warehouse(
     records: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
@@ -34,9 +46,13 @@ def orders_to_warehouse(
     restart or a replayed batch never writes a batch twice, and the checkpoint
     resumes at the next offsets.
     """
-    warehouse.ensure()
     rows, _ = decoded_orders(records)
-    writer = rows.select(*ORDER_TABLE_COLUMNS).writeStream.format("parquet").outputMode("append")
+    return _append(rows.select(*ORDER_TABLE_COLUMNS), warehouse, table, checkpoint, trigger)
+
+
+def _append(rows: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
+    warehouse.ensure()
+    writer = rows.writeStream.format("parquet").outputMode("append")
     query = with_trigger(writer.option("checkpointLocation", checkpoint), trigger).toTable(f"{warehouse.database}.{table}")
     if trigger in (None, "available"):
         query.awaitTermination()

@@ -13,7 +13,7 @@ def test_sql_dump_parsing(spark, scratch):
     dump = (
         "CREATE TABLE people (\n  id INTEGER,\n  name VARCHAR(50),\n  joined TIMESTAMP,\n  score NUMERIC(5,2)\n);\n"
         "INSERT INTO people VALUES (1, 'Ann, the first', '2024-01-02 03:04:05.000006', 1.50);\n"
-        "INSERT INTO people VALUES (2, 'O''Brien', NULL, '');\n"
+        "INSERT INTO people VALUES (2, 'O''Brien; Jr);', NULL, '');\n"
         "INSERT INTO people VALUES (x7, '', '2024-01-02 03:04:05.000000', NULL);\n"
     )
     path = f"{scratch}/dump.sql"
@@ -23,7 +23,7 @@ def test_sql_dump_parsing(spark, scratch):
     assert cols == [(1, "id", "bigint"), (2, "name", "string"), (3, "joined", "timestamp"), (4, "score", "string")]
     rows = sorted(sql_dump_rows(spark, path, "people").collect(), key=lambda r: (r.id is None, r.id))
     assert (rows[0].id, rows[0].name, rows[0].joined, rows[0].score) == (1, "Ann, the first", dt.datetime(2024, 1, 2, 3, 4, 5, 6), "1.50")
-    assert (rows[1].name, rows[1].joined, rows[1].score) == ("O'Brien", None, None)
+    assert (rows[1].name, rows[1].joined, rows[1].score) == ("O'Brien; Jr);", None, None)
     assert (rows[2].id, rows[2].name) == (None, None)
 
 

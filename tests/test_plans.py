@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tally.plans import crm, messages, orders, quality, retail, star
+from tally.sources.topics import read_topic
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInArrow|MapInPandas|FlatMapGroupsInPandas|PythonUDF")
 
@@ -35,7 +36,7 @@ def test_no_python_on_executors(spark, sf001, job):
 
 
 def test_avro_jobs_send_only_needed_columns_to_python(spark, sf001):
-    plan = _plan(messages.order_stream_decode_job(spark, sf001))
+    plan = _plan(messages.decode_orders(read_topic(spark, sf001, "order_topic"))[0])
     assert "MapInArrow" in plan
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line and "topic_messages" in line][0]
     assert "key#" not in scan

@@ -51,3 +51,13 @@ def test_incremental_loads_keep_older_days(spark, sf001):
 def test_recent_sales_pushes_filter(spark, sf001):
     plan = star.recent_sales_job(spark, sf001, as_of=dt.date(2024, 6, 30))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2024-05-31)]" in plan
+
+
+def test_covered_day_without_sales_loses_its_facts(spark, sf001):
+    sales, stores, products = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("retail_sales", "stores", "products"))
+    wh = Warehouse.default(spark, "star_cleared")
+    before = star.load_star_schema(sales, stores, products, wh, dt.date(2024, 6, 30))
+    gone = before.filter("date_key = DATE'2024-06-15'").count()
+    total = before.count()
+    after = star.load_star_schema(sales.filter("date != DATE'2024-06-15'"), stores, products, wh, dt.date(2024, 6, 30))
+    assert gone > 0 and after.count() == total - gone

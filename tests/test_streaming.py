@@ -77,7 +77,7 @@ def test_orders_to_warehouse_survives_restart_and_replay(spark, landed, scratch)
     last = max(int(x) for x in os.listdir(f"{ck}/commits") if x.isdigit())
     _forget_commit(ck, last)
     orders.orders_to_warehouse(_stream(spark, base, "order_topic"), wh, "orders", ck)
-    want = m.order_stream_decode(topic_messages(src, "order_topic")).drop("partition", "offset")
+    want = m.decode_orders(topic_messages(src, "order_topic"))[0].drop("partition", "offset", "arrived_at")
     got = wh.table("orders")
     assert got.count() == want.count() > first > 0
     assert got.exceptAll(want).count() == 0
@@ -209,3 +209,18 @@ def test_batch_reports_one_row_per_batch_and_replay_safe(spark, landed, scratch)
     assert wh.table("batch_orders").count() == decoded.count()
     hv = wh.table("batch_high_value_orders").count()
     assert hv == m.high_value_order_alerts(decoded).count()
+
+
+def test_decoded_order_stream_keeps_rejects_and_resumes(spark, scratch, sf0001):
+    # Made-up split of the topic: the second half lands after the stream has stopped once.
+    topic = spark.read.parquet(f"{sf0001}/topic_messages.parquet").where("topic = 'order_topic'")
+    landing, wh = f"{scratch}/decode_landing", Warehouse.default(spark, "decode_test")
+    for part in (0, 1):
+        topic.where(f"offset % 2 = {part}").write.mode("append").parquet(landing)
+        records = spark.readStream.schema(topic.schema).parquet(landing)
+        orders.judged_orders_to_warehouse(records, wh, "judged", f"{scratch}/decode_checkpoint")
+    rows, rejects = m.decode_orders(topic_messages(topic, "order_topic"))
+    stored = wh.table("judged")
+    same = lambda a, b: a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert same(stored.where("reason IS NULL").drop("reason"), rows.drop("arrived_at"))
+    assert same(stored.where("reason IS NOT NULL").select("partition", "offset", "reason"), rejects)
