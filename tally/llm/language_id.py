@@ -3,9 +3,11 @@
 A text is the average of the embeddings of its subwords: runs of 2 to 4 bytes of a
 lower-cased word and the spaces around it, hashed into a fixed table.  A linear softmax
 over the average gives the language.  Both are learned by stochastic gradient descent on
-a bounded sample of labelled texts.  Part of the sample is held back to set the softmax
+a bounded sample of labelled texts.  Texts that the model did not learn from set the softmax
 temperature, the confidence below which a prediction is rejected, and the share of known
-subwords below which a text is in none of the languages.
+subwords below which a text is in none of the languages.  Both thresholds are as high as
+the known languages allow, since a language without labels may share their script and most
+of their subwords.
 
 A text that is null or has no letter is ``und`` with score 0, and rejected.  So is every
 text when no row has a label.
@@ -27,10 +29,10 @@ TRAINING_TEXTS = 2_000
 BUCKET_BITS, WIDTH, LENGTHS = 18, 16, (2, 3, 4)
 BUCKETS = 1 << BUCKET_BITS
 EPOCHS, RATE = 6, 0.5
-#: Share of known texts that calibration lets the rejection cost, and its highest threshold.
-REJECTED_SHARE, HIGHEST_THRESHOLD = 0.001, 0.4
-#: The same for the share of a text's subwords that the model has met.
-LEAST_FAMILIAR = 0.5
+#: Share of known texts that calibration lets each of the two thresholds reject.
+REJECTED_SHARE = 0.001
+#: Labelled texts below which calibration refits the model without each fifth of them in turn.
+FEW_TEXTS = 50
 
 #: ASCII signs other than letters separate words.
 _SEPARATORS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -60,13 +62,12 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages: list[str]) -> dict:
-    """Fit the model on texts given as (distinct buckets, their shares) with label numbers."""
-    rng = np.random.default_rng(3)
+def _learn(
+    texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n_languages: int, learned: np.ndarray, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each bucket's score for every language, and in how many of the texts numbered ``learned`` it occurs."""
     table = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
-    weights = np.zeros((WIDTH, len(languages)), np.float32)
-    order = rng.permutation(len(texts))
-    held, learned = order[::5], np.setdiff1d(order, order[::5]) if len(order) >= 50 else order
+    weights = np.zeros((WIDTH, n_languages), np.float32)
     steps, step = EPOCHS * len(learned), 0
     for _ in range(EPOCHS):
         for i in rng.permutation(learned):
@@ -80,25 +81,42 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, language
             # An average passes each subword its share of the step; the scale makes up for long texts.
             table[buckets] -= rate * np.outer(shares * min(len(buckets), 100), back)
             step += 1
-    scores = table @ weights
-    met = np.zeros(BUCKETS, bool)
-    met[np.concatenate([texts[i][0] for i in learned])] = True
-    scores[~met] = 0
-    logits = np.array([shares @ scores[buckets] for buckets, shares in (texts[i] for i in held)])
-    truth = labels[held]
+    scores, found = table @ weights, np.zeros(BUCKETS, np.int32)
+    for i in learned:
+        found[texts[i][0]] += 1
+    scores[found == 0] = 0
+    return scores, found
+
+
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages: list[str]) -> dict:
+    """Fit the model on texts given as (distinct buckets, their shares) with label numbers."""
+    rng = np.random.default_rng(3)
+    order = rng.permutation(len(texts))
+    few = len(order) < FEW_TEXTS
+    logits, familiar, held = [], [], []
+    for part in [order[i::5] for i in range(5 if few else 1)]:
+        learned = np.setdiff1d(order, part)
+        scores, found = _learn(texts, labels, len(languages), learned, rng)
+        logits += [shares @ scores[buckets] for buckets, shares in (texts[i] for i in part)]
+        familiar += [shares @ (found[buckets] > 0) for buckets, shares in (texts[i] for i in part)]
+        held += list(part)
+    if few:
+        scores, found = _learn(texts, labels, len(languages), order, rng)
+    else:
+        # Subwords that only the text itself has would be unknown without it.
+        familiar += [shares @ (found[buckets] > 1) for buckets, shares in (texts[i] for i in learned)]
+    logits, truth = np.array(logits), labels[held]
     loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(held)), truth] + 1e-9).mean()
     temperature = min(np.geomspace(0.05, 20, 60), key=loss)
     known = _softmax(logits / temperature).max(axis=1)
-    threshold = min(HIGHEST_THRESHOLD, float(np.quantile(known, REJECTED_SHARE)))
-    familiar = np.quantile([shares @ met[buckets] for buckets, shares in (texts[i] for i in held)], REJECTED_SHARE)
     return {
-        "languages": languages, "scores": (scores / temperature).astype(np.float32), "met": met,
-        "threshold": threshold, "familiar": min(LEAST_FAMILIAR, float(familiar)),
+        "languages": languages, "scores": (scores / temperature).astype(np.float32), "met": found > 0,
+        "threshold": float(np.quantile(known, REJECTED_SHARE)), "familiar": float(np.quantile(familiar, REJECTED_SHARE)),
     }
 
 
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang") -> dict | None:
-    """Fit a model on about ``TRAINING_TEXTS`` rows that have a text and a label; None without any.
+    """Fit a model on about ``TRAINING_TEXTS`` rows that have a label and a letter; None without any.
 
     Which rows are taken depends on ``key``.  Languages share the sample evenly where they can.
     """
@@ -123,7 +141,11 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
         return work
 
     found = text_function(start, "struct<buckets: array<int>, counts: array<int>>")
+    # Texts without a letter are never accepted, so they must not lower the thresholds.
+    chosen = chosen.where(F.col(text).rlike(r"\p{L}"))
     table = chosen.select(key, label, found(F.col(text)).alias("s")).select(key, label, "s.*").toArrow()
+    if not table.num_rows:
+        return None
     table = table.sort_by(key).combine_chunks()
     languages = [name for name, _ in totals]
     buckets, counts = (table[c].to_numpy() for c in ("buckets", "counts"))

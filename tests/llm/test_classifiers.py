@@ -26,6 +26,29 @@ def test_languages_of_unseen_texts(spark):
     assert [r.accepted for r in language_id.predict(unknown, model).orderBy("doc_id").collect()] == [False] * 4
 
 
+def test_a_language_without_labels_is_rejected(spark):
+    d = _labelled(spark, 1600)
+    model = language_id.train(d.where("doc_id % 5 != 0"))
+    known = language_id.predict(d.where("doc_id % 5 = 0"), model)
+    assert known.where("NOT accepted").count() <= 0.01 * known.count()
+    # Made up from syllables of the known languages, in the same script.
+    other = table(spark, [" ".join(words(i, 5 + i % 60, "ta ri mo ver ung que eau los dad")) for i in range(300)])
+    assert language_id.predict(other, model).where("NOT accepted").count() >= 0.99 * 300
+
+
+def test_few_labels_accept_their_languages(spark):
+    d = _labelled(spark, 240)
+    found = language_id.predict(d.where("doc_id >= 40"), language_id.train(d.where("doc_id < 40")))
+    assert found.where("accepted AND lang = lang_pred").count() >= 0.8 * 200
+
+
+def test_labelled_texts_without_a_letter_teach_nothing(spark):
+    d = _labelled(spark, 400)
+    blank = d.limit(20).selectExpr("doc_id + 1000 AS doc_id", "'12 34' AS text", "lang")
+    assert language_id.train(d.union(blank))["familiar"] == language_id.train(d)["familiar"]
+    assert language_id.train(blank) is None
+
+
 def test_languages_of_odd_rows(spark, odd_documents):
     model = language_id.train(_labelled(spark, 80))
     found = language_id.predict(odd_documents.withColumn("score", F.lit("x")), model)
