@@ -23,6 +23,8 @@ from tally.llm.batches import text_function
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("audio canvas datalist head iframe noscript object script style svg template title video".split())
+#: Elements that may stand in a head; any other ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements on lines of their own, and those among them with an empty line around them.
 BLOCK = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form"
@@ -88,7 +90,7 @@ class TreeBuilder(HTMLParser):
             self._end({"p"}, _PARAGRAPH_SCOPE)
         if tag in ENDED_BY:
             self._end(*ENDED_BY[tag])
-        if tag == "body":
+        if tag == "body" or (self.open[-1].tag == "head" and tag not in IN_HEAD):
             self._end({"head"}, set())
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
@@ -103,6 +105,8 @@ class TreeBuilder(HTMLParser):
             self._end({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and _SPACE.sub("", data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

@@ -17,6 +17,9 @@ from tally.llm.html_text import extract_text, page_text
         ("a<br>b<pre>  keep\n   this</pre>c", "a\nb\n\n  keep\n   this\n\nc"),
         ("<div>seen<script>no()</script><style>no</style><span hidden>no</span><i style='DISPLAY : none'>no</i></div>", "seen"),
         ("<p>unclosed <a href='x", "unclosed"),
+        ("<head><title>T</title><p>Hello", "Hello"),
+        ("<html><head>\n<meta charset=utf-8><style>no</style>\nHello <b>you</b>", "Hello you"),
+        ("<head><head><title>T</title></head><h1>Hello</h1>", "Hello"),
     ],
 )
 def test_page_text(html, text):
