@@ -42,6 +42,9 @@ ENDED_BY = {
     "th": ({"td", "th"}, {"tr", "table"}),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"})),
 }
+#: Elements whose content is not HTML, and those inside them whose content is HTML again.
+FOREIGN = {"svg", "math"}
+HTML_IN_FOREIGN = set("annotation-xml desc foreignobject mi mn mo ms mtext title".split())
 _CLOSE_PARAGRAPH = BLOCK - {"body", "html", "legend", "option", "summary", "tr"}
 _PARAGRAPH_SCOPE = {"table", "td", "th", "button", "caption", "object", "template"}
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
@@ -98,7 +101,17 @@ class TreeBuilder(HTMLParser):
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """The slash closes an element of SVG or MathML; on one of HTML it means nothing."""
         self.handle_starttag(tag, attrs)
+        if self.open[-1].tag == tag and (tag in FOREIGN or self._is_foreign(len(self.open) - 2)):
+            self.open.pop()
+
+    def _is_foreign(self, place: int) -> bool:
+        """Whether the content of the open element at ``place`` is not HTML."""
+        for i in range(place, 0, -1):
+            if self.open[i].tag in FOREIGN or self.open[i].tag in HTML_IN_FOREIGN:
+                return self.open[i].tag in FOREIGN
+        return False
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("html", "body"):

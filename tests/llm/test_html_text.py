@@ -19,6 +19,9 @@ from tally.llm.html_text import extract_text, page_text
         ("<p>unclosed <a href='x", "unclosed"),
         ("<head><title>T</title><p>Hello", "Hello"),
         ("<html><head>\n<meta charset=utf-8><style>no</style>\nHello <b>you</b>", "Hello you"),
+        ("<p>x <svg class=i /> y</p>", "x y"),
+        ("a <svg><g /><title />no</svg> b", "a b"),
+        ("a<svg><foreignObject><div />no</foreignObject><path /></svg><p hidden />no", "a"),
         ("<head><head><title>T</title></head><h1>Hello</h1>", "Hello"),
     ],
 )
