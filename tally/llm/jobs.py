@@ -16,6 +16,7 @@ from tally.llm import (
     fingerprints,
     html_text,
     language_id,
+    line_dedup,
     mixing,
     near_duplicates,
     quality_classifier,
@@ -137,3 +138,9 @@ def quality_ledger_job(spark: SparkSession, folder: str, policy: str = "v1") ->
         (~quality_rules.rejected("base") & ~quality_rules.rejected(policy)).alias("kept"),
         "failures",
     )
+
+
+def shared_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents without the lines that an earlier document has."""
+    left = line_dedup.drop_shared_lines(_documents(spark, folder).select("doc_id", "text"))
+    return left.select("doc_id", "lines.*", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
