@@ -172,13 +172,14 @@ def payments_for_reports(msgs: DataFrame) -> DataFrame:
     return p.select(
         "partition", "offset", "timestamp",
         F.coalesce(iso_local_to_utc(F.col("j.timestamp")), F.col("timestamp")).alias("event_time"),
+        F.col("j.transaction_id").alias("transaction_id"),
         F.col("j.amount").alias("amount"),
         F.col("j.payment_method").alias("payment_method"),
         F.col("j.status").alias("status"),
     ).withColumn("minute", F.date_trunc("minute", "event_time"))
 
 
-def _status_counts() -> list[Column]:
+def status_counts() -> list[Column]:
     return [
         F.count_if(F.col("status") == "SUCCESS").alias("success"),
         F.count_if(F.col("status") == "FAILED").alias("failed"),
@@ -203,22 +204,27 @@ def payment_minute_report(payments: DataFrame) -> DataFrame:
     Two aggregates: by (minute, method) first, then by minute, so the method
     map is built from a handful of partial rows per minute.
     """
-    per_method = payments.groupBy("minute", "payment_method").agg(F.sum("amount").alias("amount"), *_status_counts())
+    return roll_up_minutes(
+        payments.groupBy("minute", "payment_method").agg(F.sum("amount").alias("amount"), *status_counts())
+    )
+
+
+def roll_up_minutes(per_method: DataFrame) -> DataFrame:
+    """Totals per minute and payment method rolled up to one row per minute."""
     return _roll_up_methods(per_method, ["minute"]).select(
         "minute", "total_amount", "by_method", "success", "failed", "pending"
     )
 
 
-def payment_arrival_runs(payments: DataFrame, block_size: int = 100_000) -> DataFrame:
-    """Payment reports in arrival order: a report closes when the next payment's minute differs.
+def payment_run_methods(payments: DataFrame, block_size: int = 100_000) -> DataFrame:
+    """Amount and status counts of each run and payment method, with the number of the partition's last run.
 
     Within each broker partition, messages in offset order form runs of equal
     event minutes.  Offsets are cut into blocks of ``block_size``; one window
     pass per block finds run starts inside the block and counts them.  A
     per-block summary (first and last minute, starts inside) is small, so a
     window over block rows decides whether each block's first message starts
-    a run and how many runs started in earlier blocks.  A partition's last run
-    is reported only with a positive total.
+    a run and how many runs started in earlier blocks.
     """
     in_block = Window.partitionBy("partition", "block").orderBy("offset")
     p = payments.withColumn("block", F.floor(F.col("offset") / F.lit(block_size)))
@@ -248,15 +254,24 @@ def payment_arrival_runs(payments: DataFrame, block_size: int = 100_000) -> Data
     runs = p.join(
         blocks.select("partition", "block", "first_start", "starts_before", "last_run"), ["partition", "block"]
     ).withColumn("run", (F.col("starts_before") + F.col("first_start") + F.col("inner_starts")).cast("long"))
-    per_method = runs.groupBy("partition", "run", "minute", "last_run", "payment_method").agg(
-        F.sum("amount").alias("amount"), *_status_counts()
+    return runs.groupBy("partition", "run", "minute", "last_run", "payment_method").agg(
+        F.sum("amount").alias("amount"), *status_counts()
     )
+
+
+def payment_run_reports(per_method: DataFrame) -> DataFrame:
+    """Runs with their totals; a partition's last run only if its total is positive."""
     out = _roll_up_methods(per_method, ["partition", "run", "minute", "last_run"])
     return out.filter((F.col("run") < F.col("last_run")) | (F.col("total_amount") > 0)).select(
         "partition", "run", "minute", "total_amount", "by_method", "success", "failed", "pending"
     )
 
 
+def payment_arrival_runs(payments: DataFrame, block_size: int = 100_000) -> DataFrame:
+    """Payment reports in arrival order: a report closes when the next payment's minute differs."""
+    return payment_run_reports(payment_run_methods(payments, block_size))
+
+
 # Currency shown after payment amounts.
 PAYMENT_CURRENCY = "VNĐ"
 
@@ -295,22 +310,32 @@ def arrival_buckets(df: DataFrame, order: list[str], buckets: int | None = None)
     return range_buckets(df, order, "__bucket", buckets)
 
 
-def running_totals(df: DataFrame, key: str, measures: dict[str, Column], buckets: int | None = None) -> DataFrame:
+def running_totals(
+    df: DataFrame, key: str, measures: dict[str, str], buckets: int | None = None, start: DataFrame | None = None
+) -> DataFrame:
     """Per-``key`` running totals in arrival order (timestamp, partition, offset), up to and including each row.
 
+    Totals go on from those in ``start`` (one row per key, with a column per measure), if given.
+
     Two levels: per (key, arrival bucket) totals are summed over earlier
     buckets (a window over at most one row per bucket and key), then a
     running sum orders only one bucket's rows of one key.
     """
     d = arrival_buckets(df, ["timestamp", "partition", "offset"], buckets)
     for name, m in measures.items():
-        d = d.withColumn(f"__m_{name}", m)
+        d = d.withColumn(f"__m_{name}", F.expr(m))
     per_bucket = d.groupBy(key, "__bucket").agg(*[F.sum(f"__m_{n}").alias(f"__b_{n}") for n in measures])
     earlier = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(
         F.col(key).alias("__key"), F.col("__bucket").alias("__pb"),
         *[F.coalesce(F.sum(f"__b_{n}").over(earlier), F.lit(0)).alias(f"__before_{n}") for n in measures],
     )
+    if start is not None:
+        start = start.select(F.col(key).alias("__start"), *[F.col(n).alias(f"__s_{n}") for n in measures])
+        per_bucket = per_bucket.join(start, F.col("__key") == F.col("__start"), "left").select(
+            "__key", "__pb",
+            *[(F.col(f"__before_{n}") + F.coalesce(f"__s_{n}", F.lit(0))).alias(f"__before_{n}") for n in measures],
+        )
     within = Window.partitionBy(key, "__bucket").orderBy(*_arrival()).rowsBetween(Window.unboundedPreceding, 0)
     d = d.join(per_bucket, d[key].eqNullSafe(F.col("__key")) & (F.col("__bucket") == F.col("__pb")))
     for n in measures:
@@ -322,18 +347,20 @@ def counted_transactions(tx: DataFrame) -> DataFrame:
     return tx.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("amount").isNotNull())
 
 
-def running_product_revenue(tx: DataFrame) -> DataFrame:
+# Running measures of a transaction and what each adds, in SQL.
+REVENUE_MEASURES = {"total_revenue": "amount"}
+SPENDING_MEASURES = {"spending": "amount", "transactions": "1L"}
+
+
+def running_product_revenue(tx: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """The product's running revenue after every counted transaction, in arrival order."""
-    out = running_totals(counted_transactions(tx), "product_id", {"total_revenue": F.col("amount")})
+    out = running_totals(counted_transactions(tx), "product_id", REVENUE_MEASURES, start=start)
     return out.select("partition", "offset", "product_id", "total_revenue")
 
 
-def high_value_users(tx: DataFrame, threshold: float = 1_000_000) -> DataFrame:
+def high_value_users(tx: DataFrame, threshold: float = 1_000_000, start: DataFrame | None = None) -> DataFrame:
     """Each counted transaction that leaves its user's spend at or above ``threshold`` (repeats after crossing kept)."""
-    out = running_totals(
-        counted_transactions(tx), "user_id",
-        {"spending": F.col("amount"), "transactions": F.lit(1).cast("long")},
-    )
+    out = running_totals(counted_transactions(tx), "user_id", SPENDING_MEASURES, start=start)
     last = F.coalesce(F.col("event_timestamp"), F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
     return out.filter(F.col("spending") >= F.lit(threshold)).select(
         "partition", "offset", "user_id", "spending", F.col("transactions").cast("long").alias("transactions"),

@@ -1,102 +1,79 @@
 """E-commerce transaction stream: per-product totals, running totals and high-value users.
 
-Running totals after every event need per-key state across micro-batches.
-``applyInPandasWithState`` keeps (total, count) per key in the checkpointed
-state store; inside a micro-batch a key's rows are ordered by arrival and
-summed with vectorised cumulative sums.  A key's rows in one call are
-bounded by the micro-batch size, never by the key's history.
+Running totals after every transaction go on from one micro-batch to the next: the totals per
+key are kept in a ``StreamState``, and each batch's rows are summed on top of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans import messages
+from tally.sinks.staging import saved
+from tally.sinks.warehouse import Warehouse
 from tally.sources.topics import stream_messages
-
-STATE_SCHEMA = StructType([StructField("total", DoubleType()), StructField("count", LongType())])
-RUNNING_REVENUE_SCHEMA = StructType(
-    [
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        StructField("product_id", StringType()),
-        StructField("total_revenue", DoubleType()),
-    ]
-)
-HIGH_VALUE_SCHEMA = StructType(
-    [
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        StructField("user_id", StringType()),
-        StructField("spending", DoubleType()),
-        StructField("transactions", LongType()),
-        StructField("last_transaction", StringType()),
-    ]
-)
-ARRIVAL = ["timestamp", "partition", "offset"]
-
-
-def transaction_stream(records: DataFrame) -> DataFrame:
-    return messages.counted_transactions(messages.transactions(stream_messages(records, "ecommerce_transactions")))
-
-
-def _advance(state: GroupState, pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """This batch's rows of one key in arrival order, with running total and count including earlier batches."""
-    total, count = state.get if state.exists else (0.0, 0)
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(ARRIVAL, kind="stable")
-    pdf["__total"] = total + pdf["amount"].cumsum()
-    pdf["__count"] = count + np.arange(1, len(pdf) + 1, dtype="int64")
-    if len(pdf):
-        state.update((float(pdf["__total"].iloc[-1]), int(pdf["__count"].iloc[-1])))
-    return pdf
-
-
-def running_product_revenue_stream(tx: DataFrame) -> DataFrame:
-    """After every transaction, its product's running revenue (append mode, state kept across restarts)."""
-
-    def update(key, pdfs, state: GroupState):
-        pdf = _advance(state, pdfs)
-        yield pd.DataFrame(
-            {
-                "partition": pdf["partition"].astype("int32"),
-                "offset": pdf["offset"].astype("int64"),
-                "product_id": pdf["product_id"],
-                "total_revenue": pdf["__total"].astype("float64"),
-            }
-        )
-
-    return tx.groupBy("product_id").applyInPandasWithState(
-        update, RUNNING_REVENUE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def high_value_users_stream(tx: DataFrame, threshold: float = 1_000_000) -> DataFrame:
+from tally.streaming.runner import run
+from tally.streaming.state import StreamState
+
+
+def _running_totals(
+    records: DataFrame,
+    state: StreamState,
+    measures: dict[str, str],
+    report: Callable[[DataFrame, DataFrame], DataFrame],
+    table: str,
+    checkpoint: str,
+    trigger: str | None,
+) -> StreamingQuery:
+    """Append ``report`` of each batch, given the transactions and the totals before them, to ``table``.
+
+    A batch owns the partition of the table with its number, so running it again changes nothing.
+    """
+    [key] = state.key
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tx = saved(messages.counted_transactions(messages.transactions(batch)), "transactions")
+        if tx.isEmpty():
+            return
+        before = state.touched(batch_id, tx)
+        rows = report(tx, before).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        state.warehouse.replace_partitions(rows, table, ["batch_id"], ["partition", "offset"])
+        added = tx.select(key, *(F.expr(m).alias(n) for n, m in measures.items()))
+        after = before.unionByName(added).groupBy(key).agg(*(F.sum(n).alias(n) for n in measures))
+        state.write(batch_id, after)
+
+    state.warehouse.ensure()
+    return run(stream_messages(records, "ecommerce_transactions").writeStream.foreachBatch(write_batch), checkpoint, trigger)
+
+
+def running_product_revenue(
+    records: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """After every transaction, its product's running revenue."""
+    state = StreamState(warehouse, f"{table}_state", "product_id string, total_revenue double", ["product_id"])
+    report = messages.running_product_revenue
+    return _running_totals(records, state, messages.REVENUE_MEASURES, report, table, checkpoint, trigger)
+
+
+def high_value_users(
+    records: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    checkpoint: str,
+    threshold: float = 1_000_000,
+    trigger: str | None = None,
+) -> StreamingQuery:
     """Every transaction that leaves its user's spend at or above ``threshold``, with spend, count and last transaction."""
+    state = StreamState(warehouse, f"{table}_state", "user_id string, spending double, transactions bigint", ["user_id"])
 
-    def update(key, pdfs, state: GroupState):
-        pdf = _advance(state, pdfs)
-        hit = pdf[pdf["__total"] >= threshold]
-        arrival = hit["timestamp"].dt.strftime("%Y-%m-%dT%H:%M:%S.%f")
-        yield pd.DataFrame(
-            {
-                "partition": hit["partition"].astype("int32"),
-                "offset": hit["offset"].astype("int64"),
-                "user_id": hit["user_id"],
-                "spending": hit["__total"].astype("float64"),
-                "transactions": hit["__count"].astype("int64"),
-                "last_transaction": hit["event_timestamp"].where(hit["event_timestamp"].notna(), arrival),
-            }
-        )
-
-    return tx.groupBy("user_id").applyInPandasWithState(
-        update, HIGH_VALUE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    def report(tx: DataFrame, before: DataFrame) -> DataFrame:
+        return messages.high_value_users(tx, threshold, before)
+
+    return _running_totals(records, state, messages.SPENDING_MEASURES, report, table, checkpoint, trigger)
 
 
 def product_revenue_stream(records: DataFrame) -> DataFrame:

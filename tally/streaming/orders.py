@@ -14,15 +14,9 @@ from tally.streaming.runner import run, with_trigger
 ORDER_TABLE_COLUMNS = [n for n, _ in messages.ORDER_COLUMNS]
 
 
-def decoded_orders(records: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Valid orders (typed, with partition and offset) and rejects from a stream of broker records.
-
-    With ``dedup`` replayed copies are dropped, however late they or other
-    messages come; event-time jobs pass ``False`` and deduplicate within their own
-    event-time watermark (a stream carries one watermark definition).
-    """
-    topic = stream_messages(records, "order_topic", dedup_window=None) if dedup else records.filter(F.col("topic") == "order_topic")
-    return messages.decode_orders(topic)
+def decoded_orders(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid orders (typed, with partition and offset) and rejects from a stream of broker records."""
+    return messages.decode_orders(stream_messages(records, "order_topic"))
 
 
 def judged_orders_to_warehouse(
@@ -33,7 +27,7 @@ def judged_orders_to_warehouse(
     Valid orders and rejects share one table, as its file log is what keeps a
     restarted stream from storing a message twice or not at all.
     """
-    judged = messages.judged_orders(stream_messages(records, "order_topic", dedup_window=None)).drop("arrived_at")
+    judged = messages.judged_orders(stream_messages(records, "order_topic")).drop("arrived_at")
     return _append(judged, warehouse, table, checkpoint, trigger)
 
 
@@ -60,16 +54,11 @@ def _append(rows: DataFrame, warehouse: Warehouse, table: str, checkpoint: str,
 
 
 def windowed_revenue_stream(records: DataFrame, size: str = "30 seconds", delay: str = "10 minutes") -> DataFrame:
-    """Revenue per tumbling event-time window of the order topic; orders older than the watermark are dropped as late.
-
-    Copies of one message share its event time, so they are deduplicated
-    within the same event-time watermark; the window state and the
-    deduplication state are both evicted as the watermark passes.
-    """
-    orders, _ = decoded_orders(records, dedup=False)
-    timed = orders.withWatermark("occurred_at", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+    """Revenue per tumbling event-time window of the order topic; orders older than the watermark are dropped as late."""
+    orders, _ = decoded_orders(records)
     return (
-        timed.groupBy(F.window("occurred_at", size).alias("w"))
+        orders.withWatermark("occurred_at", delay)
+        .groupBy(F.window("occurred_at", size).alias("w"))
         .agg(F.sum("total_amt_usd").alias("total_revenue"))
         .select(F.col("w.start").alias("start"), F.col("w.end").alias("end"), "total_revenue")
     )

@@ -1,141 +1,174 @@
-"""Payment stream: per-minute reports in event time and arrival-order runs per broker partition."""
+"""Payment stream: the ledger of transactions, per-minute reports, and runs in arrival order."""
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    DoubleType,
-    IntegerType,
-    LongType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans import messages
+from tally.sinks.staging import saved
+from tally.sinks.warehouse import Warehouse
 from tally.sources.topics import stream_messages
-
-RUN_SCHEMA = StructType(
-    [
-        StructField("partition", IntegerType()),
-        StructField("run", LongType()),
-        StructField("minute", TimestampType()),
-        StructField("total_amount", DoubleType()),
-        StructField("by_method", MapType(StringType(), DoubleType())),
-        StructField("success", LongType()),
-        StructField("failed", LongType()),
-        StructField("pending", LongType()),
-    ]
-)
-# The open run of a partition: its number, minute and running measures (method totals as JSON text).
-RUN_STATE = StructType(
-    [
-        StructField("run", LongType()),
-        StructField("minute", TimestampType()),
-        StructField("total_amount", DoubleType()),
-        StructField("by_method", StringType()),
-        StructField("success", LongType()),
-        StructField("failed", LongType()),
-        StructField("pending", LongType()),
-    ]
+from tally.streaming.runner import run
+from tally.streaming.state import StreamState
+
+_COUNTS = "amount double, success bigint, failed bigint, pending bigint"
+OPEN_RUN = f"partition int, run bigint, minute timestamp, payment_method string, {_COUNTS}"
+MINUTE_METHOD = f"minute timestamp, payment_method string, {_COUNTS}"
+LEDGER = (
+    "transaction_id string, amount double, payment_method string, status string, event_time timestamp, "
+    "messages bigint, first_seen timestamp, arrived struct<timestamp: timestamp, partition: int, offset: bigint>"
 )
 
 
-def payment_stream(records: DataFrame, dedup: bool = True) -> DataFrame:
-    """Payments that count in the reports.  With ``dedup`` replayed copies are dropped within the
-    arrival-time watermark; event-time jobs deduplicate within their own watermark instead."""
-    topic = stream_messages(records, "payment_events") if dedup else records.filter(F.col("topic") == "payment_events")
-    return messages.payments_for_reports(topic)
+def payment_stream(records: DataFrame) -> DataFrame:
+    """Payments that count in the reports."""
+    return messages.payments_for_reports(stream_messages(records, "payment_events"))
 
 
-def minute_method_stream(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Per (event-time minute, method): amount and status counts, finalised once the watermark passes the minute.
+# ---------------------------------------------------------------- minutes
 
-    Copies of one message share its event time, so they are dropped within
-    the same event-time watermark.  A report reader rolls these rows up per
-    minute (``roll_up_minutes``).
-    """
-    timed = (
-        payment_stream(records, dedup=False)
-        .withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(["partition", "offset"])
-    )
+
+def minute_method_stream(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Per (event-time minute, method): amount and status counts, given up once the watermark passes the minute."""
     return (
-        timed.groupBy(F.window("event_time", "1 minute").alias("w"), "payment_method")
-        .agg(
-            F.sum("amount").alias("amount"),
-            F.count_if(F.col("status") == "SUCCESS").alias("success"),
-            F.count_if(F.col("status") == "FAILED").alias("failed"),
-            F.count_if(~F.col("status").isin("SUCCESS", "FAILED")).alias("pending"),
-        )
+        payment_stream(records)
+        .withWatermark("event_time", delay)
+        .groupBy(F.window("event_time", "1 minute").alias("w"), "payment_method")
+        .agg(F.sum("amount").alias("amount"), *messages.status_counts())
         .select(F.col("w.start").alias("minute"), "payment_method", "amount", "success", "failed", "pending")
     )
 
 
-def roll_up_minutes(per_method: DataFrame) -> DataFrame:
-    return messages._roll_up_methods(per_method, ["minute"]).select(
-        "minute", "total_amount", "by_method", "success", "failed", "pending"
+def minute_state(warehouse: Warehouse, table: str) -> StreamState:
+    return StreamState(warehouse, table, MINUTE_METHOD, ["minute"])
+
+
+def minutes_to_warehouse(
+    records: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, delay: str = "10 minutes", trigger: str | None = None
+) -> StreamingQuery:
+    """Keep a table of the minutes' totals up to date; read it with ``minute_report``.
+
+    The stream forgets a minute once payments for it are too late, the table does not.  So
+    minutes that are still open when the stream stops are in the table too.
+    """
+    state = minute_state(warehouse, table)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        changed = saved(batch, "minutes")
+        if changed.isEmpty():
+            return
+        kept = _replaced(state.touched(batch_id, changed), changed)
+        state.write(batch_id, kept)
+
+    warehouse.ensure()
+    stream = minute_method_stream(records, delay).writeStream.outputMode("update")
+    return run(stream.foreachBatch(write_batch), checkpoint, trigger)
+
+
+def _replaced(before: DataFrame, changed: DataFrame) -> DataFrame:
+    """Rows by minute and method, the changed ones in place of the earlier."""
+    key = ["minute", "payment_method"]
+    return before.join(changed.select(*key), key, "left_anti").unionByName(changed)
+
+
+def minute_report(warehouse: Warehouse, table: str) -> DataFrame:
+    """Per minute: total amount, amount per method and status counts."""
+    return messages.roll_up_minutes(minute_state(warehouse, table).read())
+
+
+# ---------------------------------------------------------------- runs
+
+
+def _continued(runs: DataFrame, opened: DataFrame) -> DataFrame:
+    """A batch's runs (``payment_run_methods``) joined on to the runs that were open before it.
+
+    A partition's first run goes on with the open one if their minutes are equal.
+    """
+    head = opened.groupBy("partition").agg(F.first("run").alias("open_run"), F.first("minute").alias("open_minute"))
+    first = runs.where("run = 1").groupBy("partition").agg(F.first("minute").alias("first_minute"))
+    before = F.col("open_run") - F.when(F.col("open_minute") == F.col("first_minute"), 1).otherwise(0)
+    shift = first.join(head, "partition", "left").select("partition", F.coalesce(before, F.lit(0)).alias("shift"))
+    moved = runs.join(shift, "partition").withColumn("run", F.col("run") + F.col("shift"))
+    columns = opened.columns
+    together = moved.select(*columns).unionByName(opened).groupBy("partition", "run", "minute", "payment_method").agg(
+        *(F.sum(c).alias(c) for c in ("amount", "success", "failed", "pending"))
     )
+    last = together.groupBy("partition").agg(F.max("run").alias("last_run"))
+    return together.join(last, "partition")
+
+
+def _open_runs(warehouse: Warehouse, table: str) -> StreamState:
+    return StreamState(warehouse, f"{table}_open", OPEN_RUN, ["partition"])
 
 
-def _new_run(number: int, minute) -> dict:
-    return {"run": number, "minute": minute, "total_amount": 0.0, "by_method": {}, "success": 0, "failed": 0, "pending": 0}
+def runs_to_warehouse(
+    records: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Store each closed run of a broker partition; the open ones wait for the next payment.
+
+    Read both with ``run_report``.
+    """
+    state = _open_runs(warehouse, table)
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        runs = saved(messages.payment_run_methods(batch), "runs")
+        if runs.isEmpty():
+            return
+        runs = saved(_continued(runs, state.touched(batch_id, runs)), "runs")
+        closed = messages.payment_run_reports(runs.where("run < last_run")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        warehouse.replace_partitions(closed, table, ["batch_id"], ["partition", "run"])
+        state.write(batch_id, runs.where("run = last_run"))
 
-def _add(run: dict, row) -> None:
-    run["total_amount"] += row.amount
-    run["by_method"][row.payment_method] = run["by_method"].get(row.payment_method, 0.0) + row.amount
-    if row.status == "SUCCESS":
-        run["success"] += 1
-    elif row.status == "FAILED":
-        run["failed"] += 1
-    else:
-        run["pending"] += 1
+    warehouse.ensure()
+    return run(payment_stream(records).writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
-def payment_runs_stream(payments: DataFrame) -> DataFrame:
-    """Closed arrival-order runs per broker partition; the open run waits in state for the next payment.
+def run_report(warehouse: Warehouse, table: str) -> DataFrame:
+    """All runs so far; a partition's open run only if its total is positive."""
+    opened = messages.payment_run_reports(_open_runs(warehouse, table).read().withColumn("last_run", F.col("run")))
+    if not warehouse.exists(table):
+        return opened
+    return warehouse.table(table).drop("batch_id").unionByName(opened)
 
-    One call sees one partition's payments of one micro-batch, in offset order.
+
+# ---------------------------------------------------------------- ledger
+
+
+def _ledger(warehouse: Warehouse, table: str) -> StreamState:
+    return StreamState(warehouse, table, LEDGER, ["transaction_id"])
+
+
+def ledger_to_warehouse(
+    records: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Keep one row per transaction: the content of its last message, however often it was sent.
+
+    Read it with ``ledger``.
     """
+    state = _ledger(warehouse, table)
+    content = ["amount", "payment_method", "status", "event_time"]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("transaction_id").agg(
+            F.max_by(F.struct(*content), "arrived").alias("last"),
+            F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("arrived").alias("arrived"),
+        ).select("transaction_id", "last.*", "messages", "first_seen", "arrived")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        sent = batch.where("transaction_id IS NOT NULL").select(
+            "transaction_id", *content, F.lit(1).cast("long").alias("messages"), F.col("timestamp").alias("first_seen"),
+            F.struct("timestamp", "partition", "offset").alias("arrived"),
+        )
+        changes = saved(summed(sent), "ledger")
+        if not changes.isEmpty():
+            state.write(batch_id, summed(state.touched(batch_id, changes).unionByName(changes)))
 
-    def update(key, pdfs, state: GroupState):
-        (partition,) = key
-        if state.exists:
-            s = state.get
-            current = {
-                "run": s[0], "minute": s[1], "total_amount": s[2], "by_method": json.loads(s[3]),
-                "success": s[4], "failed": s[5], "pending": s[6],
-            }
-        else:
-            current = None
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("offset", kind="stable")
-        closed = []
-        for row in pdf.itertuples(index=False):
-            minute = row.minute
-            if current is None or current["minute"] != minute:
-                if current is not None:
-                    closed.append(current)
-                current = _new_run((current["run"] + 1) if current is not None else 1, minute)
-            _add(current, row)
-        if current is not None:
-            state.update(
-                (
-                    current["run"], current["minute"], current["total_amount"], json.dumps(current["by_method"]),
-                    current["success"], current["failed"], current["pending"],
-                )
-            )
-        out = pd.DataFrame(closed, columns=["run", "minute", "total_amount", "by_method", "success", "failed", "pending"])
-        out.insert(0, "partition", partition)
-        yield out.astype({"partition": "int32", "run": "int64", "success": "int64", "failed": "int64", "pending": "int64"})
-
-    return payments.groupBy("partition").applyInPandasWithState(
-        update, RUN_SCHEMA, RUN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    warehouse.ensure()
+    return run(payment_stream(records).writeStream.foreachBatch(write_batch), checkpoint, trigger)
+
+
+def ledger(warehouse: Warehouse, table: str) -> DataFrame:
+    """The current state of every transaction."""
+    return _ledger(warehouse, table).read().drop("arrived")

@@ -152,7 +152,7 @@ def test_running_totals_split_a_hot_instant(spark):
     tx = m.transactions(_records(spark, rows))
     got = {(r.partition, r.offset): r.total_revenue
            for r in m.running_totals(m.counted_transactions(tx), "product_id",
-                                     {"total_revenue": F.col("amount")}, buckets=5).collect()}
+                                     {"total_revenue": "amount"}, buckets=5).collect()}
     totals, want = {}, {}
     for _, value, _, part, off, ts in sorted(rows, key=lambda r: (r[5], r[3], r[4])):
         doc = json.loads(value)

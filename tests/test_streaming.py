@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import shutil
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tally.plans import messages as m
 from tally.sinks.tables import TableStore
 from tally.sinks.warehouse import Warehouse
 from tally.sources.topics import messages as topic_messages
-from tally.sources.topics import RECORD_SCHEMA, topic_stream
+from tally.sources.topics import RECORD_SCHEMA, merge_offsets, stream_messages, topic_stream
 from tally.streaming import ecommerce, orders, payments, sensors
 from tests.oracle import assert_rows_match, rows_of
 
@@ -83,31 +84,91 @@ def test_orders_to_warehouse_survives_restart_and_replay(spark, landed, scratch)
     assert got.exceptAll(want).count() == 0
 
 
+def _run_twice(landed, checkpoint, start):
+    """Run a stream over the first files, then restart it over all of them; its last batch before the stop runs again."""
+    start()
+    last = max(int(x) for x in os.listdir(f"{checkpoint}/commits") if x.isdigit())
+    _forget_commit(checkpoint, last)
+    _release(landed)
+    start()
+
+
 def test_running_totals_equal_batch_across_restart(spark, landed, scratch):
     base, _, src = landed
-    tx = lambda: ecommerce.transaction_stream(_stream(spark, base, "ecommerce_transactions"))
-    _run_to_parquet(ecommerce.running_product_revenue_stream(tx()), f"{scratch}/running", f"{scratch}/ck1")
-    _run_to_parquet(ecommerce.high_value_users_stream(tx(), 3_000_000), f"{scratch}/hv", f"{scratch}/ck2")
-    _release(landed)
-    # restart from the checkpoints: per-key state carries the earlier batches' totals
-    _run_to_parquet(ecommerce.running_product_revenue_stream(tx()), f"{scratch}/running", f"{scratch}/ck1")
-    _run_to_parquet(ecommerce.high_value_users_stream(tx(), 3_000_000), f"{scratch}/hv", f"{scratch}/ck2")
+    wh = Warehouse(spark, "running_totals_test", f"{scratch}/wh")
+    records = lambda: _stream(spark, base, "ecommerce_transactions")
+    _run_twice(landed, f"{scratch}/ck1", lambda: ecommerce.running_product_revenue(records(), wh, "running", f"{scratch}/ck1"))
+    _run_twice(landed, f"{scratch}/ck2", lambda: ecommerce.high_value_users(records(), wh, "high", f"{scratch}/ck2", 3_000_000))
     batch_tx = m.transactions(topic_messages(src, "ecommerce_transactions"))
-    assert_rows_match(rows_of(spark.read.parquet(f"{scratch}/running")), rows_of(m.running_product_revenue(batch_tx)))
-    assert_rows_match(rows_of(spark.read.parquet(f"{scratch}/hv")), rows_of(m.high_value_users(batch_tx, 3_000_000)))
+    assert_rows_match(rows_of(wh.table("running").drop("batch_id")), rows_of(m.running_product_revenue(batch_tx)))
+    assert_rows_match(rows_of(wh.table("high").drop("batch_id")), rows_of(m.high_value_users(batch_tx, 3_000_000)))
 
 
-def test_payment_runs_stream_leaves_last_run_open(spark, landed, scratch):
+def test_payment_runs_equal_batch_across_restart(spark, landed, scratch):
     base, _, src = landed
-    runs = lambda: payments.payment_runs_stream(payments.payment_stream(_stream(spark, base, "payment_events")))
-    _run_to_parquet(runs(), f"{scratch}/runs", f"{scratch}/ck")
-    _release(landed)
-    _run_to_parquet(runs(), f"{scratch}/runs", f"{scratch}/ck")
-    got = spark.read.parquet(f"{scratch}/runs")
+    wh = Warehouse(spark, "payment_runs_test", f"{scratch}/wh")
+    start = lambda: payments.runs_to_warehouse(_stream(spark, base, "payment_events"), wh, "runs", f"{scratch}/ck")
+    _run_twice(landed, f"{scratch}/ck", start)
     batch = m.payment_arrival_runs(m.payments_for_reports(topic_messages(src, "payment_events")))
-    last = batch.groupBy("partition").agg(F.max("run").alias("last"))
-    closed = batch.join(last, "partition").filter("run < last").drop("last")
-    assert_rows_match(rows_of(got.select(*closed.columns)), rows_of(closed))
+    assert_rows_match(rows_of(payments.run_report(wh, "runs")), rows_of(batch))
+
+
+def test_payment_ledger_keeps_the_last_message(spark, landed, scratch):
+    base, _, src = landed
+    wh = Warehouse(spark, "payment_ledger_test", f"{scratch}/wh")
+    start = lambda: payments.ledger_to_warehouse(_stream(spark, base, "payment_events"), wh, "ledger", f"{scratch}/ck")
+    _run_twice(landed, f"{scratch}/ck", start)
+    sent = {}
+    for r in m.payments_for_reports(topic_messages(src, "payment_events")).orderBy("timestamp", "partition", "offset").collect():
+        if r.transaction_id is not None:
+            _, count, first = sent.get(r.transaction_id, (None, 0, r.timestamp))
+            sent[r.transaction_id] = ((r.amount, r.payment_method, r.status, r.event_time), count + 1, first)
+    got = payments.ledger(wh, "ledger").collect()
+    assert len(got) == len(sent) and max(r.messages for r in got) > 1
+    for r in got:
+        assert ((r.amount, r.payment_method, r.status, r.event_time), r.messages, r.first_seen) == sent[r.transaction_id]
+
+
+def test_payment_minutes_keep_on_time_payments(spark, landed, scratch):
+    base, _, src = landed
+    wh = Warehouse(spark, "payment_minutes_test", f"{scratch}/wh")
+    start = lambda: payments.minutes_to_warehouse(_stream(spark, base, "payment_events"), wh, "minutes", f"{scratch}/ck")
+    _run_twice(landed, f"{scratch}/ck", start)
+    got = {r.minute: r for r in payments.minute_report(wh, "minutes").collect()}
+    on_time, late, newest = {}, {}, dt.datetime.min
+    for r in m.payments_for_reports(topic_messages(src, "payment_events")).orderBy("timestamp", "partition", "offset").collect():
+        kind = on_time if newest == dt.datetime.min or r.event_time >= newest - dt.timedelta(minutes=10) else late
+        kind.setdefault(r.minute, []).append(r.amount)
+        newest = max(newest, r.event_time)
+    assert late and on_time.keys() <= got.keys() <= on_time.keys() | late.keys()
+    for minute, r in got.items():
+        least, most = len(on_time.get(minute, [])), len(on_time.get(minute, [])) + len(late.get(minute, []))
+        assert least <= r.success + r.failed + r.pending <= most
+        assert abs(sum(r.by_method.values()) - r.total_amount) < 1e-3
+        assert sum(on_time.get(minute, [])) - 1e-3 <= r.total_amount
+        if minute not in late:
+            assert abs(r.total_amount - sum(on_time[minute])) < 1e-3
+
+
+def test_late_copies_and_late_messages(spark, scratch):
+    # Made-up payments: the second file repeats a message and brings one that is a month late.
+    start = dt.datetime(2024, 6, 3)
+    files = [[(0, start), (1, start), (5, start)], [(1, start), (3, start - dt.timedelta(days=30)), (2, start)], [(5, start), (2**40, start)]]
+    for i, rows in enumerate(files):
+        records = [(None, b"x%d" % offset, "payment_events", 0, offset, time) for offset, time in rows]
+        spark.createDataFrame(records, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/late")
+        once = stream_messages(topic_stream(spark, f"{scratch}/late", "payment_events"), "payment_events")
+        _run_to_parquet(once, f"{scratch}/once", f"{scratch}/ck")
+    got = spark.read.parquet(f"{scratch}/once").orderBy("offset").collect()
+    assert [r.offset for r in got] == [0, 1, 2, 3, 5, 2**40]
+    assert got[3].timestamp == start - dt.timedelta(days=30) and bytes(got[3].value) == b"x3"
+
+
+def test_offsets_are_kept_as_intervals():
+    seen = np.empty((0, 2), np.int64)
+    for offsets in ([3, 4, 9], [5], [0, 8], [1, 2, 6, 7]):
+        seen = merge_offsets(seen, np.array(offsets))
+    assert seen.tolist() == [[0, 9]]
 
 
 def test_windowed_revenue_within_bounds(spark, landed, scratch):
@@ -170,7 +231,7 @@ def test_minute_report_stream_rolls_up_to_batch(spark, landed, scratch):
         "checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
     q.awaitTermination()
     latest = spark.table("minute_methods")
-    got = payments.roll_up_minutes(latest)
+    got = m.roll_up_minutes(latest)
     want = m.payment_minute_report(m.payments_for_reports(topic_messages(src, "payment_events")))
     assert_rows_match(rows_of(got), rows_of(want))
 
@@ -186,7 +247,7 @@ def test_late_order_is_dropped_by_the_watermark(spark, scratch):
             f"{base}/tmp{i}")
         [f] = [x for x in os.listdir(f"{base}/tmp{i}") if x.endswith(".parquet")]
         shutil.copy(f"{base}/tmp{i}/{f}", f"{base}/batch{i}.parquet")
-    q = orders.windowed_revenue_stream(_stream(spark, base, "order_topic")).writeStream.outputMode("complete").format(
+    q = orders.windowed_revenue_stream(_stream(spark, base, "order_topic")).writeStream.outputMode("update").format(
         "memory").queryName("late_windows").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
     q.awaitTermination()
     got = {r.start.strftime("%H:%M:%S"): r.total_revenue for r in spark.table("late_windows").collect()}
