@@ -1,10 +1,11 @@
 """SQL dump files: ``CREATE TABLE t (`` with one column per line, then one
 ``INSERT INTO t VALUES (...);`` per row.
 
-The dump is read as text split where a line ends in ``;`` (one statement per record), so
-Spark splits a large dump across tasks like any text file.  Values are read with
-the CSV parser using ``'`` as quote and escape, so quoted commas and doubled
-quotes survive, and so do semicolons that don't end a line.
+A statement ends at a semicolon outside of quotes, and may span lines.  Spark reads a large
+dump in blocks, and whether a block starts inside a quoted text depends on all quotes before
+it: each block's quotes are counted first, and the counts added up across the blocks of the
+file.  Values are read with the CSV parser using ``'`` as quote and escape, so quoted commas,
+semicolons, line breaks and doubled quotes survive.
 """
 
 from __future__ import annotations
@@ -13,14 +14,53 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tally.sinks.staging import saved
+
 CREATE = r"(?is)^\s*CREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?[`\"]?([\w.]+)[`\"]?\s*\((.*)\)\s*$"
 INSERT = r"(?is)^\s*INSERT\s+INTO\s+[`\"]?([\w.]+)[`\"]?(?:\s*\([^)]*\))?\s+VALUES\s*\((.*)\)\s*$"
 
 
+def _before(counts: DataFrame, count: str, name: str) -> DataFrame:
+    """Each block's sum of ``count`` over the earlier blocks of its file."""
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select("file", "block", F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias(name))
+
+
 def statements(spark: SparkSession, path: str) -> DataFrame:
-    ended = spark.read.option("lineSep", ";\n").text(path)
-    # The last line of a file may lack its line break.
-    return ended.select(F.regexp_replace("value", r";\s*$", "").alias("value")).filter(F.trim("value") != "")
+    """The statements of a dump, without their semicolons, in column ``value``.
+
+    The text of a dump is written to the shared folder once, cut at its semicolons.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        (F.length("value") - F.length(F.replace("value", F.lit("'"), F.lit("")))).alias("quotes"),
+    )
+    before = _before(lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes")), "quotes", "quotes_before")
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    so_far = F.coalesce(F.sum("quotes").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    lines = lines.join(before, ["file", "block"]).withColumn("quoted", (F.col("quotes_before") + so_far) % 2)
+    # Cut at quotes, every other part is quoted; semicolons of the rest become a mark to split at.
+    mark = "\x1e"
+    parts = F.transform(
+        F.split("value", "'"),
+        lambda part, i: F.when((i + F.col("quoted")) % 2 == 0, F.replace(part, F.lit(";"), F.lit(mark))).otherwise(part),
+    )
+    cut = lines.withColumn("pieces", F.split(F.array_join(parts, "'"), mark))
+    pieces = cut.select("file", "block", "line", F.size("pieces").alias("n"), F.posexplode("pieces").alias("at", "value"))
+    # A piece that isn't its line's first starts a statement; one that isn't its last ends one.
+    in_order = Window.partitionBy("file", "block").orderBy("line", "at")
+    pieces = pieces.withColumn("starts", F.col("at") > 0).withColumn("empty", F.col("starts") & F.col("value").rlike(r"^\s*$"))
+    whole = (F.col("at") < F.col("n") - 1) & (F.col("starts") | F.coalesce(F.lag("empty").over(in_order), F.lit(False)))
+    begun = F.sum(F.col("starts").cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    pieces = saved(pieces.withColumn("whole", whole).withColumn("begun", begun).drop("n", "at"), "dump")
+    offsets = _before(pieces.groupBy("file", "block").agg(F.max("begun").alias("begun")), "begun", "begun_before")
+    number = F.col("begun_before") + F.col("begun")
+    rest = pieces.where("NOT whole AND NOT empty").join(offsets, ["file", "block"]).groupBy("file", number).agg(
+        F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("lines")
+    )
+    joined = rest.select(F.array_join("lines.value", "\n").alias("value"))
+    return pieces.where("whole").select("value").union(joined).filter(~F.col("value").rlike(r"^\s*$"))
 
 
 def spark_type(declared) -> F.Column:
@@ -33,15 +73,15 @@ def spark_type(declared) -> F.Column:
     )
 
 
-def sql_dump_columns(spark: SparkSession, path: str) -> DataFrame:
-    """Columns of each CREATE TABLE: table, position (1-based), column, declared type, our type."""
-    creates = statements(spark, path).filter(F.col("value").rlike(CREATE))
+def sql_dump_columns(dump: DataFrame) -> DataFrame:
+    """Columns of each CREATE TABLE among ``statements``: table, position (1-based), column, declared type, our type."""
+    creates = dump.filter(F.col("value").rlike(CREATE))
     lines = creates.select(
         F.regexp_extract("value", CREATE, 1).alias("table"),
         F.posexplode(F.split(F.regexp_extract("value", CREATE, 2), r"\n")).alias("line_no", "line"),
     )
     cols = lines.select(
-        "table", "line_no", F.regexp_replace(F.trim("line"), r",$", "").alias("line")
+        "table", "line_no", F.regexp_replace("line", r"^\s+|\s*,?\s*$", "").alias("line")
     ).filter((F.col("line") != "") & ~F.upper("line").rlike(r"^(PRIMARY|UNIQUE|CONSTRAINT|FOREIGN|CHECK)\b"))
     cols = cols.select(
         "table", "line_no",
@@ -52,23 +92,23 @@ def sql_dump_columns(spark: SparkSession, path: str) -> DataFrame:
     return cols.select("table", pos.alias("position"), "column", "declared_type", spark_type(F.col("declared_type")).alias("type"))
 
 
-def sql_dump_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Typed rows of ``table``'s INSERT statements, columns in declared order.
+def sql_dump_rows(dump: DataFrame, table: str) -> DataFrame:
+    """Typed rows of ``table``'s INSERT statements among ``statements``, columns in declared order.
 
     ``NULL`` and ``''`` give null; an integer that does not parse gives null;
     non-integer, non-timestamp columns keep their text.
     """
     columns = (
-        sql_dump_columns(spark, path).filter(F.col("table") == table).orderBy("position").select("column", "type").collect()
+        sql_dump_columns(dump).filter(F.col("table") == table).orderBy("position").select("column", "type").collect()
     )
     if not columns:
-        raise ValueError(f"no CREATE TABLE {table} in {path}")
+        raise ValueError(f"the dump has no CREATE TABLE {table}")
     text_schema = StructType([StructField(c.column, StringType()) for c in columns])
-    inserts = statements(spark, path).filter(F.col("value").rlike(INSERT)).filter(
+    inserts = dump.filter(F.col("value").rlike(INSERT)).filter(
         F.regexp_extract("value", INSERT, 1) == table
     )
     opts = {"quote": "'", "escape": "'", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true",
-            "nullValue": "NULL", "emptyValue": ""}
+            "nullValue": "NULL", "emptyValue": "", "multiLine": "true"}
     parsed = inserts.select(F.from_csv(F.regexp_extract("value", INSERT, 2), text_schema.simpleString(), opts).alias("r"))
     out = []
     for c in columns:

@@ -4,7 +4,7 @@ import os
 from tally.plans import ingest
 from tally.sinks.tables import TableStore
 from tally.sinks.warehouse import Warehouse
-from tally.sources.sqldump import sql_dump_columns, sql_dump_rows
+from tally.sources.sqldump import sql_dump_columns, sql_dump_rows, statements
 from tests.oracle import assert_matches_sql
 
 
@@ -19,14 +19,35 @@ def test_sql_dump_parsing(spark, scratch):
     path = f"{scratch}/dump.sql"
     with open(path, "w") as fh:
         fh.write(dump)
-    cols = [(r.position, r.column, r.type) for r in sql_dump_columns(spark, path).orderBy("position").collect()]
+    dump = statements(spark, path)
+    cols = [(r.position, r.column, r.type) for r in sql_dump_columns(dump).orderBy("position").collect()]
     assert cols == [(1, "id", "bigint"), (2, "name", "string"), (3, "joined", "timestamp"), (4, "score", "string")]
-    rows = sorted(sql_dump_rows(spark, path, "people").collect(), key=lambda r: (r.id is None, r.id))
+    rows = sorted(sql_dump_rows(dump, "people").collect(), key=lambda r: (r.id is None, r.id))
     assert (rows[0].id, rows[0].name, rows[0].joined, rows[0].score) == (1, "Ann, the first", dt.datetime(2024, 1, 2, 3, 4, 5, 6), "1.50")
     assert (rows[1].name, rows[1].joined, rows[1].score) == ("O'Brien; Jr);", None, None)
     assert (rows[2].id, rows[2].name) == (None, None)
 
 
+def test_sql_dump_with_breaks_in_text(spark, scratch):
+    # Made-up dumps for the test: semicolons and line breaks in text, spaces after the end of a
+    # statement, several statements on a line, read in blocks that start inside a text.
+    texts = [f"row {i};\r\nINSERT INTO notes VALUES (0, ''no'');\nit''s; " * (i % 4) + f"end {i}" for i in range(200)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for end in ("\n", "\r\n", " \n", ""):
+        create = f"CREATE TABLE notes ({end or chr(10)}  id INTEGER,{end or chr(10)}  note TEXT{end or chr(10)});{end}"
+        inserts = [f"INSERT INTO notes VALUES ({i}, '{t}');{end}" for i, t in enumerate(texts)]
+        with open(f"{scratch}/notes.sql", "w", newline="") as fh:
+            fh.write(create + "".join(inserts))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+        try:
+            dump = statements(spark, f"{scratch}/notes.sql")
+            assert [(r.column, r.type) for r in sql_dump_columns(dump).orderBy("position").collect()] == [("id", "bigint"), ("note", "string")]
+            got = {r.id: r.note for r in sql_dump_rows(dump, "notes").collect()}
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert got == {i: t.replace("''", "'") for i, t in enumerate(texts)}
+
+
 def test_snapshot_reruns_replace_only_their_folder(spark, scratch, sf0001):
     orders = spark.read.parquet(f"{sf0001}/paper_orders.parquet")
     dest = f"{scratch}/export"
