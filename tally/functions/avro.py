@@ -5,13 +5,12 @@ ship; this kernel covers the flat records the message topics use: ``int``,
 ``long`` (zig-zag varints), ``float``, ``double`` (little-endian IEEE),
 ``string`` (length-prefixed UTF-8), ``boolean`` and the nullable union
 ``["null", X]`` (branch index, then the value).  It runs inside
-``mapInArrow`` tasks, so Spark partitions the work; each batch is converted
-column-wise and rows are encoded in a tight loop.
+``mapInArrow`` tasks, so Spark partitions the work.
 
 A schema here is a list of ``(name, type, nullable)`` triples, in field order.
-Encoding is vectorised with NumPy over a whole Arrow batch
-(``encode_arrow``); ``encode_record`` is the plain one-record form of the
-same encoding.
+``encode_arrow`` and ``decode_arrow`` write and read one field of all records of an
+Arrow batch at a time with NumPy; ``encode_record`` and ``decode_record`` are the plain
+one-record forms of the same encoding.
 """
 
 from __future__ import annotations
@@ -59,6 +58,8 @@ def read_varint(buf: bytes, pos: int, max_bytes: int) -> tuple[int, int]:
         pos += 1
         z |= (b & 0x7F) << shift
         if not b & 0x80:
+            if z >> 64:
+                break
             return (z >> 1) ^ -(z & 1), pos
         shift += 7
     raise AvroError("varint too long")
@@ -148,76 +149,79 @@ def decode_record(fields: Sequence[tuple[str, str, bool]], buf: bytes, pos: int
     return values
 
 
-def _varint_matrix(values: np.ndarray, max_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Zig-zag varint bytes of int64 values: a byte matrix and the mask of bytes in use."""
+# ---------------------------------------------------------------- whole batches
+#
+# The bytes of a field are a flat array with the number of bytes of each row.
+
+Pieces = tuple[np.ndarray, np.ndarray]
+
+
+def _positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of all bytes of ranges that start at ``starts``, one range after another."""
+    first = np.cumsum(lengths) - lengths
+    return np.arange(lengths.sum()) + np.repeat(starts - first, lengths)
+
+
+def _interleaved(fields: list[Pieces]) -> Pieces:
+    """Rows that hold the bytes of several fields, one field after another."""
+    lengths = sum(n for _, n in fields)
+    out = np.empty(int(lengths.sum()), np.uint8)
+    at = np.cumsum(lengths) - lengths
+    for flat, n in fields:
+        out[_positions(at, n)] = flat
+        at = at + n
+    return out, lengths
+
+
+def _varints(values: np.ndarray) -> Pieces:
     v = values.astype(np.int64)
-    zz = ((v << 1) ^ (v >> 63)).view(np.uint64)
-    shifts = (np.arange(max_bytes, dtype=np.uint64) * np.uint64(7))[None, :]
-    rest = zz[:, None] >> shifts
-    used = np.concatenate([np.ones((len(v), 1), bool), rest[:, 1:] != 0], axis=1)
+    rest = ((v << 1) ^ (v >> 63)).view(np.uint64)[:, None] >> (np.arange(10, dtype=np.uint64) * np.uint64(7))
+    used = rest != 0
+    used[:, 0] = True
     more = np.concatenate([used[:, 1:], np.zeros((len(v), 1), bool)], axis=1)
     data = ((rest & np.uint64(0x7F)) | (more.astype(np.uint64) << np.uint64(7))).astype(np.uint8)
-    return data, used
+    return data[used], used.sum(axis=1)
 
 
-def _string_matrix(arr: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Length-prefixed UTF-8 bytes of a string array (nulls as empty), padded to the longest value."""
+def _binary_parts(arr: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary array, and the offsets of its values; null is empty."""
     arr = pa.compute.fill_null(arr.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(arr.buffers()[1], dtype=np.int64)[arr.offset : arr.offset + len(arr) + 1]
     raw = arr.buffers()[2]
-    data = np.frombuffer(raw, dtype=np.uint8) if raw is not None else np.zeros(0, np.uint8)
-    lengths = offsets[1:] - offsets[:-1]
-    width = int(lengths.max()) if len(lengths) else 0
-    cols = np.arange(width)[None, :]
-    used = cols < lengths[:, None]
-    index = np.where(used, offsets[:-1, None] + cols, 0)
-    body = data[index] if data.size else np.zeros((len(lengths), width), np.uint8)
-    head, head_used = _varint_matrix(lengths, 5)
-    return np.concatenate([head, body], axis=1), np.concatenate([head_used, used], axis=1)
+    return np.frombuffer(raw, np.uint8) if raw is not None else np.zeros(0, np.uint8), offsets
+
+
+def _encoded(arr: pa.Array, kind: str) -> Pieces:
+    if kind in ("int", "long"):
+        return _varints(np.asarray(pa.compute.fill_null(arr, 0).cast(pa.int64())))
+    if kind in ("float", "double"):
+        values = np.asarray(pa.compute.fill_null(arr.cast(pa.float64()), 0.0)).astype("<f4" if kind == "float" else "<f8")
+        return values.view(np.uint8), np.full(len(arr), values.itemsize)
+    if kind == "boolean":
+        return np.asarray(pa.compute.fill_null(arr, False)).astype(np.uint8), np.ones(len(arr), np.int64)
+    if kind == "string":
+        data, offsets = _binary_parts(arr)
+        return _interleaved([_varints(np.diff(offsets)), (data[offsets[0] : offsets[-1]], np.diff(offsets))])
+    raise AvroError(f"unsupported type {kind}")
 
 
 def encode_arrow(batch: pa.RecordBatch, fields: Sequence[tuple[str, str, bool]]) -> pa.Array:
     """The Avro binary of every row's record, as one binary array.
 
-    Rows must be encodable (non-nullable fields present, ints in range).  Each
-    field becomes a byte matrix with a mask of bytes in use; the masked bytes
-    read row by row are the records laid end to end.
+    Rows must be encodable (non-nullable fields present, ints in range).
     """
-    n = batch.num_rows
-    mats, masks = [], []
+    pieces = []
     for name, kind, nullable in fields:
         arr = batch.column(batch.schema.get_field_index(name))
-        present = np.asarray(arr.is_valid()) if nullable else np.ones(n, bool)
-        if kind in ("int", "long"):
-            vals = np.asarray(pa.compute.fill_null(arr, 0).cast(pa.int64()))
-            m, u = _varint_matrix(vals, 5 if kind == "int" else 10)
-        elif kind == "float":
-            vals = np.asarray(pa.compute.fill_null(arr.cast(pa.float64()), 0.0)).astype("<f4")
-            m = vals.view(np.uint8).reshape(n, 4)
-            u = np.ones((n, 4), bool)
-        elif kind == "double":
-            vals = np.asarray(pa.compute.fill_null(arr.cast(pa.float64()), 0.0)).astype("<f8")
-            m = vals.view(np.uint8).reshape(n, 8)
-            u = np.ones((n, 8), bool)
-        elif kind == "string":
-            m, u = _string_matrix(arr)
-        elif kind == "boolean":
-            m = np.asarray(pa.compute.fill_null(arr, False)).astype(np.uint8).reshape(n, 1)
-            u = np.ones((n, 1), bool)
-        else:
-            raise AvroError(f"unsupported type {kind}")
+        flat, lengths = _encoded(arr, kind)
         if nullable:
-            branch = np.where(present, 2, 0).astype(np.uint8).reshape(n, 1)
-            m = np.concatenate([branch, m], axis=1)
-            u = np.concatenate([np.ones((n, 1), bool), u & present[:, None]], axis=1)
-        mats.append(m)
-        masks.append(u)
-    data = np.concatenate(mats, axis=1)
-    used = np.concatenate(masks, axis=1)
-    offsets = np.zeros(n + 1, dtype=np.int64)
-    np.cumsum(used.sum(axis=1), out=offsets[1:])
-    payload = np.ascontiguousarray(data[used])
-    return pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(payload)])
+            present = np.asarray(arr.is_valid())
+            pieces.append((np.where(present, 2, 0).astype(np.uint8), np.ones(len(arr), np.int64)))
+            flat, lengths = flat[np.repeat(present, lengths)], lengths * present
+        pieces.append((flat, lengths))
+    payload, lengths = _interleaved(pieces)
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(payload)])
 
 
 def encode_batches(batches: Iterator[pa.RecordBatch], fields, keep: Sequence[str] = (), name: str = "value"):
@@ -228,6 +232,120 @@ def encode_batches(batches: Iterator[pa.RecordBatch], fields, keep: Sequence[str
         yield pa.RecordBatch.from_arrays(arrays + [values], names=list(keep) + [name])
 
 
+def _valid_utf8(values: pa.Array) -> np.ndarray:
+    """Which binary values are UTF-8; halves are looked at apart until the others are found."""
+    try:
+        values.cast(pa.string())
+        return np.ones(len(values), bool)
+    except pa.ArrowInvalid:
+        if len(values) == 1:
+            return np.zeros(1, bool)
+        half = len(values) // 2
+        return np.concatenate([_valid_utf8(values[:half]), _valid_utf8(values[half:])])
+
+
+class _Reader:
+    """The records of a batch, read field by field; rows with an error are left where it occurred."""
+
+    def __init__(self, values: pa.Array, skip: int) -> None:
+        self.data, offsets = _binary_parts(values)
+        self.at, self.end = offsets[:-1] + skip, offsets[1:]
+        self.reasons: list[str | None] = [None]
+        self.error = np.zeros(len(values), np.int64)
+        self.fail(~np.asarray(values.is_valid()), "null value")
+        self.fail(self.at > self.end, "value too short")
+
+    def fail(self, rows: np.ndarray, reason: str) -> None:
+        rows = rows & self.good()
+        if rows.any():
+            self.error[rows] = len(self.reasons)
+            self.reasons.append(reason)
+
+    def good(self) -> np.ndarray:
+        return self.error == 0
+
+    def bytes(self, rows: np.ndarray, size: int) -> np.ndarray:
+        """The next bytes of some rows, a row of the result each."""
+        where = self.at[rows][:, None] + np.arange(size)
+        self.at[rows] += size
+        return self.data[where]
+
+    def varints(self, rows: np.ndarray, size: int) -> np.ndarray:
+        value, more = np.zeros(len(rows), np.uint64), rows & self.good()
+        for i in range(size):
+            self.fail(more & (self.at >= self.end), "truncated varint")
+            more &= self.good()
+            byte = self.bytes(more, 1)[:, 0].astype(np.uint64)
+            value[more] |= (byte & np.uint64(0x7F)) << np.uint64(7 * i)
+            if i == 9:
+                self.fail(_where(more, byte > 1), "varint too long")
+            more[more] = byte >= 0x80
+        self.fail(more, "varint too long")
+        return (value >> np.uint64(1)).view(np.int64) ^ -(value & np.uint64(1)).view(np.int64)
+
+    def field(self, kind: str, rows: np.ndarray) -> pa.Array:
+        """The values of some rows' next field; null in all other rows."""
+        if kind in ("int", "long"):
+            values = self.varints(rows, 5 if kind == "int" else 10)
+            if kind == "int":
+                self.fail(rows & ((values < INT_RANGE[0]) | (values > INT_RANGE[1])), "int out of range")
+                values = values.astype(np.int32)
+        elif kind in ("float", "double"):
+            size = 4 if kind == "float" else 8
+            self.fail(rows & (self.at + size > self.end), f"truncated {kind}")
+            values = np.zeros(len(rows), f"<f{size}")
+            rows = rows & self.good()
+            values[rows] = self.bytes(rows, size).view(f"<f{size}")[:, 0]
+        elif kind == "boolean":
+            self.fail(rows & (self.at >= self.end), "bad boolean")
+            values = np.zeros(len(rows), np.uint8)
+            rows = rows & self.good()
+            values[rows] = self.bytes(rows, 1)[:, 0]
+            self.fail(rows & (values > 1), "bad boolean")
+            values = values == 1
+        elif kind == "string":
+            return self._strings(rows)
+        else:
+            raise AvroError(f"unsupported type {kind}")
+        return pa.array(values, ARROW_TYPES[kind], mask=~(rows & self.good()))
+
+    def _strings(self, rows: np.ndarray) -> pa.Array:
+        lengths = self.varints(rows, 10)
+        self.fail(rows & ((lengths < 0) | (lengths > self.end - self.at)), "truncated string")
+        lengths = np.where(rows & self.good(), lengths, 0)
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+        flat = np.ascontiguousarray(self.data[_positions(self.at, lengths)])
+        self.at = self.at + lengths
+        values = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
+        self.fail(rows & ~_valid_utf8(values), "string is not UTF-8")
+        wanted = pa.array(rows & self.good())
+        return pa.compute.if_else(wanted, values, pa.scalar(None, pa.large_binary())).cast(pa.string())
+
+
+def _where(rows: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """``found``, which says something about ``rows`` only, as a mask of all rows."""
+    out = rows.copy()
+    out[rows] = found
+    return out
+
+
+def decode_arrow(values: pa.Array, fields: Sequence[tuple[str, str, bool]], skip: int = 0) -> tuple[list[pa.Array], pa.Array]:
+    """The fields of every value's record, which begins after ``skip`` bytes, and why a value is not one."""
+    reader = _Reader(values, skip)
+    columns = []
+    for _name, kind, nullable in fields:
+        rows = reader.good()
+        if nullable:
+            branch = reader.varints(rows, 10)
+            reader.fail(rows & (branch != 0) & (branch != 1), "bad union branch")
+            rows = reader.good() & (branch == 1)
+        columns.append(reader.field(kind, rows))
+    reader.fail(reader.at != reader.end, "bytes left over")
+    good = pa.array(reader.good())
+    columns = [pa.compute.if_else(good, c, pa.scalar(None, c.type)) for c in columns]
+    return columns, pa.array(reader.reasons, pa.string()).take(pa.array(reader.error))
+
+
 def decode_batches(batches: Iterator[pa.RecordBatch], fields, value_column: str = "value", skip: int = 0):
     """``mapInArrow`` body: decode ``value_column`` (after ``skip`` header bytes) into typed fields.
 
@@ -235,26 +353,7 @@ def decode_batches(batches: Iterator[pa.RecordBatch], fields, value_column: str
     ``error`` text; other columns pass through.
     """
     for batch in batches:
-        idx = batch.schema.get_field_index(value_column)
-        raw = batch.column(idx).to_pylist()
-        out = [[] for _ in fields]
-        errors = []
-        for buf in raw:
-            try:
-                if buf is None:
-                    raise AvroError("null value")
-                if len(buf) < skip:
-                    raise AvroError("value too short")
-                vals = decode_record(fields, buf, skip)
-                errors.append(None)
-            except AvroError as exc:
-                vals = [None] * len(fields)
-                errors.append(str(exc))
-            for j, v in enumerate(vals):
-                out[j].append(v)
+        columns, errors = decode_arrow(batch[value_column], fields, skip)
         keep = [n for n in batch.schema.names if n != value_column]
-        arrays = [batch.column(batch.schema.get_field_index(n)) for n in keep]
-        arrays += [pa.array(col, ARROW_TYPES[f[1]]) for col, f in zip(out, fields)]
-        yield pa.RecordBatch.from_arrays(
-            arrays + [pa.array(errors, pa.string())], names=keep + [f[0] for f in fields] + ["error"]
-        )
+        names = [*keep, *(f[0] for f in fields), "error"]
+        yield pa.RecordBatch.from_arrays([*(batch[n] for n in keep), *columns, errors], names=names)

@@ -51,3 +51,35 @@ def test_out_of_range_int_is_not_encodable(spark):
     df = spark.createDataFrame([(2**31,), (-(2**31),), (None,)], "i long")
     ok = [r.ok for r in df.select(encodable([("i", "int", False)], {"i": F.col("i")}).alias("ok")).collect()]
     assert ok == [False, True, False]
+
+
+def test_vectorised_decoding_matches_codec():
+    # Records of every type, whole, cut short, lengthened and with changed bytes.
+    rnd = random.Random(9)
+    fields = [*FIELDS, ("d", "double", True), ("b", "boolean", False), ("n", "long", True)]
+    payloads = [None, b"", b"\0", b"\x80" * 40, b"\xff" * 12]
+    for row in _random_rows(3000, seed=2):
+        record = avro.encode_record(fields, [*row, rnd.choice([None, 1.5, -2e300]), rnd.random() < 0.5, rnd.choice([None, 5])])
+        damage = rnd.randint(0, 5)
+        if damage == 1:
+            record = record[: rnd.randint(0, len(record))]
+        elif damage == 2:
+            record += bytes([rnd.randint(0, 255)])
+        elif damage > 3:
+            at = rnd.randrange(len(record))
+            record = record[:at] + bytes([rnd.randint(0, 255)]) + record[at + 1 :]
+        payloads.append(record)
+    framed = [p if p is None else b"head" + p for p in payloads] + [b"hea"]
+    columns, errors = avro.decode_arrow(pa.array(framed, pa.binary())[1:], fields, skip=4)
+    got = list(zip(*(c.to_pylist() for c in columns), errors.to_pylist()))
+    seen = set()
+    for payload, row in zip(payloads[1:], got):
+        try:
+            want = (*avro.decode_record(fields, payload), None)
+        except avro.AvroError as e:
+            want = (*[None] * len(fields), str(e))
+        seen.add(want[-1])
+        assert repr(row) == repr(want)
+    assert got[-1][-1] == "value too short" and len(seen) >= 8
+    assert avro.decode_arrow(pa.array([None], pa.binary()), fields)[1].to_pylist() == ["null value"]
+    assert [len(c) for c in avro.decode_arrow(pa.array([], pa.binary()), fields)[0]] == [0] * len(fields)
