@@ -357,3 +357,28 @@ def decode_batches(batches: Iterator[pa.RecordBatch], fields, value_column: str
         keep = [n for n in batch.schema.names if n != value_column]
         names = [*keep, *(f[0] for f in fields), "error"]
         yield pa.RecordBatch.from_arrays([*(batch[n] for n in keep), *columns, errors], names=names)
+
+
+def decode_versioned(
+    batches: Iterator[pa.RecordBatch], schemas: dict[int, Sequence], version_column: str, value_column: str = "value", skip: int = 0
+):
+    """``mapInArrow`` body: decode each value with the schema that its version names.
+
+    Fields that a version lacks are null.  Values of a version that has no schema get null
+    fields and no ``error``; other columns pass through.
+    """
+    kinds = {name: kind for fields in schemas.values() for name, kind, _ in fields}
+    for batch in batches:
+        keep = [n for n in batch.schema.names if n != value_column]
+        version = pa.compute.fill_null(batch[version_column], -1)
+        known = pa.array(list(schemas), version.type)
+        parts = [(fields, pa.compute.equal(version, pa.scalar(v, version.type))) for v, fields in schemas.items()]
+        parts.append(([], pa.compute.invert(pa.compute.is_in(version, known))))
+        for fields, rows in parts:
+            part = batch.filter(rows)
+            columns, errors = decode_arrow(part[value_column], fields, skip)
+            found = dict(zip((f[0] for f in fields), columns))
+            if not fields:
+                errors = pa.nulls(len(part), pa.string())
+            decoded = [found.get(n, pa.nulls(len(part), ARROW_TYPES[kind])) for n, kind in kinds.items()]
+            yield pa.RecordBatch.from_arrays([*(part[n] for n in keep), *decoded, errors], names=[*keep, *kinds, "error"])

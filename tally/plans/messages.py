@@ -33,6 +33,8 @@ from tally.functions.dates import iso_local_to_utc, parse_event_time
 from tally.functions.json import json_ok, parse_json_payload
 from tally.functions.numbers import format_amount
 from tally.operators.ordering import range_buckets
+from tally.operators.sequences import RANGE, in_ranges, last_before, running_count
+from tally.sinks.staging import saved
 from tally.sinks.warehouse import Warehouse
 from tally.sources.topics import read_topic
 
@@ -378,24 +380,57 @@ def user_spend_summary(tx: DataFrame, threshold: float = 1_000_000) -> DataFrame
     )
 
 
+def sensor_readings(msgs: DataFrame, rules=SENSOR_ALERTS) -> DataFrame:
+    """Flat sensor readings with ``raised``: for each alert, in order, whether the reading raises it.
+
+    Fields are read one by one: text in place of a number raises no alert, and leaves the others alone.
+    """
+    p = parse_json_messages(msgs, FLAT_SENSOR_SCHEMA)
+    raised = []
+    for col, op, bound, _ in rules:
+        v = F.col(f"j.{col}")
+        raised.append(F.coalesce(v > F.lit(bound) if op == ">" else v < F.lit(bound), F.lit(False)))
+    return p.select(
+        "partition", "offset", F.col("timestamp").alias("arrived_at"), F.col("j.sensor_id").alias("sensor_id"),
+        F.try_to_timestamp(F.col("j.timestamp"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("timestamp"),
+        F.array(*raised).alias("raised"),
+    )
+
+
+def _alert_text(number: Column, rules=SENSOR_ALERTS) -> Column:
+    return F.element_at(F.array(*(F.lit(text) for *_, text in rules)), number)
+
+
 def sensor_readings_alerts(msgs: DataFrame, rules=SENSOR_ALERTS) -> DataFrame:
     """Zero to five alerts per flat sensor reading, one row per (message, alert)."""
-    p = parse_json_messages(msgs, FLAT_SENSOR_SCHEMA).filter("ok")
-    checks = []
-    for i, (col, op, bound, text) in enumerate(rules, start=1):
-        v = F.col(f"j.{col}")
-        hit = v > F.lit(bound) if op == ">" else v < F.lit(bound)
-        checks.append(F.when(hit, F.struct(F.lit(text).alias("alert"), F.lit(i).alias("alert_order"))))
-    return (
-        p.select(
-            "partition", "offset", F.col("j.sensor_id").alias("sensor_id"),
-            F.try_to_timestamp(F.col("j.timestamp"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("timestamp"),
-            F.explode(F.array_compact(F.array(*checks))).alias("a"),
-        )
-        .select("partition", "offset", "sensor_id", "timestamp", "a.alert", F.col("a.alert_order").cast("int").alias("alert_order"))
+    each = sensor_readings(msgs, rules).select("*", F.posexplode("raised").alias("at", "hit")).where("hit")
+    number = (F.col("at") + 1).cast("int")
+    return each.select(
+        "partition", "offset", "sensor_id", "timestamp", _alert_text(number, rules).alias("alert"), number.alias("alert_order")
     )
 
 
+def sensor_alert_episodes(msgs: DataFrame, rules=SENSOR_ALERTS, ranges: int | None = None) -> DataFrame:
+    """Unbroken runs of a sensor's readings that all raise the same alert, one row per run.
+
+    Readings are in the order of their own time, equal ones in order of arrival.  Those
+    without sensor or readable time are left out.
+    """
+    readings = sensor_readings(msgs, rules).where("sensor_id IS NOT NULL AND timestamp IS NOT NULL")
+    order = ["timestamp", "arrived_at", "partition", "offset"]
+    readings = last_before(in_ranges(readings, ["sensor_id"], order, ranges), ["sensor_id"], order, F.col("raised"), "before")
+    alerts = readings.select(
+        RANGE, "sensor_id", *order, F.posexplode(F.arrays_zip("raised", F.coalesce("before", F.array()).alias("before"))).alias("at", "now")
+    ).where("now.raised")
+    key = ["sensor_id", "at"]
+    starts = ~F.coalesce("now.before", F.lit(False))
+    numbered = running_count(alerts, key, order, starts, "episode")
+    number = (F.col("at") + 1).cast("int")
+    return numbered.groupBy("sensor_id", number.alias("alert_order"), "episode").agg(
+        F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"), F.count(F.lit(1)).alias("readings")
+    ).select("sensor_id", "alert_order", "episode", _alert_text(F.col("alert_order"), rules).alias("alert"), "started", "ended", "readings")
+
+
 def nested_sensor_messages(msgs: DataFrame) -> DataFrame:
     p = parse_json_messages(msgs, NESTED_SENSOR_SCHEMA).filter("ok")
     return p.select("partition", "offset", F.col("timestamp").alias("arrived_at"), "j.*").drop("_corrupt")
@@ -444,6 +479,27 @@ def clickstream_event_counts(msgs: DataFrame) -> DataFrame:
     )
 
 
+def clickstream_sessions(msgs: DataFrame, gap: str = "30 minutes", ranges: int | None = None) -> DataFrame:
+    """Visits: a user's events with less than ``gap`` between them, and how many were views, clicks and purchases.
+
+    An event happens at its own time, or at its arrival if that is missing or unreadable.
+    Events count however late they arrive.
+    """
+    p = parse_json_messages(msgs, CLICK_SCHEMA)
+    event_time = parse_event_time("j.timestamp", "seconds", default=F.col("timestamp"))
+    events = p.select(
+        F.col("j.user_id").alias("user_id"), F.col("j.event_type").alias("event_type"), event_time.alias("at"), "partition", "offset"
+    ).where("user_id IS NOT NULL")
+    key, order = ["user_id"], ["at", "partition", "offset"]
+    events = last_before(in_ranges(events, key, order, ranges), key, order, F.col("at"), "before")
+    starts = F.coalesce(F.col("at") >= F.col("before") + F.expr(f"INTERVAL {gap}"), F.lit(True))
+    visits = running_count(events, key, order, starts, "visit").groupBy("user_id", "visit").agg(
+        F.min("at").alias("started"), F.max("at").alias("ended"), F.count(F.lit(1)).alias("events"),
+        *(F.count_if(F.col("event_type") == kind).alias(f"{kind}s") for kind in ("view", "click", "purchase")),
+    )
+    return visits.drop("visit")
+
+
 # ---------------------------------------------------------------- Avro topics
 
 
@@ -482,9 +538,7 @@ def judged_orders(msgs: DataFrame) -> DataFrame:
 
 def decode_orders(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid orders (typed, with partition, offset and arrival) and rejects (partition, offset, reason)."""
-    judged = judged_orders(msgs)
-    rejects = judged.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-    return judged.filter(F.col("reason").isNull()).drop("reason"), rejects
+    return _judged(judged_orders(msgs))
 
 
 def high_value_order_alerts(orders: DataFrame, threshold: float = 2000) -> DataFrame:
@@ -595,38 +649,40 @@ def framed(msgs: DataFrame) -> DataFrame:
     )
 
 
-def read_versioned_users(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode each user message with its writer schema and align all versions (age 0 when absent)."""
+def judged_users(msgs: DataFrame) -> DataFrame:
+    """Each user message decoded with its writer schema, all versions aligned, and the ``reason`` why one is not valid."""
     f = framed(msgs.select("partition", "offset", "value"))
-    parts, rejects = [], []
-    bad = f.filter(~F.coalesce(F.col("well_framed"), F.lit(False))).select(
-        "partition", "offset", F.lit("bad framing").alias("reason")
+    known = F.when(F.coalesce("well_framed", F.lit(False)) & F.col("schema_id").isin(list(USER_RECORDS)), F.col("schema_id"))
+    versioned = f.select("partition", "offset", "well_framed", known.alias("version"), "value")
+    kinds = {name: kind for fields in USER_RECORDS.values() for name, kind, _ in fields}
+    schema = StructType(
+        [f for f in versioned.schema.fields if f.name != "value"]
+        + [StructField(n, _spark_type(kind)) for n, kind in kinds.items()]
+        + [StructField("error", StringType())]
     )
-    rejects.append(bad)
-    known = list(USER_RECORDS)
-    unknown = f.filter(F.col("well_framed") & ~F.col("schema_id").isin(known)).select(
-        "partition", "offset", F.lit("unknown schema id").alias("reason")
+    decoded = versioned.mapInArrow(lambda it: avro.decode_versioned(it, USER_RECORDS, "version", skip=5), schema)
+    created = parse_event_time("created_at", "millis")
+    reason = (
+        F.when(~F.coalesce("well_framed", F.lit(False)), "bad framing")
+        .when(F.col("version").isNull(), "unknown schema id")
+        .when(F.col("error").isNotNull(), F.col("error"))
+        .when(created.isNull(), "created_at out of range")
     )
-    rejects.append(unknown)
-    for sid, fields in USER_RECORDS.items():
-        part = f.filter(F.col("well_framed") & (F.col("schema_id") == sid)).select("partition", "offset", "value")
-        dec = _decode(part, fields, skip=5)
-        unreadable = F.when(parse_event_time("created_at", "millis").isNull(), "created_at out of range")
-        dec = dec.withColumn("error", F.coalesce("error", unreadable))
-        ok = dec.filter(F.col("error").isNull()).select(
-            "partition", "offset", F.lit(sid).cast("int").alias("schema_id"), "id", "name", "email",
-            parse_event_time("created_at", "millis").alias("created_at"),
-            (F.col("age") if any(n == "age" for n, _, _ in fields) else F.lit(0)).cast("int").alias("age"),
-        )
-        parts.append(ok)
-        rejects.append(dec.filter(F.col("error").isNotNull()).select("partition", "offset", F.col("error").alias("reason")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    rej = rejects[0]
-    for r in rejects[1:]:
-        rej = rej.unionByName(r)
-    return rows, rej
+    return decoded.select(
+        "partition", "offset", F.col("version").cast("int").alias("schema_id"), "id", "name", "email",
+        created.alias("created_at"), F.coalesce("age", F.lit(0)).cast("int").alias("age"), reason.alias("reason"),
+    )
+
+
+def read_versioned_users(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode each user message with its writer schema and align all versions (age 0 when absent)."""
+    return _judged(judged_users(msgs))
+
+
+def _judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid rows, and rejects (partition, offset, reason)."""
+    rejects = judged.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+    return judged.filter(F.col("reason").isNull()).drop("reason"), rejects
 
 
 # Avro type promotions a reader may apply to a writer's value (writer type -> reader types).
@@ -723,6 +779,14 @@ def sensor_readings_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_readings_alerts(read_topic(spark, folder, "sensor_data"))
 
 
+def sensor_alert_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sensor_alert_episodes(read_topic(spark, folder, "sensor_data"))
+
+
+def clickstream_sessions_job(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:
+    return clickstream_sessions(read_topic(spark, folder, "clickstream-topic"), gap)
+
+
 def temperature_alerts_job(spark: SparkSession, folder: str, threshold: float = 30.0) -> DataFrame:
     return temperature_alerts(nested_sensor_messages(read_topic(spark, folder, "sensors")), threshold)
 
@@ -769,7 +833,8 @@ def publish_users_versioned_job(spark: SparkSession, folder: str, schema_id: int
 
 
 def read_versioned_users_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _storing_rejects(read_versioned_users(read_topic(spark, folder, "users-topic")), "user_messages")
+    judged = saved(judged_users(read_topic(spark, folder, "users-topic")), "user_messages")
+    return _storing_rejects(_judged(judged), "user_messages")
 
 
 def schema_evolution_audit_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -899,3 +964,32 @@ SELECT date_trunc('minute', coalesce(make_timestamp(CAST(j->>'timestamp' AS BIGI
 FROM {_json_topic('clickstream-topic', ('user_id', 'timestamp'))}
 GROUP BY 1, 2
 """
+
+SENSOR_ALERT_EPISODES_SQL = f"""
+WITH s AS (SELECT j->>'sensor_id' AS sensor_id, try_strptime(j->>'timestamp', '%Y-%m-%d %H:%M:%S') AS ts,
+                  timestamp AS arrived, partition, "offset",
+                  [try_cast(j->>'temperature' AS DOUBLE) > 28, try_cast(j->>'humidity' AS DOUBLE) > 55,
+                   try_cast(j->>'pressure' AS DOUBLE) < 990, try_cast(j->>'vibration' AS DOUBLE) > 8,
+                   try_cast(j->>'battery_level' AS DOUBLE) < 30] AS raised
+           FROM {_json_topic('sensor_data')}),
+a AS (SELECT sensor_id, ts, arrived, partition, "offset", unnest(range(1, 6)) AS n, coalesce(unnest(raised), false) AS hit
+      FROM s WHERE sensor_id IS NOT NULL AND ts IS NOT NULL),
+b AS (SELECT *, hit AND NOT coalesce(lag(hit) OVER w, false) AS starts FROM a WINDOW w AS (PARTITION BY sensor_id, n ORDER BY ts, arrived, partition, "offset")),
+c AS (SELECT *, sum(starts::INT) OVER (PARTITION BY sensor_id, n ORDER BY ts, arrived, partition, "offset") AS episode FROM b)
+SELECT sensor_id, CAST(n AS INTEGER) AS alert_order, CAST(episode AS BIGINT) AS episode,
+       ['⚠️ High temperature alert!', '⚠️ High humidity alert!', '⚠️ Low pressure alert!', '⚠️ High vibration alert!', '⚠️ Low battery alert!'][n] AS alert,
+       min(ts) AS started, max(ts) AS ended, COUNT(*) AS readings
+FROM c WHERE hit GROUP BY sensor_id, n, episode
+"""
+
+CLICKSTREAM_SESSIONS_SQL = f"""
+WITH e AS (SELECT try_cast(j->>'user_id' AS BIGINT) AS user_id, j->>'event_type' AS kind, partition, "offset",
+                  coalesce(make_timestamp(try_cast(j->>'timestamp' AS BIGINT) * 1000000), timestamp AT TIME ZONE 'UTC') AS happened
+           FROM {_json_topic('clickstream-topic', ('user_id', 'timestamp'))}),
+s AS (SELECT *, coalesce(happened - lag(happened) OVER w >= INTERVAL 30 MINUTE, true)::INT AS starts FROM e WHERE user_id IS NOT NULL
+      WINDOW w AS (PARTITION BY user_id ORDER BY happened, partition, "offset")),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY happened, partition, "offset") AS visit FROM s)
+SELECT user_id, min(happened) AS started, max(happened) AS ended, COUNT(*) AS events, COUNT(*) FILTER (WHERE kind = 'view') AS views,
+       COUNT(*) FILTER (WHERE kind = 'click') AS clicks, COUNT(*) FILTER (WHERE kind = 'purchase') AS purchases
+FROM v GROUP BY user_id, visit
+"""

@@ -11,11 +11,9 @@ Two input conventions occur:
   255 characters, repeated rows once, null ids dropped) - used by the seven
   order KPIs.
 
-Joins go fact first, then dimensions.  ``sales_regions`` and ``sales_reps`` are
-fixed-size lookup tables (a handful of regions, tens of reps) and are hinted
-for broadcast; ``accounts`` grows with the data and is left to Spark's
-size-checked choice (broadcast under ``autoBroadcastJoinThreshold``, else a
-sort-merge join whose hot keys AQE splits).  Group-bys aggregate map-side
+Joins go fact first, then dimensions, and are left to Spark's size-checked choice
+(broadcast under ``autoBroadcastJoinThreshold``, else a sort-merge join whose hot
+keys AQE splits).  Group-bys aggregate map-side
 first, so a hot account adds one partial row per task, not its orders.
 """
 
@@ -29,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.numbers import round_amounts
 from tally.operators.filters import filter_compare, filter_in, filter_like, filter_time_range
+from tally.operators.sequences import as_of_join
 from tally.operators.relational import distinct_rows, preview, top_n
 from tally.plans.replication import replicated
 from tally.session import work_path
@@ -435,6 +434,32 @@ def events_by_rep_channel(accounts: DataFrame, events: DataFrame, reps: DataFram
     )
 
 
+def order_channel_attribution(orders: DataFrame, events: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Orders and revenue credited to each web channel: the one that last brought the order's account to the site.
+
+    An order goes to the latest event of its account that isn't later than the order.
+    Orders without such an event stand under a null channel.  ``total_events`` counts all
+    events of a channel.
+    """
+    visits = events.select(
+        "id", "account_id", "occurred_at", F.lower(F.trim("channel")).alias("channel")
+    ).where("channel IS NOT NULL")
+    spent = orders.select("id", "account_id", "occurred_at", "total_amt_usd")
+    credited = as_of_join(spent, visits, "account_id", "occurred_at", "id", ["channel"], "visit", ranges)
+    totals = credited.groupBy("visit.channel").agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amt_usd").alias("revenue"))
+    counts = visits.groupBy(F.col("channel").alias("name")).agg(F.count(F.lit(1)).alias("total_events"))
+    return totals.join(counts, F.col("channel") == F.col("name"), "full").select(
+        F.coalesce("channel", "name").alias("channel"),
+        F.coalesce("total_events", F.lit(0)).alias("total_events"), F.coalesce("orders", F.lit(0)).alias("orders"), "revenue",
+    )
+
+
+def order_account_monthly_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue and number of orders per account and calendar month; orders without account are a group of their own."""
+    month = F.trunc("occurred_at", "month").alias("month")
+    return orders.groupBy("account_id", month).agg(F.sum("total_amt_usd").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+
+
 def events_by_account_channel(events: DataFrame) -> DataFrame:
     return (
         events.groupBy("account_id", "channel")
@@ -561,6 +586,14 @@ def events_by_rep_channel_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def order_channel_attribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    return order_channel_attribution(_orders(spark, folder), read_table(spark, folder, "web_events"))
+
+
+def order_account_monthly_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    return order_account_monthly_revenue(_orders(spark, folder))
+
+
 def events_by_account_channel_job(spark: SparkSession, folder: str) -> DataFrame:
     return events_by_account_channel(read_table(spark, folder, "web_events"))
 
@@ -852,3 +885,19 @@ UNION ALL SELECT 'web_events_conversion', COUNT(*) FROM ({WEB_EVENTS_CONVERSION_
 UNION ALL SELECT 'avg_order_value_by_sales_rep', COUNT(*) FROM ({AVG_ORDER_VALUE_BY_SALES_REP_SQL})
 UNION ALL SELECT 'yoy_sales_growth', COUNT(*) FROM ({YOY_SALES_GROWTH_SQL})
 """
+
+ORDER_CHANNEL_ATTRIBUTION_SQL = """
+WITH o AS (SELECT DISTINCT ON (id) id, account_id, occurred_at, total_amt_usd FROM paper_orders),
+e AS (SELECT id, account_id, occurred_at, lower(trim(channel)) AS channel FROM web_events WHERE channel IS NOT NULL),
+latest AS (SELECT account_id, occurred_at, max_by(channel, id) AS channel FROM e GROUP BY ALL),
+credited AS (SELECT o.*, l.channel FROM o ASOF LEFT JOIN latest l ON o.account_id = l.account_id AND o.occurred_at >= l.occurred_at),
+t AS (SELECT channel, COUNT(*) AS orders, SUM(total_amt_usd) AS revenue FROM credited GROUP BY 1),
+c AS (SELECT channel, COUNT(*) AS total_events FROM e GROUP BY 1)
+SELECT coalesce(t.channel, c.channel) AS channel, coalesce(total_events, 0) AS total_events, coalesce(orders, 0) AS orders, revenue
+FROM t FULL JOIN c ON t.channel = c.channel
+"""
+
+ORDER_ACCOUNT_MONTHLY_REVENUE_SQL = """
+SELECT account_id, CAST(date_trunc('month', occurred_at AT TIME ZONE 'UTC') AS DATE) AS month, SUM(total_amt_usd) AS revenue, COUNT(*) AS orders
+FROM (SELECT DISTINCT ON (id) * FROM paper_orders) GROUP BY 1, 2
+"""

@@ -9,11 +9,14 @@ fail.  A check run's results document (one JSON object per run, with a
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-from tally.functions.dates import as_date
+from tally.functions.dates import as_date, as_timestamp
 from tally.operators.checks import CheckResult, check_expression, check_not_null, check_summary, check_unique, summarize_checks
 from tally.session import work_path
 from tally.sinks.files import write_json
@@ -78,6 +81,46 @@ def customer_quality_checks(users: DataFrame, warehouse: Warehouse, as_of=None,
     return report
 
 
+#: References between the order tables: test, checked table, its column, and the table whose ids it names.
+ORDER_REFERENCES = (
+    ("rep_region", "sales_reps", "region_id", "sales_regions"),
+    ("account_rep", "accounts", "sales_rep_id", "sales_reps"),
+    ("order_account", "paper_orders", "account_id", "accounts"),
+    ("event_account", "web_events", "account_id", "accounts"),
+)
+#: Rules for single orders, in SQL; null where a value that they name is missing.
+ORDER_RULES = (
+    ("order_quantity", "total = standard_qty + gloss_qty + poster_qty"),
+    ("order_amount", "abs(total_amt_usd - (standard_amt_usd + gloss_amt_usd + poster_amt_usd)) < 0.005"),
+    ("order_not_future", "occurred_at <= as_of"),
+)
+
+
+def order_integrity_checks(tables: dict[str, DataFrame], warehouse: Warehouse, as_of: dt.datetime) -> DataFrame:
+    """Check references between the order tables, sums of orders, and orders later than ``as_of``.
+
+    Rows that break a rule are kept in the warehouse table ``failed_<test>``, the returned
+    report in ``order_integrity``: failures, and rows that could not be checked because a
+    value is missing.  Orders that occur twice count once.
+    """
+    tables = tables | {"paper_orders": tables["paper_orders"].dropDuplicates(["id"])}
+    judged = {}
+    for test, table, column, target in ORDER_REFERENCES:
+        known = tables[target].select(F.col("id").alias("__known"))
+        rows = tables[table].join(known, F.col(column) == F.col("__known"), "left")
+        judged[test] = rows.withColumn("__kept", F.when(F.col(column).isNotNull(), F.col("__known").isNotNull())).drop("__known")
+    orders = tables["paper_orders"].withColumn("as_of", as_timestamp(as_of))
+    for test, rule in ORDER_RULES:
+        judged[test] = orders.withColumn("__kept", F.expr(rule)).drop("as_of")
+    counts = []
+    for test, rows in judged.items():
+        warehouse.write(rows.where("NOT __kept").drop("__kept"), f"failed_{test}")
+        failures, unchecked = F.count_if(~F.col("__kept")), F.count_if(F.col("__kept").isNull())
+        counts.append(rows.agg(failures.alias("failures"), unchecked.alias("unchecked")).select(F.lit(test).alias("test"), "*"))
+    report = reduce(DataFrame.union, counts).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    return warehouse.write(report, "order_integrity")
+
+
 def check_report(documents: DataFrame) -> DataFrame:
     """One row per data test in run-results documents.
 
@@ -135,6 +178,13 @@ def customer_quality_checks_job(spark: SparkSession, folder: str, as_of=None) ->
     return customer_quality_checks(read_table(spark, folder, "app_users"), wh, as_of, report)
 
 
+def order_integrity_checks_job(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Integrity report of the order tables; orders after ``as_of`` (default: now) are from the future."""
+    names = ("sales_regions", "sales_reps", "accounts", "paper_orders", "web_events")
+    now = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return order_integrity_checks({n: read_table(spark, folder, n) for n in names}, Warehouse.default(spark, "quality"), now)
+
+
 def check_summary_of(report: DataFrame) -> DataFrame:
     return check_summary(report)
 
@@ -171,3 +221,18 @@ r AS (
   UNION ALL SELECT 'no_future_signup', (SELECT COUNT(*) FROM c WHERE signup_date > current_date))
 SELECT test, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM r
 """
+
+ORDER_INTEGRITY_CHECKS_SQL = """
+WITH o AS (SELECT DISTINCT ON (id) * FROM paper_orders),
+r AS (
+  SELECT 'rep_region' AS test, region_id IN (SELECT id FROM sales_regions) AS kept FROM sales_reps
+  UNION ALL SELECT 'account_rep', sales_rep_id IN (SELECT id FROM sales_reps) FROM accounts
+  UNION ALL SELECT 'order_account', account_id IN (SELECT id FROM accounts) FROM o
+  UNION ALL SELECT 'event_account', account_id IN (SELECT id FROM accounts) FROM web_events
+  UNION ALL SELECT 'order_quantity', total = standard_qty + gloss_qty + poster_qty FROM o
+  UNION ALL SELECT 'order_amount', abs(total_amt_usd - (standard_amt_usd + gloss_amt_usd + poster_amt_usd)) < 0.005 FROM o
+  UNION ALL SELECT 'order_not_future', occurred_at <= now() FROM o)
+SELECT test, COUNT(*) FILTER (WHERE NOT kept) AS failures, COUNT(*) FILTER (WHERE kept IS NULL) AS unchecked,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM r GROUP BY test
+"""
