@@ -33,7 +33,7 @@ from tally.functions.dates import iso_local_to_utc, parse_event_time
 from tally.functions.json import json_ok, parse_json_payload
 from tally.functions.numbers import format_amount
 from tally.operators.ordering import range_buckets
-from tally.operators.sequences import RANGE, in_ranges, last_before, running_count
+from tally.operators.sequences import RANGE, in_ranges, last_before, running_sum
 from tally.sinks.staging import saved
 from tally.sinks.warehouse import Warehouse
 from tally.sources.topics import read_topic
@@ -424,7 +424,7 @@ def sensor_alert_episodes(msgs: DataFrame, rules=SENSOR_ALERTS, ranges: int | No
     ).where("now.raised")
     key = ["sensor_id", "at"]
     starts = ~F.coalesce("now.before", F.lit(False))
-    numbered = running_count(alerts, key, order, starts, "episode")
+    numbered = running_sum(alerts, key, order, starts, "episode")
     number = (F.col("at") + 1).cast("int")
     return numbered.groupBy("sensor_id", number.alias("alert_order"), "episode").agg(
         F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"), F.count(F.lit(1)).alias("readings")
@@ -493,7 +493,7 @@ def clickstream_sessions(msgs: DataFrame, gap: str = "30 minutes", ranges: int |
     key, order = ["user_id"], ["at", "partition", "offset"]
     events = last_before(in_ranges(events, key, order, ranges), key, order, F.col("at"), "before")
     starts = F.coalesce(F.col("at") >= F.col("before") + F.expr(f"INTERVAL {gap}"), F.lit(True))
-    visits = running_count(events, key, order, starts, "visit").groupBy("user_id", "visit").agg(
+    visits = running_sum(events, key, order, starts, "visit").groupBy("user_id", "visit").agg(
         F.min("at").alias("started"), F.max("at").alias("ended"), F.count(F.lit(1)).alias("events"),
         *(F.count_if(F.col("event_type") == kind).alias(f"{kind}s") for kind in ("view", "click", "purchase")),
     )

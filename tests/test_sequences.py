@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tally.operators.sequences import as_of_join, in_ranges, last_before, running_count
+from tally.operators.sequences import as_of_join, in_ranges, last_before, running_sum
 from tally.plans import messages as m
 from tally.plans import orders as o
 from tally.plans import quality as q
@@ -37,7 +37,7 @@ def test_as_of_join_equals_brute_force(spark):
 def test_sequences_carry_over_ranges(spark):
     rows = [(None if i % 7 == 0 else i % 2, i, i if i % 5 == 0 else None) for i in range(400)]
     df = in_ranges(spark.createDataFrame(rows, "k int, i int, v int"), ["k"], ["i"], 30)
-    df = running_count(last_before(df, ["k"], ["i"], F.col("v"), "last"), ["k"], ["i"], F.col("i") % 3 == 0, "n")
+    df = running_sum(last_before(df, ["k"], ["i"], F.col("v"), "last"), ["k"], ["i"], F.col("i") % 3 == 0, "n")
     last, n = {}, {}
     for r in df.orderBy("i").collect():
         n[r.k] = n.get(r.k, 0) + (r.i % 3 == 0)
