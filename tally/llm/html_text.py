@@ -3,11 +3,14 @@
 The page is first built into a tree: tags that HTML lets authors leave out are implied,
 so a list item ends where the next begins.  The tree is then rendered: blocks start on new
 lines, paragraphs and headings stand apart, list items have bullets or numbers and are
-indented by depth, and the cells of a table line up in columns.  What a browser does not
-show is left out: the head, scripts, styles, templates, and elements hidden by attribute
-or inline style.
-
-A null or empty page has an empty text.  Any string is accepted as HTML.
+indented by depth, and the cells of a table line up in columns.  A table row in which a
+cell has several lines, as where tables arrange the page, is laid out cell by cell.  What
+a browser does not show is left out: the head, scripts, styles, templates, and elements
+hidden by attribute or inline style.
+
+A null or empty page has an empty text.  Any string is accepted as HTML.  However tags are
+nested, the time and the length of the text stay in proportion to the page: indentation
+ends at a depth of 20, and cells of more than 40 characters do not widen their column.
 """
 
 from __future__ import annotations
@@ -48,10 +51,19 @@ HTML_IN_FOREIGN = set("annotation-xml desc foreignobject mi mn mo ms mtext title
 _CLOSE_PARAGRAPH = BLOCK - {"body", "html", "legend", "option", "summary", "tr"}
 _PARAGRAPH_SCOPE = {"table", "td", "th", "button", "caption", "object", "template"}
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+#: Limits of what a page may ask for; that of column spans is HTML's own.
+DEEPEST_INDENT, WIDEST_COLUMN, WIDEST_GAP, MOST_COLUMNS = 20, 40, 100, 1000
+_NUMBER = re.compile(r"\s*([0-9]{1,9})")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _BEGUN_TAG = re.compile(r"</?[a-zA-Z]")
 
 
+def number(text: str | None) -> int:
+    """The number that an attribute starts with, up to nine digits of it; 1 if there is none."""
+    found = _NUMBER.match(text or "")
+    return int(found[1]) if found else 1
+
+
 class Element:
     """A tag with its attributes and, in order, its texts and elements."""
 
@@ -77,14 +89,21 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        self.places: dict[str, list[int]] = {}  # where in ``open`` each tag stands
+
+    def _last(self, tags: set[str]) -> int:
+        """The place of the innermost open element with one of these tags; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def _close(self, place: int) -> None:
+        """Close the open element at this place and all inside it."""
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
 
     def _end(self, tags: set[str], scope: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in scope:
-                return
+        place = self._last(tags)
+        if place and place >= self._last(scope):
+            self._close(place)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -98,20 +117,15 @@ class TreeBuilder(HTMLParser):
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
         if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         """The slash closes an element of SVG or MathML; on one of HTML it means nothing."""
+        foreign = tag in FOREIGN or self._last(FOREIGN) > self._last(HTML_IN_FOREIGN)
         self.handle_starttag(tag, attrs)
-        if self.open[-1].tag == tag and (tag in FOREIGN or self._is_foreign(len(self.open) - 2)):
-            self.open.pop()
-
-    def _is_foreign(self, place: int) -> bool:
-        """Whether the content of the open element at ``place`` is not HTML."""
-        for i in range(place, 0, -1):
-            if self.open[i].tag in FOREIGN or self.open[i].tag in HTML_IN_FOREIGN:
-                return self.open[i].tag in FOREIGN
-        return False
+        if foreign and tag not in VOID:
+            self._close(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("html", "body"):
@@ -119,7 +133,7 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and _SPACE.sub("", data):
-            self.open.pop()
+            self._close(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 
@@ -175,20 +189,51 @@ class Lines:
         return "".join(self.parts)
 
 
-def align(rows: list[list[str]]) -> list[str]:
+Row = list[tuple[int, str]]  # the column and the text of each cell
+
+
+def align(rows: list[Row]) -> list[str]:
     """Rows of cells as lines in which the cells of a column start at the same place."""
-    widths: list[int] = []
+    widths: dict[int, int] = {}
+    for row in rows:
+        for column, cell in row:
+            width = len(cell) if (column, cell) != row[-1] and len(cell) <= WIDEST_COLUMN else 0
+            widths[column] = max(widths.get(column, 0), width)
+    starts, start = {}, 0
+    for column in sorted(widths):
+        starts[column] = start
+        start += widths[column] + 2 * (widths[column] > 0)
+    lines = []
     for row in rows:
-        for i, cell in enumerate(row[:-1]):
-            widths += [0] * (i + 1 - len(widths))
-            widths[i] = max(widths[i], len(cell))
-    return ["  ".join([c.ljust(w) for c, w in zip(row[:-1], widths)] + row[-1:]).rstrip() for row in rows]
+        parts, length = [], 0
+        for column, cell in row:
+            gap = starts[column] - length
+            gap = gap if 2 <= gap <= WIDEST_GAP or not length else 2
+            parts += [" " * min(gap, WIDEST_GAP), cell]
+            length += min(gap, WIDEST_GAP) + len(cell)
+        lines.append("".join(parts))
+    return lines
+
+
+def table_lines(rows: list[Row]) -> Iterator[tuple[str, int]]:
+    """The lines of a table, each with the number of line breaks ahead of it."""
+    aligned = iter(align([row for row in rows if not any("\n" in cell for _, cell in row)]))
+    for row in rows:
+        if not any("\n" in cell for _, cell in row):
+            yield next(aligned), 1
+            continue
+        for _, cell in row:
+            breaks = 1
+            for line in cell.split("\n"):
+                if line:
+                    yield line, breaks
+                breaks = 1 if line else breaks + 1
 
 
 def render(root: Element) -> str:
     """The text of a tree from ``TreeBuilder``."""
     out, outer = Lines(), []  # outer: the lines around the open table cells
-    tables: list[list[list[str]]] = []
+    tables: list[list[tuple[Row, list[int]]]] = []  # with the columns that each row has filled
     lists: list[int | None] = []  # the last number of each open list; None for bullets
     verbatim = 0
     for event, item in walk(root):
@@ -210,20 +255,22 @@ def render(root: Element) -> str:
                 outer.append(out)
                 out = Lines()
             else:
-                cell, out = _SPACE.sub(" ", str(out)), outer.pop()
-                span = item.attributes.get("colspan") or "1"
-                tables[-1] = tables[-1] or [[]]
-                tables[-1][-1] += [cell] + [""] * (min(int(span), 100) - 1 if span.isdecimal() else 0)
+                cell, out = str(out), outer.pop()
+                tables[-1] = tables[-1] or [([], [0])]
+                row, filled = tables[-1][-1]
+                if cell:
+                    row.append((filled[0], cell))
+                filled[0] += max(1, min(number(item.attributes.get("colspan")), MOST_COLUMNS))
         elif tag == "tr" and tables:
             if opens:
-                tables[-1].append([])
+                tables[-1].append(([], [0]))
         elif tag == "table":
             out.end_line(2)
             if opens:
                 tables.append([])
             else:
-                for line in align([row for row in tables.pop() if any(row)]):
-                    out.end_line()
+                for line, breaks in table_lines([row for row, _ in tables.pop() if row]):
+                    out.end_line(breaks)
                     out.add(line)
                 out.end_line(2)
         elif tag in BLOCK:
@@ -232,15 +279,14 @@ def render(root: Element) -> str:
                 verbatim += 1 if opens else -1
             elif tag in ("ol", "ul", "menu"):
                 if opens:
-                    start = item.attributes.get("start") or "1"
-                    lists.append((int(start) if start.isdecimal() else 1) - 1 if tag == "ol" else None)
+                    lists.append(number(item.attributes.get("start")) - 1 if tag == "ol" else None)
                 else:
                     lists.pop()
             elif tag == "li" and opens:
                 if lists and lists[-1] is not None:
                     lists[-1] += 1
                 mark = f"{lists[-1]}. " if lists and lists[-1] is not None else "- "
-                out.prefix = "  " * max(0, len(lists) - 1) + mark
+                out.prefix = "  " * min(max(0, len(lists) - 1), DEEPEST_INDENT) + mark
             elif tag == "li":
                 out.prefix = ""
     return str(out)

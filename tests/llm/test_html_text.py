@@ -1,5 +1,7 @@
 """Text of web pages."""
 
+import time
+
 import pytest
 
 from tally.llm.html_text import extract_text, page_text
@@ -22,6 +24,11 @@ from tally.llm.html_text import extract_text, page_text
         ("<p>x <svg class=i /> y</p>", "x y"),
         ("a <svg><g /><title />no</svg> b", "a b"),
         ("a<svg><foreignObject><div />no</foreignObject><path /></svg><p hidden />no", "a"),
+        ("<table><tr><td><p>One<p>Two<ul><li>b<li>c</ul><td>side<tr><td>x<td>y</table>", "One\n\nTwo\n\n- b\n- c\nside\nx  y"),
+        ("<table><tr><td colspan=150>a<td>b<tr>" + "<td>" * 150 + "c</table>", "a  b\n   c"),
+        ("<table><tr><td>long word<td>b<tr><td><td>c</table>", "long word  b\n           c"),
+        ("<table><tr><td colspan=" + "9" * 5000 + ">a<td>b</table><ol start=" + "9" * 5000 + "><li>c</ol>", "a  b\n\n999999999. c"),
+        ("<ol start=x><li>a</ol><ol start=' 7th'><li>b</ol>", "1. a\n\n7. b"),
         ("<head><head><title>T</title></head><h1>Hello</h1>", "Hello"),
     ],
 )
@@ -34,6 +41,27 @@ def test_deep_and_long_pages():
     assert len(page_text("<p>word " * 20_000).split()) == 20_000
 
 
+def test_text_stays_in_proportion_to_the_page():
+    pages = [
+        "<table>" + "<tr><td>x<td>y" * 2000 + "<tr><td>" + "long " * 5000 + "<td>z</table>",
+        "<table><tr>" + "<td>" * 900 + "x" + "<tr><td colspan=899>a<td>b" * 2000 + "</table>",
+        "<table><tr>" + "<td>abcdefgh" * 900 + "<tr><td colspan=899>a<td>b" * 2000 + "</table>",
+        "<ul><li>x" * 10_000,
+        "<table><tr><td>x" * 3000,
+    ]
+    for page in pages:
+        text = page_text(page)
+        assert len(text) < 30 * len(page)
+        assert len(text.split()) >= page.count("x")
+
+
+@pytest.mark.parametrize("page", ["<div>" * 100_000, "<p><button>" + "<div>" * 100_000, "<li><b>" * 50_000, "<svg>" + "<g><g/>" * 50_000 + "</svg>", "</p>" * 100_000])
+def test_deep_pages_take_seconds(page):
+    start = time.monotonic()
+    assert page_text(page + "<h1>end").split()[-1:] in (["end"], [])
+    assert time.monotonic() - start < 20
+
+
 def test_extract_text_keeps_rows_and_replaces_its_column(spark):
     d = spark.createDataFrame([(1, "<p>x", "old"), (1, "<p>x", "old"), (2, None, None)], "page_id int, html string, text string")
     assert sorted(extract_text(d).select("page_id", "text").collect()) == [(1, "x"), (1, "x"), (2, "")]
