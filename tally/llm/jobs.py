@@ -82,7 +82,7 @@ def page_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a corpus-sized mix of the sources takes from each document."""
     documents = _documents(spark, folder).select("doc_id", "text", "source")
-    mixed = mixing.mix(documents, mixing.cycled_weights(documents))
+    mixed = mixing.mix(documents, mixing.cycled_weights(documents), favor=mixing.long_texts())
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "copies")
 

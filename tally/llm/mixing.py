@@ -7,6 +7,7 @@ target holds the source's size.  What is left of the target comes from a sample:
 are ranked by random odds divided by inclusion odds and taken in that order until the words
 are reached, then one more document closes the gap.
 
+Inclusion odds are equal within a source, or grow with a document's length (``long_texts``).
 Random odds come from a hash of the document's id, so reruns agree.  The result for a
 document follows from its own row and its source's row in a small plan, so no source's
 documents are gathered or ordered in one place.
@@ -40,20 +41,27 @@ def rank(key: Column, favor: Column, seed: int = 0) -> Column:
     return draw / (draw + favor * (1 - draw))
 
 
+def long_texts() -> Column:
+    """Inclusion odds that grow with the root of a document's words, for ``favor`` of ``mix``."""
+    return F.sqrt(F.greatest("size", F.lit(1)))
+
+
 def source_targets(sizes: DataFrame, most: int = MOST_COPIES) -> DataFrame:
     """Add ``target`` to rows of ``source``, ``weight``, ``source_size``.
 
     With sources in order of how soon they reach their limit, the size given per unit of
     weight is the highest of the levels that each would have if all before it were full.
+    Sources of weight 0 get none.
     """
     limit = F.col("source_size") * most
-    ordered = Window.orderBy(limit / F.col("weight"), "source")
+    ordered = Window.orderBy(F.try_divide(limit, F.col("weight")).asc_nulls_last(), "source")
     before, every = ordered.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     left = F.sum("source_size").over(every) - F.coalesce(F.sum(limit).over(before), F.lit(0))
-    level = left / (F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0)))
+    level = F.try_divide(left, F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0)))
+    share = F.least(limit.cast("double"), F.max("__level").over(every) * F.col("weight"))
     return (
         sizes.withColumn("__level", level)
-        .withColumn("target", F.least(limit.cast("double"), F.max("__level").over(every) * F.col("weight")))
+        .withColumn("target", F.when(F.col("weight") > 0, share).otherwise(0.0))
         .drop("__level")
     )
 
@@ -101,10 +109,11 @@ def mixing_plan(documents: DataFrame, weights: DataFrame, most: int = MOST_COPIE
     return saved(plan.join(last_one, F.col("__source").eqNullSafe(F.col("__s")), "left").drop("__s"), "plan")
 
 
-def _sampled() -> Column:
-    """Whether a document ranks within its source's sample."""
-    at_end = (F.col("rank") == F.col("end_rank")) & (F.col("doc_id") <= F.col("end_id"))
-    return (F.col("rank") < F.col("end_rank")) | F.coalesce(at_end, F.lit(False))
+def _sampled(document: str = "", plan: str = "") -> Column:
+    """Whether a document ranks within its source's sample; the arguments come before the column names."""
+    rank, end = F.col(f"{document}rank"), F.col(f"{plan}end_rank")
+    at_end = (rank == end) & (F.col("doc_id") <= F.col(f"{plan}end_id"))
+    return (rank < end) | F.coalesce(at_end, F.lit(False))
 
 
 def mix(
@@ -117,16 +126,18 @@ def mix(
     under one doc_id are taken alike, and so are rows without doc_id.  Columns of
     ``documents`` with the new names are replaced.
     """
-    new = ("size", "rank", "source_size", "target", "copies")
+    new = ("size", "source_size", "target", "copies")
+    words, odds = n_words(F.col("text")), F.lit(1.0) if favor is None else favor
+    sizes = documents.select("doc_id", "source", words.alias("size")).withColumn("rank", rank(F.col("doc_id"), odds, seed))
+    plan = mixing_plan(saved(sizes, "sizes"), weights, most).select(F.struct("*").alias("__plan"))
     given = documents.drop(*new)
-    sized = given.withColumn("size", n_words(F.col("text"))).withColumn(
-        "rank", rank(F.col("doc_id"), F.lit(1.0) if favor is None else favor, seed)
+    sized = given.withColumn("size", words).withColumn("__rank", rank(F.col("doc_id"), odds, seed))
+    joined = sized.join(plan, F.col("source").eqNullSafe(F.col("__plan.__source")), "left")
+    extra = _sampled("__", "__plan.") | F.coalesce(F.col("doc_id") == F.col("__plan.last_id"), F.lit(False))
+    copies = F.least(F.col("__plan.copies") + extra.cast("bigint"), F.lit(most)).cast("int")
+    return joined.select(
+        *given.columns, "size", "__plan.source_size", "__plan.target", F.coalesce(copies, F.lit(0)).alias("copies")
     )
-    plan = mixing_plan(saved(sized.select("doc_id", "source", "size", "rank"), "sizes"), weights, most)
-    extra = _sampled() | F.coalesce(F.col("doc_id") == F.col("last_id"), F.lit(False))
-    copies = F.least(F.col("copies") + extra.cast("bigint"), F.lit(most)).cast("int")
-    joined = sized.join(plan, F.col("source").eqNullSafe(F.col("__source")), "left")
-    return joined.select(*given.columns, "size", "source_size", "target", F.coalesce(copies, F.lit(0)).alias("copies"))
 
 
 def cycled_weights(documents: DataFrame, cycle: int = 3) -> DataFrame:

@@ -87,7 +87,11 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def fit(x: np.ndarray, y: np.ndarray) -> dict:
-    """Train the two layers by stochastic gradient descent and set their temperature."""
+    """Train the two layers by stochastic gradient descent and set their temperature.
+
+    The temperature is set on a fifth of the rows, from which the layers do not learn; with
+    less than 50 rows, all rows serve both ends.
+    """
     rng = np.random.default_rng(9)
     order = rng.permutation(len(x))
     held, learned = (order[::5], np.setdiff1d(order, order[::5])) if len(order) >= 50 else (order, order)

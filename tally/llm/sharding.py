@@ -10,7 +10,7 @@ and the seed can work out where the row is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame
@@ -42,12 +42,24 @@ def permuted(number: Column, rows: int, seed: int = 0) -> Column:
         start = F.struct((n % width).alias("x"), F.floor(n / width).alias("y"))
         return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda cell: cell["y"] * width + cell["x"])
 
-    # Each number outside the corpus is met once at most, so this many repeats are always enough.
     spare = width * height - rows
     if not spare:
         return once(number)
-    walk = lambda n, i: F.when(n < rows, n).otherwise(once(n))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(spare)), once(number), walk)
+
+    def walk(place: Column, steps: int) -> Column:
+        """Repeat up to ``steps`` times for the numbers outside; the others take no step."""
+        todo = F.when(place < rows, F.array().cast("array<int>")).otherwise(F.sequence(F.lit(1), F.lit(steps)))
+        return F.aggregate(todo, place, lambda n, i: F.when(n < rows, n).otherwise(once(n)))
+
+    # Each number outside the corpus is met once at most, so ``spare`` repeats are always enough,
+    # and nearly always the first few.
+    few = _bound(once(number), lambda n: walk(n, min(spare, 4)))
+    return _bound(few, lambda n: walk(n, spare))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def assign_shards(df: DataFrame, order: Sequence[str], shards: int, seed: int = 0) -> DataFrame:

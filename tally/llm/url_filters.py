@@ -3,6 +3,7 @@
 Every rule is a regular expression over a URL's host and path, with the words that any
 matching URL must contain.  A rule is filed under the one of its words that the fewest URLs
 have.  Each URL's words fetch the rules filed under them, and only those expressions run.
+A rule that asks for no whole word in small ASCII letters or digits is tried on every URL.
 
 Site rules name a host, with all its subdomains, and the start of a path; the longest that
 fits a URL decides.  Where none fits, a phrase rule on the host name may block the URL;
@@ -35,8 +36,14 @@ class Rule:
 
 
 def site_rule(verdict: str, site: str) -> Rule:
-    """A rule for a host, its subdomains and the start of their paths, written like ``example.com/en/``."""
+    """A rule for a host, its subdomains and the start of their paths, written like ``example.com/en/``.
+
+    Without a slash it fits every path, none included.
+    """
     host, slash, path = site.partition("/")
+    host = host.translate(str.maketrans(_CAPITALS, _SMALL))
+    if not slash:
+        return Rule(verdict, rf"^(?:[^/]*\.)?\Q{host}\E(?:/|$)", tuple(re.findall("[a-z0-9]+", host)), site)
     # The last run of letters may go on in the URL, unless the rule itself ends it.
     whole = re.findall(r"[a-z0-9]+(?=[^a-z0-9])", (host + slash + path).translate(str.maketrans(_CAPITALS, _SMALL)))
     return Rule(verdict, rf"^(?:[^/]*\.)?\Q{host}{slash}{path}\E", tuple(whole), site)
@@ -83,8 +90,11 @@ def _rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
 
 
 def rule_index(words: DataFrame, rules: DataFrame) -> DataFrame:
-    """File each rule under the one of its words that occurs in the fewest URLs (``word`` rows)."""
-    needed = rules.select("pattern", F.explode("words").alias("word"))
+    """File each rule under the one of its words that occurs in the fewest URLs (``word`` rows).
+
+    Rules without words are filed under the empty word, which every URL has.
+    """
+    needed = rules.select("pattern", F.explode(F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit("")))).alias("word"))
     counts = words.join(needed.select("word").distinct(), "word", "left_semi").groupBy("word").count()
     rarest = F.min_by("word", F.struct(F.coalesce("count", F.lit(0)), "word")).alias("word")
     filed = needed.join(counts, "word", "left").groupBy("pattern").agg(rarest)
@@ -99,14 +109,17 @@ def judge_urls(df: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFr
     new = ("host", "path", "rule", "verdict")
     given = df.drop(*new).select("*", host_of(df[url]).alias("host"), path_of(df[url]).alias("path"))
     address = F.concat("host", "path").alias("address")
-    words = F.array_distinct(F.split(F.translate(address, _CAPITALS, _SMALL), "[^a-z0-9]+"))
+    words = F.filter(F.array_distinct(F.split(F.translate(address, _CAPITALS, _SMALL), "[^a-z0-9]+")), lambda w: w != "")
+    if not all(r.words for r in rules):
+        words = F.array_append(words, "")
     worded = given.select(address, F.explode(words).alias("word"))
     index = rule_index(worded, _rule_table(df.sparkSession, rules))
     fitting = worded.join(index, "word").where("address RLIKE pattern")
     # Site rules before others, then the longest; at equal length a block wins.
     order = F.struct(F.col("rule").isNotNull(), F.length(F.coalesce("rule", "pattern")), "verdict", "rule")
     judged = fitting.groupBy("address").agg(F.max_by(F.struct("rule", "verdict"), order).alias("found"))
-    joined = given.withColumn("address", address).join(judged, "address", "left")
-    return joined.select(
-        *given.columns, F.col("found.rule").alias("rule"), F.coalesce("found.verdict", F.lit("allow")).alias("verdict")
+    judged = judged.select(F.col("address").alias("__address"), F.col("found").alias("__found"))
+    found = F.col("__found")
+    return given.join(judged, address == F.col("__address"), "left").select(
+        *given.columns, found["rule"].alias("rule"), F.coalesce(found["verdict"], F.lit("allow")).alias("verdict")
     )

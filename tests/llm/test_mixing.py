@@ -49,6 +49,26 @@ def test_favoured_documents_are_taken_more_often(spark):
     assert taken[True] > 1.3 * taken[False] > 0
 
 
+def test_long_texts_are_favoured_and_targets_kept(spark):
+    d = table(spark, ["word " * (4 if i % 2 else 100) for i in range(4000)], lambda i: "ab"[i % 8 > 5])
+    d = d.selectExpr("*", "1 AS rank", "2 AS gap", "3 AS size", "4 AS end_id")
+    rows = mixing.mix(d, mixing.cycled_weights(d), favor=mixing.long_texts()).collect()
+    assert {(r.rank, r.gap, r.end_id) for r in rows} == {(1, 2, 4)} and {r["size"] for r in rows} == {4, 100}
+    taken = Counter((r["size"], r.copies > 0) for r in rows if r.source == "a")
+    assert taken[100, True] / taken[100, False] > 2 * taken[4, True] / taken[4, False]
+    for source in "ab":
+        of = [r for r in rows if r.source == source]
+        assert abs(sum(r["size"] * r.copies for r in of) - of[0].target) <= 100
+
+
+def test_sources_without_weight_get_nothing(spark):
+    d = table(spark, ["one two three"] * 30)
+    weights = spark.createDataFrame([("s0", 0), ("s1", 1), ("s2", 2)], "source string, weight int")
+    rows = mixing.mix(d, weights).collect()
+    assert {r.source: round(r.target) for r in rows} == {"s0": 0, "s1": 30, "s2": 60}
+    assert not any(r.copies for r in mixing.mix(d, weights.withColumn("weight", F.lit(0))).collect())
+
+
 def test_odd_rows(spark, odd_documents):
     rows = mixing.mix(odd_documents, mixing.cycled_weights(odd_documents)).collect()
     assert len(rows) == odd_documents.count()

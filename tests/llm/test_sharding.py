@@ -11,6 +11,10 @@ def test_places_are_a_permutation(spark):
     for rows in (1, 2, 3, 10, 97, 1000):
         places = [r[0] for r in spark.range(rows).select(permuted(F.col("id"), rows, 5)).collect()]
         assert sorted(places) == list(range(rows))
+    # With billions of rows, a few are moved to one of thousands of spare cells first.
+    many = 3_000_000_019
+    sample = spark.range(0, many, many // 20_000).select(permuted(F.col("id"), many, 5).alias("place"))
+    assert sample.distinct().count() == sample.where(f"place BETWEEN 0 AND {many - 1}").count() == sample.count()
     assert sum(i == p for i, p in enumerate(places)) < 20  # of 1000: hardly any row stays in place
 
 

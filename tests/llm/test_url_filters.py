@@ -38,3 +38,12 @@ def test_phrase_rules_give_way_to_site_rules(spark):
     found = url_filters.judge_urls(d, rules).orderBy("page_id").collect()
     assert [r.verdict for r in found] == ["block", "allow", "allow", "allow"]
     assert url_filters.judge_urls(d.limit(0), rules).count() == 0
+
+
+def test_rules_without_words_and_extra_columns(spark):
+    urls = ["http://x.com", "http://x.com/a", "http://x.comx/", "http://x.日本/", "http://x.org/日本", "http://y.日本"]
+    d = spark.createDataFrame([(i, u, 7, 8) for i, u in enumerate(urls)], "page_id int, url string, address int, found int")
+    rules = [url_filters.site_rule("block", "COM"), url_filters.site_rule("block", "日本/")]
+    found = url_filters.judge_urls(d, rules).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "block", "allow", "block", "allow", "allow"]
+    assert {(r.address, r.found) for r in found} == {(7, 8)}
