@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.batches import text_function
-from tally.llm.samples import sample_by_hash
+from tally.llm.samples import sample_each
 
 UNKNOWN = "und"
 #: Labelled texts that a model is fitted on, over all languages.
@@ -125,10 +125,7 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     if not totals:
         return None
     each = TRAINING_TEXTS // len(totals) + 1
-    shares = [sample_by_hash(labelled.where(F.col(label) == name), key, each, n) for name, n in totals]
-    chosen = shares[0]
-    for share in shares[1:]:
-        chosen = chosen.union(share)
+    chosen = sample_each(labelled, key, label, each, dict(map(tuple, totals)))
 
     def start():
         def work(batch: pa.Array) -> pa.Array:

@@ -17,3 +17,9 @@ def sample_by_hash(df: DataFrame, key: str, rows: int, total: int) -> DataFrame:
     if total <= rows:
         return df
     return df.where(F.pmod(F.xxhash64(key, F.lit(11)), F.lit(_SCALE)) < int(_SCALE * rows / total))
+
+
+def sample_each(df: DataFrame, key: str, group: str, rows: int, totals: dict[str, int]) -> DataFrame:
+    """About ``rows`` rows of each group, chosen as by ``sample_by_hash``; ``totals`` are the groups' sizes."""
+    limits = F.create_map(*(F.lit(v) for g, n in totals.items() for v in (g, min(_SCALE, int(_SCALE * rows / n)))))
+    return df.where(F.pmod(F.xxhash64(key, F.lit(11)), F.lit(_SCALE)) < limits[F.col(group)])
