@@ -29,15 +29,27 @@ from tally.sinks.staging import saved
 from tally.tables import read_table
 
 
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """Documents with all columns renamed but the used ones, so that operators can add theirs."""
+    return docs.select(*(F.col(c).alias(c if c in used else f"kept__{c}") for c in docs.columns))
+
+
+def _together(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` out of rows that come from ``_apart``."""
+    return rows.select(*(F.col(c if c in used else f"kept__{c}").alias(c) for c in docs.columns))
+
+
 def recognise_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is recognised by a model fitted on the labelled ones."""
     model = language_id.train(docs)
-    return language_id.predict(docs, model).where("accepted").select(docs.columns)
+    used = ("doc_id", "text")
+    return _together(language_id.predict(_apart(docs, *used), model).where("accepted"), docs, *used)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass every rule of the current policy."""
-    return quality_rules.ledger(docs).where(~quality_rules.rejected("v1")).select(docs.columns)
+    used = ("doc_id", "text")
+    return _together(quality_rules.ledger(_apart(docs, *used)).where(~quality_rules.rejected("v1")), docs, *used)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +64,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document as often as a mix of the corpus's own size takes it."""
-    mixed = mixing.mix(docs, mixing.cycled_weights(docs))
+    """Repeat each document as often as a mix of the corpus's own size takes it; long ones are favoured."""
+    used = ("doc_id", "text", "source")
+    mixed = mixing.mix(_apart(docs, *used), mixing.cycled_weights(docs), favor=mixing.long_texts()).where("copies > 0")
     copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return mixed.where("copies > 0").select(*docs.columns, copies.alias("__copy")).drop("__copy")
+    return _together(mixed.select("*", copies.alias("copy")), docs, *used)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
