@@ -27,11 +27,14 @@ import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 from tempfile import SpooledTemporaryFile
+from typing import TYPE_CHECKING
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:
+    import pandas as pd
+
 # The state of a conversation is the role of its last turn.
 START, SYSTEM, USER, ASSISTANT = range(4)
 #: After a user turn comes an assistant turn, after any other a user turn.
@@ -141,6 +144,8 @@ _FOUND = "conv string, gaps bigint, blank bigint, duplicate bigint, truncated bi
 
 
 def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import pandas as pd  # tasks need it, the driver does not
+
     names = [c.split()[0] for c in _FOUND.split(", ")]
     current = None
     for batch in batches:
@@ -234,6 +239,8 @@ def _edited(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
 
 
 def _turns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import pandas as pd  # tasks need it, the driver does not
+
     rows, size, place = [], 0, 0
     names = ["conv", "place", "edit", "role", "text"]
     for conv, edit, role, text in _edited(batches):
@@ -248,6 +255,8 @@ def _turns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import pandas as pd  # tasks need it, the driver does not
+
     rows, digest, separator = [], hashlib.sha256(), ""
     for conv, edit, role, text in _edited(batches):
         if edit:

@@ -42,8 +42,8 @@ def rank(key: Column, favor: Column, seed: int = 0) -> Column:
 
 
 def long_texts() -> Column:
-    """Inclusion odds that grow with the root of a document's words, for ``favor`` of ``mix``."""
-    return F.sqrt(F.greatest("size", F.lit(1)))
+    """Inclusion odds that grow with the root of a text's length in bytes, for ``favor`` of ``mix``."""
+    return F.sqrt(1 + F.coalesce(F.octet_length("text"), F.lit(0)))
 
 
 def source_targets(sizes: DataFrame, most: int = MOST_COPIES) -> DataFrame:
@@ -128,7 +128,7 @@ def mix(
     """
     new = ("size", "source_size", "target", "copies")
     words, odds = n_words(F.col("text")), F.lit(1.0) if favor is None else favor
-    sizes = documents.select("doc_id", "source", words.alias("size")).withColumn("rank", rank(F.col("doc_id"), odds, seed))
+    sizes = documents.select("doc_id", "source", words.alias("size"), rank(F.col("doc_id"), odds, seed).alias("rank"))
     plan = mixing_plan(saved(sizes, "sizes"), weights, most).select(F.struct("*").alias("__plan"))
     given = documents.drop(*new)
     sized = given.withColumn("size", words).withColumn("__rank", rank(F.col("doc_id"), odds, seed))
