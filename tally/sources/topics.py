@@ -10,9 +10,9 @@ folder of landed Parquet files read incrementally.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -20,6 +20,9 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, Str
 
 from tally.tables import read_table
 
+if TYPE_CHECKING:
+    import pandas as pd
+
 RECORD_SCHEMA = StructType(
     [
         StructField("key", BinaryType()),
