@@ -42,8 +42,13 @@ BATCH_BYTES = 1 << 33
 
 
 def messages(records: DataFrame, topic: str) -> DataFrame:
-    """One topic's records, each message once (batch).  Copies are equal in all columns."""
-    return records.filter(F.col("topic") == F.lit(topic)).distinct()
+    """One topic's records, each message once (batch).
+
+    Copies are equal in all columns.  With the payload among the columns compared, Spark drops
+    them by hashing instead of sorting; the key is only read where it is used.
+    """
+    compared = [c for c in RECORD_SCHEMA.fieldNames() if c != "key"]
+    return records.filter(F.col("topic") == F.lit(topic)).dropDuplicates(compared)
 
 
 def merge_offsets(seen: np.ndarray, offsets: np.ndarray) -> np.ndarray:
