@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.batches import text_function
-from tally.llm.samples import sample_each
+from tally.llm.samples import fit_in_task, sample_each
 
 UNKNOWN = "und"
 #: Labelled texts that a model is fitted on, over all languages.
@@ -140,14 +140,16 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     found = text_function(start, "struct<buckets: array<int>, counts: array<int>>")
     # Texts without a letter are never accepted, so they must not lower the thresholds.
     chosen = chosen.where(F.col(text).rlike(r"\p{L}"))
-    table = chosen.select(key, label, found(F.col(text)).alias("s")).select(key, label, "s.*").toArrow()
-    if not table.num_rows:
-        return None
-    table = table.sort_by(key).combine_chunks()
+    rows = chosen.select(key, label, found(F.col(text)).alias("s"))
+    rows = rows.select(key, F.col(label).alias("label"), "s.*")
     languages = [name for name, _ in totals]
-    buckets, counts = (table[c].to_numpy() for c in ("buckets", "counts"))
-    texts = [(b, (c / max(1, c.sum())).astype(np.float32)) for b, c in zip(buckets, counts)]
-    return fit(texts, np.array([languages.index(x) for x in table[label].to_pylist()]), languages)
+
+    def learn(sample: pa.StructArray) -> dict:
+        buckets, counts = (sample.field(c).to_numpy(zero_copy_only=False) for c in ("buckets", "counts"))
+        texts = [(b, (c / max(1, c.sum())).astype(np.float32)) for b, c in zip(buckets, counts)]
+        return fit(texts, np.array([languages.index(x) for x in sample.field("label").to_pylist()]), languages)
+
+    return fit_in_task(rows, key, learn)
 
 
 def predict(df: DataFrame, model: dict | None, text: str = "text") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.batches import text_function, utf8
-from tally.llm.samples import sample_by_hash
+from tally.llm.samples import fit_in_task, sample_by_hash
 from tally.llm.shingles import WindowHasher, join_words
 
 #: Labelled texts that a model is fitted on.
@@ -139,13 +139,15 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality", key:
 
     found = text_function(start, "struct<words: array<int>, forms: array<int>>")
     rows = documents.select(key, text).join(chosen, key).select(key, "label", found(F.col(text)).alias("s"))
-    table = rows.select(key, "label", "s.*").toArrow().sort_by(key)
-    if not len(table):
-        return None
-    texts = list(zip(table["words"].to_numpy(), table["forms"].to_numpy()))
-    vectors = word_vectors(texts)
-    net = fit(np.array([pool(*t, vectors) for t in texts], np.float64), table["label"].to_numpy().astype(np.float64))
-    return net | {"vectors": vectors}
+
+    def learn(sample: pa.StructArray) -> dict:
+        words, forms, marks = (sample.field(c).to_numpy(zero_copy_only=False) for c in ("words", "forms", "label"))
+        texts = list(zip(words, forms))
+        vectors = word_vectors(texts)
+        net = fit(np.array([pool(*t, vectors) for t in texts], np.float64), marks.astype(np.float64))
+        return net | {"vectors": vectors}
+
+    return fit_in_task(rows.select(key, "label", "s.*"), key, learn)
 
 
 def score(df: DataFrame, model: dict | None, text: str = "text", name: str = "score") -> DataFrame:
