@@ -27,6 +27,7 @@ MODULES = [
     "tally.plans.users",
     "tally.plans.ingest",
     "tally.plans.messages",
+    "tally.plans.publishing",
     "tally.streaming.jobs",
 ]
 

@@ -37,6 +37,7 @@ from tally.operators.sequences import RANGE, in_ranges, last_before, running_sum
 from tally.sinks.staging import saved
 from tally.sinks.warehouse import Warehouse
 from tally.sources.topics import read_topic
+from tally.tables import read_table
 
 PAYMENT_SCHEMA = StructType(
     [
@@ -500,6 +501,29 @@ def clickstream_sessions(msgs: DataFrame, gap: str = "30 minutes", ranges: int |
     return visits.drop("visit")
 
 
+def clickstream_funnel(records: DataFrame) -> DataFrame:
+    """Per day, the users who first viewed on it, and those of them who went on to click and then to purchase.
+
+    A step counts at the time of the step before it or any time later.  Only first and last
+    times matter, so records may hold copies and come in any order.
+    """
+    p = parse_json_messages(records, CLICK_SCHEMA)
+    event_time = parse_event_time("j.timestamp", "seconds", default=F.col("timestamp"))
+    events = p.select(F.col("j.user_id").alias("user_id"), F.col("j.event_type").alias("kind"), event_time.alias("at"))
+    ends = events.where("user_id IS NOT NULL AND kind IN ('view', 'purchase')").groupBy("user_id").agg(
+        F.min(F.when(F.col("kind") == "view", F.col("at"))).alias("viewed"),
+        F.max(F.when(F.col("kind") == "purchase", F.col("at"))).alias("purchased"),
+    )
+    clicks = events.where("user_id IS NOT NULL AND kind = 'click'").select("user_id", "at")
+    users = ends.where("viewed IS NOT NULL").join(clicks, "user_id", "left").groupBy("user_id", "viewed", "purchased").agg(
+        F.min(F.when(F.col("at") >= F.col("viewed"), F.col("at"))).alias("clicked")
+    )
+    return users.groupBy(F.to_date("viewed").alias("day")).agg(
+        F.count(F.lit(1)).alias("viewed"), F.count("clicked").alias("clicked"),
+        F.count_if(F.col("purchased") >= F.col("clicked")).alias("purchased"),
+    )
+
+
 # ---------------------------------------------------------------- Avro topics
 
 
@@ -787,6 +811,10 @@ def clickstream_sessions_job(spark: SparkSession, folder: str, gap: str = "30 mi
     return clickstream_sessions(read_topic(spark, folder, "clickstream-topic"), gap)
 
 
+def clickstream_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
+    return clickstream_funnel(read_table(spark, folder, "topic_messages").where("topic = 'clickstream-topic'"))
+
+
 def temperature_alerts_job(spark: SparkSession, folder: str, threshold: float = 30.0) -> DataFrame:
     return temperature_alerts(nested_sensor_messages(read_topic(spark, folder, "sensors")), threshold)
 
@@ -813,22 +841,16 @@ def order_stream_windowed_revenue_job(spark: SparkSession, folder: str) -> DataF
 
 def orders_with_streamed_job(spark: SparkSession, folder: str) -> DataFrame:
     """The batch-loaded orders plus the orders decoded from the order stream, as one bag."""
-    from tally.tables import read_table
-
     batch = read_table(spark, folder, "paper_orders").select(*[F.col(n).cast(t) for n, t in ORDER_COLUMNS])
     streamed = _orders(spark, folder).select(*[n for n, _ in ORDER_COLUMNS])
     return batch.unionByName(streamed)
 
 
 def encode_orders_avro_job(spark: SparkSession, folder: str) -> DataFrame:
-    from tally.tables import read_table
-
     return _storing_rejects(encode_orders(read_table(spark, folder, "paper_orders")), "unencodable_orders")
 
 
 def publish_users_versioned_job(spark: SparkSession, folder: str, schema_id: int = 1) -> DataFrame:
-    from tally.tables import read_table
-
     return publish_users_versioned(read_table(spark, folder, "app_users"), schema_id)
 
 
@@ -982,6 +1004,17 @@ SELECT sensor_id, CAST(n AS INTEGER) AS alert_order, CAST(episode AS BIGINT) AS
 FROM c WHERE hit GROUP BY sensor_id, n, episode
 """
 
+CLICKSTREAM_FUNNEL_SQL = f"""
+WITH e AS (SELECT try_cast(j->>'user_id' AS BIGINT) AS user_id, j->>'event_type' AS kind,
+                  coalesce(make_timestamp(try_cast(j->>'timestamp' AS BIGINT) * 1000000), timestamp AT TIME ZONE 'UTC') AS happened
+           FROM {_json_topic('clickstream-topic', ('user_id', 'timestamp'))}),
+v AS (SELECT user_id, min(happened) AS happened FROM e WHERE kind = 'view' AND user_id IS NOT NULL GROUP BY user_id),
+c AS (SELECT v.user_id, min(e.happened) AS happened FROM v JOIN e ON e.user_id = v.user_id AND e.kind = 'click' AND e.happened >= v.happened GROUP BY 1),
+p AS (SELECT DISTINCT c.user_id FROM c JOIN e ON e.user_id = c.user_id AND e.kind = 'purchase' AND e.happened >= c.happened)
+SELECT CAST(v.happened AS DATE) AS day, COUNT(*) AS viewed, COUNT(c.user_id) AS clicked, COUNT(p.user_id) AS purchased
+FROM v LEFT JOIN c ON c.user_id = v.user_id LEFT JOIN p ON p.user_id = v.user_id GROUP BY 1
+"""
+
 CLICKSTREAM_SESSIONS_SQL = f"""
 WITH e AS (SELECT try_cast(j->>'user_id' AS BIGINT) AS user_id, j->>'event_type' AS kind, partition, "offset",
                   coalesce(make_timestamp(try_cast(j->>'timestamp' AS BIGINT) * 1000000), timestamp AT TIME ZONE 'UTC') AS happened

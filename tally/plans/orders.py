@@ -460,6 +460,26 @@ def order_account_monthly_revenue(orders: DataFrame) -> DataFrame:
     return orders.groupBy("account_id", month).agg(F.sum("total_amt_usd").alias("revenue"), F.count(F.lit(1)).alias("orders"))
 
 
+def account_cohort_retention(orders: DataFrame) -> DataFrame:
+    """How many of the accounts that first ordered in a month ordered in each later one, and for how much.
+
+    One row per cohort and month with orders of it; ``months_since`` is 0 in the cohort's own
+    month.  Orders without account or time are left out.
+    """
+    month = F.trunc("occurred_at", "month").alias("month")
+    monthly = orders.where("account_id IS NOT NULL AND occurred_at IS NOT NULL").groupBy("account_id", month)
+    # The windows go over an account's months and a cohort's months, never over orders.
+    first = F.min("month").over(Window.partitionBy("account_id")).alias("cohort")
+    active = monthly.agg(F.sum("total_amt_usd").alias("revenue")).select("month", "revenue", first)
+    since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    cohorts = active.groupBy("cohort", since).agg(F.count(F.lit(1)).alias("active_accounts"), F.sum("revenue").alias("revenue"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_accounts"))).over(Window.partitionBy("cohort"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort", "months_since", "cohort_size", "active_accounts",
+        (F.col("active_accounts") / F.col("cohort_size")).alias("retention"), "revenue",
+    )
+
+
 def events_by_account_channel(events: DataFrame) -> DataFrame:
     return (
         events.groupBy("account_id", "channel")
@@ -594,6 +614,10 @@ def order_account_monthly_revenue_job(spark: SparkSession, folder: str) -> DataF
     return order_account_monthly_revenue(_orders(spark, folder))
 
 
+def account_cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return account_cohort_retention(_orders(spark, folder))
+
+
 def events_by_account_channel_job(spark: SparkSession, folder: str) -> DataFrame:
     return events_by_account_channel(read_table(spark, folder, "web_events"))
 
@@ -849,7 +873,7 @@ def order_kpi_reports(spark: SparkSession, folder: str, warehouse, out_dir: str)
     from tally.functions.json import to_json_records
     from tally.plans.replication import replicate_order_tables
 
-    replicate_order_tables(spark, folder, warehouse)
+    replicate_order_tables(lambda table: read_table(spark, folder, table), warehouse)
     t = {name: warehouse.table(name) for name in ["paper_orders", "accounts", "sales_reps", "sales_regions", "web_events"]}
     kpis = {
         "revenue_by_product_type": revenue_by_product_type(t["paper_orders"]),
@@ -897,6 +921,16 @@ SELECT coalesce(t.channel, c.channel) AS channel, coalesce(total_events, 0) AS t
 FROM t FULL JOIN c ON t.channel = c.channel
 """
 
+ACCOUNT_COHORT_RETENTION_SQL = """
+WITH o AS (SELECT account_id, date_trunc('month', occurred_at AT TIME ZONE 'UTC') AS month, total_amt_usd
+           FROM (SELECT DISTINCT ON (id) * FROM paper_orders) WHERE account_id IS NOT NULL AND occurred_at IS NOT NULL),
+c AS (SELECT account_id, min(month) AS cohort FROM o GROUP BY account_id),
+s AS (SELECT cohort, COUNT(*) AS accounts FROM c GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, accounts AS cohort_size,
+       COUNT(DISTINCT account_id) AS active_accounts, COUNT(DISTINCT account_id) / accounts AS retention, SUM(total_amt_usd) AS revenue
+FROM o JOIN c USING (account_id) JOIN s USING (cohort) GROUP BY cohort, month, accounts
+"""
+
 ORDER_ACCOUNT_MONTHLY_REVENUE_SQL = """
 SELECT account_id, CAST(date_trunc('month', occurred_at AT TIME ZONE 'UTC') AS DATE) AS month, SUM(total_amt_usd) AS revenue, COUNT(*) AS orders
 FROM (SELECT DISTINCT ON (id) * FROM paper_orders) GROUP BY 1, 2

@@ -9,12 +9,15 @@ the source, so running it twice leaves the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.functions.text import truncate_strings
 from tally.operators.filters import filter_not_null
 from tally.operators.relational import distinct_rows
 from tally.sinks.warehouse import Warehouse
+from tally.sources.jdbc import Database
 from tally.tables import read_table
 
 ORDER_TABLES = ["paper_orders", "sales_regions", "sales_reps", "web_events", "accounts"]
@@ -54,19 +57,22 @@ def replicated(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return replicate_table(read_table(spark, folder, table), table)
 
 
-def replicate_order_tables(
-    spark: SparkSession, folder: str, warehouse: Warehouse, tables=ORDER_TABLES
-) -> DataFrame:
-    """Replace each warehouse table with its cleaned source; return rows written per table."""
+def replicate_order_tables(read: Callable[[str], DataFrame], warehouse: Warehouse, tables=ORDER_TABLES) -> DataFrame:
+    """Replace each warehouse table with its cleaned source, as ``read`` gives it by name; return rows written per table."""
     counts = []
     for table in tables:
-        written = warehouse.write(replicate_table(read_table(spark, folder, table), table), table, mode="overwrite")
+        written = warehouse.write(replicate_table(read(table), table), table, mode="overwrite")
         counts.append((table, written.count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return warehouse.spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def replicate_from_database(database: Database, warehouse: Warehouse, slices: int = 64) -> DataFrame:
+    """Copy the tables out of their database, each read in ``slices`` by id."""
+    return replicate_order_tables(lambda table: database.table(table, "id", slices), warehouse)
 
 
 def replicate_order_tables_job(spark: SparkSession, folder: str) -> DataFrame:
-    return replicate_order_tables(spark, folder, Warehouse.default(spark, "orders_wh"))
+    return replicate_order_tables(lambda table: read_table(spark, folder, table), Warehouse.default(spark, "orders_wh"))
 
 
 REPLICATE_ORDER_TABLES_SQL = r"""

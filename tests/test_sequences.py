@@ -51,6 +51,8 @@ def test_sequences_carry_over_ranges(spark):
     [
         (m.sensor_alert_episodes_job, m.SENSOR_ALERT_EPISODES_SQL),
         (m.clickstream_sessions_job, m.CLICKSTREAM_SESSIONS_SQL),
+        (m.clickstream_funnel_job, m.CLICKSTREAM_FUNNEL_SQL),
+        (o.account_cohort_retention_job, o.ACCOUNT_COHORT_RETENTION_SQL),
         (o.order_channel_attribution_job, o.ORDER_CHANNEL_ATTRIBUTION_SQL),
         (o.order_account_monthly_revenue_job, o.ORDER_ACCOUNT_MONTHLY_REVENUE_SQL),
         (q.order_integrity_checks_job, q.ORDER_INTEGRITY_CHECKS_SQL),
@@ -83,3 +85,16 @@ def test_visits_end_after_exactly_the_gap(spark):
     documents = [{"user_id": 1, "event_type": "view", "timestamp": s} for s in seconds]
     visits = m.clickstream_sessions(_records(spark, "clickstream-topic", documents), ranges=3).orderBy("started").collect()
     assert [(r.events, r.views, (r.ended - r.started).seconds) for r in visits] == [(2, 2, 1799), (1, 1, 0), (2, 2, 1)]
+
+
+def test_funnel_steps_follow_each_other(spark):
+    # Made-up clicks: (user, event, epoch seconds), out of order and one of them sent twice.
+    steps = [
+        (1, "purchase", 30), (1, "click", 20), (1, "view", 10), (1, "view", 10),
+        (2, "click", 5), (2, "view", 10), (2, "purchase", 40),
+        (3, "view", 10), (3, "click", 10), (3, "purchase", 10),
+        (4, "view", 86_400), (4, "purchase", 86_401), (4, "click", 86_402),
+        (5, "click", 1), (None, "view", 1),
+    ]
+    found = m.clickstream_funnel(_records(spark, "clickstream-topic", [{"user_id": u, "event_type": e, "timestamp": t} for u, e, t in steps]))
+    assert [tuple(r)[1:] for r in found.orderBy("day").collect()] == [(3, 2, 2), (1, 1, 0)]
