@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from tally.functions.text import parse_flag
 from tally.operators.filters import filter_date_range
 from tally.operators.relational import top_n
 from tally.session import work_path
-from tally.sinks.files import write_snapshot
+from tally.sinks.files import write_json, write_snapshot
+from tally.sinks.staging import saved
 from tally.sinks.tables import TableStore
 from tally.sinks.warehouse import Warehouse, materialize
 from tally.tables import read_table
@@ -93,13 +95,17 @@ def ingest_opportunities(raw: DataFrame, warehouse: Warehouse, table: str, as_of
 
     Rows are shuffled by day so each task writes whole day folders, and sorted
     by region then salesperson inside each folder so Parquet statistics prune
-    on those columns.
+    on those columns.  The report is also kept, in the table ``<table>_load_report``.
     """
     rows = validate_landed(raw)
     typed = type_opportunities(raw, as_of)
     stored = warehouse.write(typed, table, mode="overwrite", partition_by=["date"], sort_within=["region", "salesperson"])
     stored = stored.select(*OPPORTUNITY_COLUMNS)
-    return LoadReport(rows=rows, columns=len(stored.columns), schema=stored.schema, table=stored)
+    report = LoadReport(rows=rows, columns=len(stored.columns), schema=stored.schema, table=stored)
+    summary = [(table, report.rows, report.columns, report.schema.simpleString(), as_of)]
+    kinds = "table_name string, row_count bigint, column_count int, table_schema string, loaded_at timestamp"
+    warehouse.write(warehouse.spark.createDataFrame(summary, kinds), f"{table}_load_report")
+    return report
 
 
 def _now() -> dt.datetime:
@@ -225,6 +231,52 @@ def clean_opportunities(opps: DataFrame) -> DataFrame:
     return opps.select(*OPPORTUNITY_COLUMNS)
 
 
+# ---------------------------------------------------------------- uploaded files
+
+#: The header of an uploaded file names the table's columns in words.
+UPLOAD_HEADER = {c.replace("_", " ").title(): c for c in OPPORTUNITY_COLUMNS}
+
+
+def read_uploaded_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An uploaded opportunities CSV as the landed text columns; revenues are numbers.
+
+    Quoted texts may hold commas, doubled quotes and line breaks.  An empty field is null.  A
+    wrong header, a row of another length or a revenue that is no number stops the job that reads it.
+    """
+    number = lambda c: isinstance(OPPORTUNITY_SCHEMA[c].dataType, DoubleType)
+    schema = StructType([StructField(h, DoubleType() if number(c) else StringType()) for h, c in UPLOAD_HEADER.items()])
+    reader = spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+    rows = reader.option("multiLine", True).option("escape", '"').csv(path)
+    return rows.select(*((F.col(h) if number(c) else F.nullif(F.col(h), F.lit(""))).alias(c) for h, c in UPLOAD_HEADER.items()))
+
+
+def report_upload(
+    spark: SparkSession, path: str, warehouse: Warehouse, exports: str, as_of: dt.datetime | None = None, start=None, end=None
+) -> DataFrame:
+    """Load an uploaded CSV into the warehouse and write four reports on it as JSON records under ``exports``.
+
+    ``start`` and ``end`` bound the reports' dates.  Returns one row per report: ``report_name``,
+    ``row_count`` and total ``revenue``.  If the file can't be loaded, no report is written.
+    """
+    landed = saved(read_uploaded_csv(spark, path), "uploaded_opportunities")
+    opps = ingest_opportunities(landed, warehouse, "uploaded_opportunities", as_of or _now()).table
+    reports = {
+        "revenue_by_salesperson": (revenue_by_salesperson(opps, start, end), "total_revenue"),
+        "lead_count_by_region": (lead_count_by_region(opps, start, end), "total_revenue"),
+        "top_leads": (top_leads(opps, start, end), "forecasted_monthly_revenue"),
+        "monthly_revenue": (monthly_revenue(opps, start, end), "total_revenue"),
+    }
+    totals = []
+    for name, (report, revenue) in reports.items():
+        written = spark.read.schema(report.schema).json(write_json(report, f"{exports}/{name}"))
+        totals.append(
+            written.agg(F.count(F.lit(1)).alias("row_count"), F.sum(revenue).alias("revenue")).select(
+                F.lit(name).alias("report_name"), "row_count", "revenue"
+            )
+        )
+    return reduce(DataFrame.union, totals)
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 

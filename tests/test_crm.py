@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,45 @@ def test_above_average_keeps_equal(spark):
     ])
     got = [(r.month, r.monthly_revenue) for r in crm.above_average_months(crm.type_opportunities(raw, AS_OF)).collect()]
     assert got == [(2, 20.0), (3, 30.0)]
+
+
+def _upload(folder, *lines, header=",".join(crm.UPLOAD_HEADER)):
+    with open(f"{folder}/upload.csv", "w", newline="") as file:
+        file.write("\n".join([header, *lines]) + "\n")
+    return f"{folder}/upload.csv"
+
+
+def test_uploaded_csv_keeps_text(spark, scratch):
+    # A made-up upload with a comma, quotes, a line break, a backslash and outer spaces in its texts.
+    path = _upload(scratch, '7/4/2016," Ann ","Say ""hi"", twice\nor \\ more",S,"",1/2/2017,10.5,1 - Lead,2,TRUE,,')
+    (row,) = crm.read_uploaded_csv(spark, path).collect()
+    assert (row.salesperson, row.lead_name, row.region) == (" Ann ", 'Say "hi", twice\nor \\ more', None)
+    assert (row.forecasted_monthly_revenue, row.weighted_revenue, row.active_opportunity) == (10.5, 2.0, None)
+
+
+def test_upload_reports_cover_the_dates_asked_for(spark, scratch):
+    path = _upload(
+        scratch, "7/4/2016,Ann,L1,S,East,,10,1 - Lead,2,TRUE,,", "7/5/2016,Bo,,S,East,,5,1 - Lead,2,,,", "8/1/2016,Cy,L3,S,West,,1,1 - Lead,2,,,"
+    )
+    found = crm.report_upload(spark, path, Warehouse.default(spark, "crm_uploads"), f"{scratch}/reports", AS_OF, end=dt.date(2016, 7, 31))
+    assert {tuple(r) for r in found.collect()} == {
+        ("revenue_by_salesperson", 2, 15.0), ("lead_count_by_region", 1, 15.0), ("top_leads", 2, 15.0), ("monthly_revenue", 1, 15.0)
+    }
+    leads = [r.value for r in spark.read.text(f"{scratch}/reports/top_leads").collect()]
+    assert '{"lead_name":null,"salesperson":"Bo","forecasted_monthly_revenue":5.0}' in leads
+    report = spark.table("crm_uploads.uploaded_opportunities_load_report").first()
+    assert (report.row_count, report.column_count, report.loaded_at) == (3, 12, AS_OF)
+
+
+@pytest.mark.parametrize("line", ["2016-07-04,A,,,,,1,1,1,,,", "7/4/2016,A,,,,,much,1,1,,,", "7/4/2016,A"])
+def test_failed_upload_writes_nothing(spark, scratch, line):
+    wh = Warehouse.default(spark, "crm_failed_uploads")
+    with pytest.raises(Exception):
+        crm.report_upload(spark, _upload(scratch, line), wh, f"{scratch}/reports", AS_OF)
+    assert not wh.exists("uploaded_opportunities") and not os.path.exists(f"{scratch}/reports")
+
+
+def test_upload_with_another_header_is_refused(spark, scratch):
+    header = ",".join(reversed(crm.UPLOAD_HEADER))
+    with pytest.raises(Exception, match="(?i)header"):
+        crm.read_uploaded_csv(spark, _upload(scratch, "7/4/2016,A,,,,,1,1,1,,,", header=header)).collect()
