@@ -32,7 +32,7 @@ from tally.llm.batches import text_function
 SPLIT = r" ?{letter}+| ?{digit}+|'s|'t|'re|'ve|'m|'ll|'d| ?{sign}+|\s+(?!\S)|\s+"
 
 #: Encoded words that a task remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 48
 
 
