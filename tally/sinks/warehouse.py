@@ -28,10 +28,16 @@ class Warehouse:
 
         Each application writes its own folders, so replacing a table only
         ever replaces files this application wrote; pass an explicit
-        location to keep a warehouse across applications.
+        location to keep a warehouse across applications.  Where a lasting
+        metastore has a database of this name elsewhere, the new one also
+        bears the application's id.
         """
         app = spark.sparkContext.applicationId
-        wh = cls(spark, database, work_path(spark, "warehouse", app, database))
+        location = work_path(spark, "warehouse", app, database)
+        if spark.catalog.databaseExists(database):
+            if not spark.catalog.getDatabase(database).locationUri.endswith(f"/{app}/{database}"):
+                database = f"{database}_{app}".replace("-", "_").lower()
+        wh = cls(spark, database, location)
         wh.ensure()
         return wh
 

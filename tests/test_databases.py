@@ -89,3 +89,11 @@ def test_published_messages_decode_to_their_rows(spark, odd):
     read, bad = read_versioned_users(held.where("topic = 'users-topic'"))
     assert bad.count() == 0 and read.select("id", "name", "email").exceptAll(users.select("id", "name", "email")).count() == 0
     assert read.count() == users.distinct().count()
+
+
+def test_a_database_of_another_application_is_left_alone(spark, scratch):
+    earlier = Warehouse(spark, "kept_shop", f"{scratch}/kept_shop")
+    earlier.write(spark.range(3), "orders")
+    for rows in (5, 7):
+        Warehouse.default(spark, "kept_shop").write(spark.range(rows), "orders")
+    assert earlier.table("orders").count() == 3 and Warehouse.default(spark, "kept_shop").table("orders").count() == 7
