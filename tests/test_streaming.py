@@ -14,7 +14,7 @@ from tally.sinks.tables import TableStore
 from tally.sinks.warehouse import Warehouse
 from tally.sources.topics import messages as topic_messages
 from tally.sources.topics import RECORD_SCHEMA, merge_offsets, stream_messages, topic_stream
-from tally.streaming import ecommerce, orders, payments, sensors
+from tally.streaming import ecommerce, jobs, orders, payments, sensors
 from tests.oracle import assert_rows_match, rows_of
 
 
@@ -285,3 +285,23 @@ def test_decoded_order_stream_keeps_rejects_and_resumes(spark, scratch, sf0001):
     same = lambda a, b: a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert same(stored.where("reason IS NULL").drop("reason"), rows.drop("arrived_at"))
     assert same(stored.where("reason IS NOT NULL").select("partition", "offset", "reason"), rejects)
+
+
+@pytest.fixture(scope="module")
+def topic_folder(spark, sf0001, tmp_path_factory):
+    """A data folder whose topic table is a folder of two files."""
+    base = str(tmp_path_factory.mktemp("folder"))
+    spark.read.parquet(f"{sf0001}/topic_messages.parquet").repartition(2).write.parquet(f"{base}/topic_messages.parquet")
+    return base
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda spark, folder: jobs.high_value_users_stream_job(spark, folder, threshold=1),
+    ],
+)
+def test_topic_table_may_be_a_folder_of_files(spark, sf0001, topic_folder, job):
+    want = rows_of(job(spark, sf0001))
+    assert want
+    assert_rows_match(rows_of(job(spark, topic_folder)), want)
