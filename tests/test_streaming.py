@@ -301,6 +301,7 @@ def topic_folder(spark, sf0001, tmp_path_factory):
         lambda spark, folder: jobs.high_value_users_stream_job(spark, folder, threshold=1),
         jobs.order_stream_batch_reports_job,
         jobs.sensor_alert_fan_out_job,
+        jobs.running_product_revenue_stream_job,
     ],
 )
 def test_topic_table_may_be_a_folder_of_files(spark, sf0001, topic_folder, job):
