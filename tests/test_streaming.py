@@ -302,6 +302,7 @@ def topic_folder(spark, sf0001, tmp_path_factory):
         jobs.order_stream_batch_reports_job,
         jobs.sensor_alert_fan_out_job,
         jobs.running_product_revenue_stream_job,
+        jobs.sensor_messages_to_store_job,
     ],
 )
 def test_topic_table_may_be_a_folder_of_files(spark, sf0001, topic_folder, job):
