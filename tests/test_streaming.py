@@ -303,6 +303,7 @@ def topic_folder(spark, sf0001, tmp_path_factory):
         jobs.sensor_alert_fan_out_job,
         jobs.running_product_revenue_stream_job,
         jobs.sensor_messages_to_store_job,
+        jobs.sensor_store_to_warehouse_job,
     ],
 )
 def test_topic_table_may_be_a_folder_of_files(spark, sf0001, topic_folder, job):
