@@ -304,6 +304,7 @@ def topic_folder(spark, sf0001, tmp_path_factory):
         jobs.running_product_revenue_stream_job,
         jobs.sensor_messages_to_store_job,
         jobs.sensor_store_to_warehouse_job,
+        jobs.stored_sensor_temperatures_job,
     ],
 )
 def test_topic_table_may_be_a_folder_of_files(spark, sf0001, topic_folder, job):
