@@ -59,7 +59,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     without doc_id all stay.
     """
     groups = near_duplicates.near_duplicate_groups(docs)
-    named = docs.join(groups.where("kept AND doc_id IS NOT NULL").select("doc_id"), "doc_id", "left_semi")
+    kept = groups.where("kept AND doc_id IS NOT NULL").select("doc_id").hint("merge")
+    named = docs.join(kept, "doc_id", "left_semi")
     return named.dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 

@@ -19,9 +19,9 @@ def _toward_minimum(links: DataFrame) -> DataFrame:
     """Add to each link the smallest of ``a`` and all its neighbours, as ``least``."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
     # The minima are shuffled anew for a key that they aren't grouped by: only where both sides
-    # of a join are plain shuffles does Spark split a large key.
+    # of a join are plain shuffles does Spark split a large key.  Nor is there room to broadcast them.
     least = least.select(F.bitwise_not("a").alias("key"), F.least("a", "least").alias("least"))
-    return links.join(least, F.bitwise_not(links.a) == least.key).drop("key")
+    return links.join(least.hint("merge"), F.bitwise_not(links.a) == least.key).drop("key")
 
 
 def _turn(links: DataFrame) -> DataFrame:

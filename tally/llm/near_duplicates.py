@@ -12,6 +12,10 @@ compared with the smallest one, the bucket's head.  After that, members of one h
 are still in different groups are compared with each other, in blocks of bounded size that
 return only the links found.  So a large group of copies costs one row per copy, and no
 pair that shares a bucket stays undecided.
+
+Tables that grow with the documents are joined by sorting (the ``merge`` hints).  Spark
+guesses their size from that of their files, where ids and repeated values take little
+room, and would collect millions of rows in its driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -109,14 +113,14 @@ def estimate(registers_a: Column, registers_b: Column, n_a: Column, n_b: Column)
 def _heads_linked(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, threshold: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the threshold."""
     a, b = (sets.select(*(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "registers"))) for x in "ab")
-    likely = pairs.join(a, F.col("a") == a.doc_id_a).join(b, F.col("b") == b.doc_id_b)
+    likely = pairs.hint("merge").join(a, F.col("a") == a.doc_id_a).hint("merge").join(b, F.col("b") == b.doc_id_b)
     similar = estimate(*map(F.col, ("registers_a", "registers_b", "n_a", "n_b"))) >= threshold - MARGIN
     likely = saved(likely.where(similar).select("a", "b", "n_a", "n_b"), "likely")
     full = _hashes(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")), documents, words)
     a, b = (full.select(F.col("doc_id").alias(x), F.col("hashes").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
     passed = 100 * both >= round(100 * threshold) * (F.col("n_a") + F.col("n_b") - both)
-    return likely.join(a, "a").join(b, "b").where(passed).select("a", "b")
+    return likely.hint("merge").join(a, "a").hint("merge").join(b, "b").where(passed).select("a", "b")
 
 
 def _nearly_only(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -139,7 +143,7 @@ def _hashes(wanted: DataFrame, documents: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``hashes``: the full shingle sets of the documents named in ``wanted``."""
     wanted = wanted.distinct()
     # An inner join: Spark would run a semi join first, and move all texts.
-    found = _nearly_only(documents, wanted).join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    found = _nearly_only(documents, wanted).join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     return saved(found.select("doc_id", full_sets(F.col("text"), words).alias("hashes")), "sets")
 
 
@@ -150,7 +154,7 @@ def _near_groups(links: DataFrame) -> DataFrame:
     """
     first = links.groupBy("a").agg(F.min("b").alias("near"))
     second = first.select(F.col("a").alias("near"), F.col("near").alias("far"))
-    return first.join(second, "near", "left").select("a", F.coalesce("far", "near").alias("component"))
+    return first.join(second.hint("merge"), "near", "left").select("a", F.coalesce("far", "near").alias("component"))
 
 
 def _in_blocks(members: DataFrame, value: str) -> DataFrame:
@@ -162,7 +166,7 @@ def _in_blocks(members: DataFrame, value: str) -> DataFrame:
     blocks = members.groupBy("head").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     own = F.pmod(F.xxhash64("a"), "blocks")
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    dealt = members.join(blocks, "head").select("*", own.alias("own"), other.alias("other"))
+    dealt = members.join(blocks.hint("merge"), "head").select("*", own.alias("own"), other.alias("other"))
     return dealt.groupBy("head", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
         F.collect_list(F.struct("a", "component", value)).alias("members")
     )
@@ -214,11 +218,11 @@ def _members_linked(members: DataFrame, sets: DataFrame, documents: DataFrame, w
             found += [[ids[i], ids[k]] for k in partners[first]]
         return found
 
-    registers = members.join(sets.withColumnRenamed("doc_id", "a"), "a")
+    registers = members.hint("merge").join(sets.withColumnRenamed("doc_id", "a"), "a")
     close = _in_blocks(registers, "registers").select("head", F.explode(_compare_blocks(alike)).alias("found"))
     close = saved(close.select("head", F.col("found")[0].alias("a")).distinct(), "close")
     full = _hashes(close.select(F.col("a").alias("doc_id")), documents, words).withColumnRenamed("doc_id", "a")
-    full = close.join(members, ["head", "a"]).join(full, "a").withColumn("n", F.size("hashes"))
+    full = close.hint("merge").join(members, ["head", "a"]).hint("merge").join(full, "a").withColumn("n", F.size("hashes"))
     found = _in_blocks(full, "hashes").select(F.explode(_compare_blocks(linked)).alias("found"))
     return found.select(F.col("found")[0].alias("a"), F.col("found")[1].alias("b"))
 
@@ -228,6 +232,15 @@ def _commonest(components: np.ndarray) -> int:
     return values[counts.argmax()]
 
 
+def _bucket_members(sets: DataFrame) -> DataFrame:
+    """``head``, ``a``: every document that shares a band bucket with a smaller one, and the bucket's smallest."""
+    band = lambda i: F.xxhash64(i, F.slice("registers", i * BAND + 1, F.lit(BAND)))
+    bands = sets.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
+    heads = bands.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.count("doc_id").alias("members"))
+    members = bands.join(heads.where("members > 1").hint("merge"), "bucket").select("head", F.col("doc_id").alias("a"))
+    return members.where("a != head").distinct()
+
+
 def near_duplicate_groups(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` for every row of ``documents``.
 
@@ -244,26 +257,23 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, threshold: float
     # One document stands for all of equal sets: the one with the smallest id.
     first = F.min_by(F.struct("doc_id", "n", "registers"), "doc_id").alias("first")
     sets = saved(usable.groupBy("digest").agg(first).select("digest", "first.*"), "distinct")
-    copies = usable.select("doc_id", "digest").join(sets.select("digest", F.col("doc_id").alias("first")), "digest")
+    firsts = sets.select("digest", F.col("doc_id").alias("first"))
+    copies = usable.select("doc_id", "digest").join(firsts.hint("merge"), "digest")
     copies, sets = copies.where("doc_id != first").select("doc_id", "first"), sets.drop("digest")
 
-    band = lambda i: F.xxhash64(i, F.slice("registers", i * BAND + 1, F.lit(BAND)))
-    bands = sets.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
-    heads = bands.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.count("doc_id").alias("members"))
-    members = bands.join(heads.where("members > 1"), "bucket").select("head", F.col("doc_id").alias("a"))
-    members = saved(members.where("a != head").distinct(), "members")
+    members = saved(_bucket_members(sets), "members")
     pairs = members.select("a", F.col("head").alias("b"))
     links = saved(_heads_linked(pairs, sets, documents, words, threshold), "links")
 
-    grouped = members.join(_near_groups(links), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    grouped = members.join(_near_groups(links).hint("merge"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     grouped = saved(grouped.select("head", "a", "component"), "grouped")
     mixed = grouped.groupBy("head").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = grouped.join(mixed.where("low != high").select("head"), "head", "left_semi")
+    open_ = grouped.join(mixed.where("low != high").select("head").hint("merge"), "head", "left_semi")
     more = _members_linked(open_, sets, documents, words, threshold)
     links = reduce(DataFrame.union, [links, more, copies])
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return signed.join(groups, "doc_id", "left").select(
+    return signed.join(groups.hint("merge"), "doc_id", "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
         component.alias("component_id"),

@@ -4,8 +4,8 @@ import random
 
 from tests.llm.conftest import table, words
 
-from tally.llm.components import connected_components
-from tally.llm.near_duplicates import near_duplicate_groups
+from tally.llm.components import _toward_minimum, connected_components
+from tally.llm.near_duplicates import _bucket_members, near_duplicate_groups
 
 
 def _shingles(text, n):
@@ -54,3 +54,12 @@ def test_components_of_chains_and_stars(spark):
     links = spark.createDataFrame(chain + star + chain[:5] + [(7, 7), (500, 500)], "x bigint, y bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**dict.fromkeys(range(1, 41), 0), **dict.fromkeys([*range(101, 160), 1000], 100)}
+
+
+def test_tables_that_grow_are_not_broadcast(spark):
+    # A small table here, as the files of a large one with few different values would be.
+    sets = spark.range(4).selectExpr("id AS doc_id", "array_repeat(CAST(id AS SMALLINT), 128) AS registers")
+    links = spark.range(4).selectExpr("id AS a", "id + 1 AS b")
+    for rows in (_bucket_members(sets), _toward_minimum(links)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
