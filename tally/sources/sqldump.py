@@ -4,12 +4,17 @@
 A statement ends at a semicolon outside of quotes, and may span lines.  Spark reads a large
 dump in blocks, and whether a block starts inside a quoted text depends on all quotes before
 it: each block's quotes are counted first, and the counts added up across the blocks of the
-file.  Values are read with the CSV parser using ``'`` as quote and escape, so quoted commas,
+file.  Within a block, a task goes through the lines in the order of the file and only keeps
+counts, so its memory does not grow with the block.  Values are read with the CSV parser using ``'`` as quote and escape, so quoted commas,
 semicolons, line breaks and doubled quotes survive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,6 +31,31 @@ def _before(counts: DataFrame, count: str, name: str) -> DataFrame:
     return counts.select("file", "block", F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias(name))
 
 
+def _earlier(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """For rows in the order in which a task reads them: ``total`` of the block's values before each, and the ``last``."""
+    block, total, last = None, 0, 0
+    for blocks, values in batches:
+        blocks, values = blocks.to_numpy(), values.to_numpy().astype(np.int64)
+        if len(blocks):
+            first = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+            sums, previous = np.cumsum(values) - values, np.append(0, values[:-1])
+            start = sums[first]
+            previous[first] = 0
+            if blocks[0] == block:
+                start[0], previous[0] = -total, last
+            sums -= np.repeat(start, np.diff(np.append(first, len(blocks))))
+            block, total, last = blocks[-1], sums[-1] + values[-1], values[-1]
+        else:
+            sums = previous = values
+        yield pa.StructArray.from_arrays([pa.array(sums), pa.array(previous)], ["total", "last"])
+
+
+def _earlier_in_block(value: F.Column) -> F.Column:
+    # Not deterministic, as it depends on the order of rows: Spark must not filter or move them first.
+    earlier = F.arrow_udf(_earlier, "struct<total: bigint, last: bigint>").asNondeterministic()
+    return earlier(F.xxhash64("file", "block"), value.cast("bigint"))
+
+
 def statements(spark: SparkSession, path: str) -> DataFrame:
     """The statements of a dump, without their semicolons, in column ``value``.
 
@@ -37,9 +67,9 @@ def statements(spark: SparkSession, path: str) -> DataFrame:
         (F.length("value") - F.length(F.replace("value", F.lit("'"), F.lit("")))).alias("quotes"),
     )
     before = _before(lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes")), "quotes", "quotes_before")
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    so_far = F.coalesce(F.sum("quotes").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    lines = lines.join(before, ["file", "block"]).withColumn("quoted", (F.col("quotes_before") + so_far) % 2)
+    # A broadcast of one row for each block leaves the lines in order.
+    lines = lines.join(F.broadcast(before), ["file", "block"]).withColumn("so_far", _earlier_in_block(F.col("quotes")).total)
+    lines = lines.withColumn("quoted", (F.col("quotes_before") + F.col("so_far")) % 2)
     # Cut at quotes, every other part is quoted; semicolons of the rest become a mark to split at.
     mark = "\x1e"
     parts = F.transform(
@@ -49,10 +79,9 @@ def statements(spark: SparkSession, path: str) -> DataFrame:
     cut = lines.withColumn("pieces", F.split(F.array_join(parts, "'"), mark))
     pieces = cut.select("file", "block", "line", F.size("pieces").alias("n"), F.posexplode("pieces").alias("at", "value"))
     # A piece that isn't its line's first starts a statement; one that isn't its last ends one.
-    in_order = Window.partitionBy("file", "block").orderBy("line", "at")
     pieces = pieces.withColumn("starts", F.col("at") > 0).withColumn("empty", F.col("starts") & F.col("value").rlike(r"^\s*$"))
-    whole = (F.col("at") < F.col("n") - 1) & (F.col("starts") | F.coalesce(F.lag("empty").over(in_order), F.lit(False)))
-    begun = F.sum(F.col("starts").cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    whole = (F.col("at") < F.col("n") - 1) & (F.col("starts") | (_earlier_in_block(F.col("empty")).last == 1))
+    begun = _earlier_in_block(F.col("starts")).total + F.col("starts").cast("int")
     pieces = saved(pieces.withColumn("whole", whole).withColumn("begun", begun).drop("n", "at"), "dump")
     offsets = _before(pieces.groupBy("file", "block").agg(F.max("begun").alias("begun")), "begun", "begun_before")
     number = F.col("begun_before") + F.col("begun")

@@ -1,10 +1,12 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
+
 from tally.plans import ingest
 from tally.sinks.tables import TableStore
 from tally.sinks.warehouse import Warehouse
-from tally.sources.sqldump import sql_dump_columns, sql_dump_rows, statements
+from tally.sources.sqldump import _earlier, sql_dump_columns, sql_dump_rows, statements
 from tests.oracle import assert_matches_sql
 
 
@@ -115,3 +117,10 @@ def test_flatten_api_users_with_run_folder(spark, scratch):
     assert rows[1].street == "S 1" and rows[1].zipcode is None and rows[1].company_name == "Co"
     assert rows[2].name == " Bo " and rows[2].street is None and rows[2].processed_at == as_of
     assert {"run_ts=r1", "run_ts=r2"} <= set(os.listdir(out))
+
+
+def test_dump_blocks_are_counted_batch_by_batch():
+    batches = [([7, 7], [1, 2]), ([], []), ([7, 8, 8], [4, 0, 3]), ([8], [5])]
+    typed = [(pa.array(b, pa.int64()), pa.array(v, pa.int64())) for b, v in batches]
+    got = [(r["total"], r["last"]) for out in _earlier(iter(typed)) for r in out.to_pylist()]
+    assert got == [(0, 0), (1, 1), (3, 2), (0, 0), (0, 0), (3, 3)]
