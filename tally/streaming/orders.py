@@ -82,7 +82,7 @@ def batch_reports(orders: DataFrame, batch_id: int, high_value: float = 2000) ->
             F.count(F.lit(1)).alias("orders"),
             F.sum("total_amt_usd").alias("total_revenue"),
             F.avg("total_amt_usd").alias("avg_order_value"),
-        ).select(tag, "*"),
+        ).where("orders > 0").select(tag, "*"),
         "batch_account_counts": orders.groupBy("account_id").agg(F.count(F.lit(1)).alias("count")).select(tag, "*"),
         "batch_high_value_orders": messages.high_value_order_alerts(orders, high_value).select(tag, "*"),
     }
@@ -94,16 +94,18 @@ def order_batch_reports(
     """Write the four per-batch reports for every non-empty micro-batch.
 
     Each report table is partitioned by batch id and a batch replaces only
-    its own partition, so a replayed batch rewrites the same rows.
+    its own partition, so a replayed batch rewrites the same rows.  A stream
+    that has brought no order leaves the tables empty.
     """
     rows, _ = decoded_orders(records)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
+            empty = batch.isEmpty()
             for name, report in batch_reports(batch, batch_id, high_value).items():
+                if empty and warehouse.exists(name):
+                    continue
                 # The other columns spread the batch's one folder over several tasks.
                 spread = [c for c in ("id", "account_id") if c in report.columns]
                 warehouse.replace_partitions(report, name, ["batch_id"], spread)

@@ -311,3 +311,18 @@ def test_topic_table_may_be_a_folder_of_files(spark, sf0001, topic_folder, job):
     want = rows_of(job(spark, sf0001))
     assert want
     assert_rows_match(rows_of(job(spark, topic_folder)), want)
+
+
+@pytest.fixture(scope="module")
+def silent_folder(spark, sf0001, tmp_path_factory):
+    """A data folder whose topic table holds user requests only."""
+    base = str(tmp_path_factory.mktemp("silent"))
+    records = spark.read.parquet(f"{sf0001}/topic_messages.parquet")
+    records.where("topic = 'users-topic'").write.parquet(f"{base}/topic_messages.parquet")
+    return base
+
+
+def test_batch_reports_of_a_topic_without_messages_are_empty(spark, silent_folder):
+    reports = jobs.order_stream_batch_reports_job(spark, silent_folder)
+    assert reports.columns == ["batch_id", "orders", "total_revenue", "avg_order_value"]
+    assert reports.isEmpty()
