@@ -32,12 +32,13 @@ def _running_totals(
     """Append ``report`` of each batch, given the transactions and the totals before them, to ``table``.
 
     A batch owns the partition of the table with its number, so running it again changes nothing.
+    A stream that has brought no transaction leaves the table empty.
     """
     [key] = state.key
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tx = saved(messages.counted_transactions(messages.transactions(batch)), "transactions")
-        if tx.isEmpty():
+        if tx.isEmpty() and state.warehouse.exists(table):
             return
         before = state.touched(batch_id, tx)
         rows = report(tx, before).withColumn("batch_id", F.lit(batch_id).cast("long"))

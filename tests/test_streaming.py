@@ -326,3 +326,30 @@ def test_batch_reports_of_a_topic_without_messages_are_empty(spark, silent_folde
     reports = jobs.order_stream_batch_reports_job(spark, silent_folder)
     assert reports.columns == ["batch_id", "orders", "total_revenue", "avg_order_value"]
     assert reports.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job, columns",
+    [
+        (jobs.running_product_revenue_stream_job, ["partition", "offset", "product_id", "total_revenue"]),
+        (
+            jobs.high_value_users_stream_job,
+            ["partition", "offset", "user_id", "spending", "transactions", "last_transaction"],
+        ),
+    ],
+)
+def test_running_totals_of_a_topic_without_messages_are_empty(spark, silent_folder, job, columns):
+    totals = job(spark, silent_folder)
+    assert totals.columns == columns
+    assert totals.isEmpty()
+
+
+def test_running_totals_go_on_after_a_batch_without_transactions(spark, sf0001, silent_folder, scratch):
+    wh = Warehouse(spark, "late_totals_test", f"{scratch}/wh")
+    source = f"{scratch}/landing"
+    for folder in (silent_folder, sf0001):
+        spark.read.parquet(f"{folder}/topic_messages.parquet").write.mode("append").parquet(source)
+        records = topic_stream(spark, source, "ecommerce_transactions")
+        ecommerce.running_product_revenue(records, wh, "running", f"{scratch}/ck")
+    want = m.running_product_revenue(m.transactions(topic_messages(spark.read.parquet(source), "ecommerce_transactions")))
+    assert_rows_match(rows_of(wh.table("running").drop("batch_id")), rows_of(want))
