load_sql_dump: read the dump once and list its columns once

Symptom: Loading a dump of 1.7 million rows read 37.8 million rows, as the text was read twice and the stored copy nine times.
Evidence: Each line was stored as two pieces, and the columns were listed once for their table and again for the rows; both listings and the rows each read the pieces three times. On 0.05 GB: 37,774,152 rows read, 1,650 task seconds and 1,438 JVM CPU seconds a GB.
Fix: The text is read in pieces that end at semicolons, so nearly every piece is a whole statement. Whether a piece lies in a quoted text is counted on the way to the stored copy. Statements are stored with their first word, so the column listing skips the parts without CREATE, and the rows use the stored listing.
Effect: at 1 GB of input CPU 1093 -> 603 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.89 -> 4.53 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4189 -> 2474 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 84.04 -> 27.42 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 1 GB of input CPU 946 -> 631 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.80 -> 4.50 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,11 +2,13 @@
 ``INSERT INTO t VALUES (...);`` per row.
 
 A statement ends at a semicolon outside of quotes, and may span lines.  Spark reads a large
-dump in blocks, and whether a block starts inside a quoted text depends on all quotes before
-it: each block's quotes are counted first, and the counts added up across the blocks of the
-file.  Within a block, a task goes through the lines in the order of the file and only keeps
-counts, so its memory does not grow with the block.  Values are read with the CSV parser using ``'`` as quote and escape, so quoted commas,
-semicolons, line breaks and doubled quotes survive.
+dump once, in blocks, as pieces that end at semicolons.  A piece with an odd number of quotes
+begins or ends a text that holds semicolons; whether any other piece lies in such a text
+depends on how many of these came before it in the file.  They are counted within each block
+while it is read, and the counts added up across the blocks of the file.  Within a block, a
+task goes through the pieces in the order of the file and only keeps counts, so its memory
+does not grow with the block.  Values are read with the CSV parser using ``'`` as quote and
+escape, so quoted commas, semicolons, line breaks and doubled quotes survive.
 """
 
 from __future__ import annotations
@@ -26,9 +28,9 @@ INSERT = r"(?is)^\s*INSERT\s+INTO\s+[`\"]?([\w.]+)[`\"]?(?:\s*\([^)]*\))?\s+VALU
 
 
 def _before(counts: DataFrame, count: str, name: str) -> DataFrame:
-    """Each block's sum of ``count`` over the earlier blocks of its file."""
+    """Add each block's sum of ``count`` over the earlier blocks of its file."""
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select("file", "block", F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias(name))
+    return counts.withColumn(name, F.coalesce(F.sum(count).over(earlier), F.lit(0)))
 
 
 def _earlier(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -56,40 +58,37 @@ def _earlier_in_block(value: F.Column) -> F.Column:
     return earlier(F.xxhash64("file", "block"), value.cast("bigint"))
 
 
+def _with_command(dump: DataFrame) -> DataFrame:
+    """Add each statement's first word in capitals, by which a stored dump's other parts are skipped."""
+    return dump.withColumn("command", F.upper(F.regexp_extract("value", r"^\s*(\w+)", 1)))
+
+
 def statements(spark: SparkSession, path: str) -> DataFrame:
-    """The statements of a dump, without their semicolons, in column ``value``.
+    """The statements of a dump, without their semicolons, in column ``value``, and their first word in ``command``.
 
-    The text of a dump is written to the shared folder once, cut at its semicolons.
+    The text of a dump is read once and written to the shared folder, cut at its semicolons.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    pieces = spark.read.option("lineSep", ";").text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        (F.length("value") - F.length(F.replace("value", F.lit("'"), F.lit("")))).alias("quotes"),
-    )
-    before = _before(lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes")), "quotes", "quotes_before")
-    # A broadcast of one row for each block leaves the lines in order.
-    lines = lines.join(F.broadcast(before), ["file", "block"]).withColumn("so_far", _earlier_in_block(F.col("quotes")).total)
-    lines = lines.withColumn("quoted", (F.col("quotes_before") + F.col("so_far")) % 2)
-    # Cut at quotes, every other part is quoted; semicolons of the rest become a mark to split at.
-    mark = "\x1e"
-    parts = F.transform(
-        F.split("value", "'"),
-        lambda part, i: F.when((i + F.col("quoted")) % 2 == 0, F.replace(part, F.lit(";"), F.lit(mark))).otherwise(part),
+        F.monotonically_increasing_id().alias("piece"),
+        ((F.length("value") - F.length(F.replace("value", F.lit("'"), F.lit("")))) % 2).alias("odd"),
     )
-    cut = lines.withColumn("pieces", F.split(F.array_join(parts, "'"), mark))
-    pieces = cut.select("file", "block", "line", F.size("pieces").alias("n"), F.posexplode("pieces").alias("at", "value"))
-    # A piece that isn't its line's first starts a statement; one that isn't its last ends one.
-    pieces = pieces.withColumn("starts", F.col("at") > 0).withColumn("empty", F.col("starts") & F.col("value").rlike(r"^\s*$"))
-    whole = (F.col("at") < F.col("n") - 1) & (F.col("starts") | (_earlier_in_block(F.col("empty")).last == 1))
-    begun = _earlier_in_block(F.col("starts")).total + F.col("starts").cast("int")
-    pieces = saved(pieces.withColumn("whole", whole).withColumn("begun", begun).drop("n", "at"), "dump")
-    offsets = _before(pieces.groupBy("file", "block").agg(F.max("begun").alias("begun")), "begun", "begun_before")
-    number = F.col("begun_before") + F.col("begun")
-    rest = pieces.where("NOT whole AND NOT empty").join(offsets, ["file", "block"]).groupBy("file", number).agg(
-        F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("lines")
+    pieces = saved(_with_command(pieces.withColumn("so_far", _earlier_in_block(F.col("odd")).total)), "dump")
+    counts = pieces.groupBy("file", "block").agg(F.sum("odd").alias("odd_inside"))
+    blocks = saved(_before(counts, "odd_inside", "odd_before"), "dump_blocks")
+    pieces = pieces.join(F.broadcast(blocks), ["file", "block"])
+    before = F.col("odd_before") + F.col("so_far")
+    whole = (F.col("odd") == 0) & (before % 2 == 0)
+    # Only these blocks have cut statements; a dump without any is not read for them.
+    cut = pieces.where("odd_inside > 0 OR odd_before % 2 = 1").where(~whole)
+    # The pieces of a statement come after the same number of pairs of odd ones.
+    cut = cut.groupBy("file", F.floor(before / 2)).agg(
+        F.array_sort(F.collect_list(F.struct("block", "piece", "value"))).alias("pieces"), F.sum("odd").alias("odd")
     )
-    joined = rest.select(F.array_join("lines.value", "\n").alias("value"))
-    return pieces.where("whole").select("value").union(joined).filter(~F.col("value").rlike(r"^\s*$"))
+    # Where the file ends within a text, a last semicolon belongs to that text.
+    last = F.when(F.col("odd") % 2 == 1, ";").otherwise("")
+    joined = saved(_with_command(cut.select(F.concat(F.array_join("pieces.value", ";"), last).alias("value"))), "dump_joined")
+    return pieces.where(whole).select("value", "command").union(joined).filter(~F.col("value").rlike(r"^\s*$"))
 
 
 def spark_type(declared) -> F.Column:
@@ -104,7 +103,7 @@ def spark_type(declared) -> F.Column:
 
 def sql_dump_columns(dump: DataFrame) -> DataFrame:
     """Columns of each CREATE TABLE among ``statements``: table, position (1-based), column, declared type, our type."""
-    creates = dump.filter(F.col("value").rlike(CREATE))
+    creates = dump.filter((F.col("command") == "CREATE") & F.col("value").rlike(CREATE))
     lines = creates.select(
         F.regexp_extract("value", CREATE, 1).alias("table"),
         F.posexplode(F.split(F.regexp_extract("value", CREATE, 2), r"\n")).alias("line_no", "line"),
@@ -121,21 +120,19 @@ def sql_dump_columns(dump: DataFrame) -> DataFrame:
     return cols.select("table", pos.alias("position"), "column", "declared_type", spark_type(F.col("declared_type")).alias("type"))
 
 
-def sql_dump_rows(dump: DataFrame, table: str) -> DataFrame:
+def sql_dump_rows(dump: DataFrame, table: str, columns: DataFrame | None = None) -> DataFrame:
     """Typed rows of ``table``'s INSERT statements among ``statements``, columns in declared order.
 
+    ``columns`` is the result of ``sql_dump_columns`` where it is stored already.
     ``NULL`` and ``''`` give null; an integer that does not parse gives null;
     non-integer, non-timestamp columns keep their text.
     """
-    columns = (
-        sql_dump_columns(dump).filter(F.col("table") == table).orderBy("position").select("column", "type").collect()
-    )
+    listed = columns or sql_dump_columns(dump)
+    columns = listed.filter(F.col("table") == table).orderBy("position").select("column", "type").collect()
     if not columns:
         raise ValueError(f"the dump has no CREATE TABLE {table}")
     text_schema = StructType([StructField(c.column, StringType()) for c in columns])
-    inserts = dump.filter(F.col("value").rlike(INSERT)).filter(
-        F.regexp_extract("value", INSERT, 1) == table
-    )
+    inserts = dump.filter((F.col("command") == "INSERT") & (F.regexp_extract("value", INSERT, 1) == table))
     opts = {"quote": "'", "escape": "'", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true",
             "nullValue": "NULL", "emptyValue": "", "multiLine": "true"}
     parsed = inserts.select(F.from_csv(F.regexp_extract("value", INSERT, 2), text_schema.simpleString(), opts).alias("r"))

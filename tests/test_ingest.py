@@ -2,10 +2,13 @@ import datetime as dt
 import os
 
 import pyarrow as pa
+import pytest
 
 from tally.plans import ingest
+from tally.sinks.staging import saved
 from tally.sinks.tables import TableStore
 from tally.sinks.warehouse import Warehouse
+from tally.sources import sqldump
 from tally.sources.sqldump import _earlier, sql_dump_columns, sql_dump_rows, statements
 from tests.oracle import assert_matches_sql
 
@@ -50,6 +53,43 @@ def test_sql_dump_with_breaks_in_text(spark, scratch):
         assert got == {i: t.replace("''", "'") for i, t in enumerate(texts)}
 
 
+# Made-up dumps for the tests, all with the same two rows of table notes.
+NOTES = "CREATE TABLE notes (\n  id INTEGER,\n  note TEXT\n);\n"
+ODD_DUMPS = {
+    "blank lines and a comment": NOTES + "\n\n  \nINSERT INTO notes VALUES (1, 'a;b');\n\nINSERT INTO notes VALUES (NULL, '');\n-- end",
+    "empty statements": NOTES + ";;\n ; INSERT INTO notes VALUES (1, 'a;b');;INSERT INTO notes VALUES (NULL, NULL)",
+    "rows of other tables": NOTES + "INSERT INTO notes VALUES (1, 'a;b');\ninsert into notes values (x, '');\nINSERT INTO old_notes VALUES (3, 'c');\n",
+    "cut off after a semicolon in a text": NOTES + "INSERT INTO notes VALUES (1, 'a;b');INSERT INTO notes VALUES (NULL, '');INSERT INTO notes VALUES (3, 'c);",
+}
+
+
+@pytest.mark.parametrize("name", ODD_DUMPS)
+def test_odd_sql_dumps(spark, scratch, name):
+    with open(f"{scratch}/odd.sql", "w") as fh:
+        fh.write(ODD_DUMPS[name])
+    rows = sql_dump_rows(statements(spark, f"{scratch}/odd.sql"), "notes").collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, "a;b"), (None, None)]
+
+
+def test_sql_dump_is_read_once(spark, scratch, monkeypatch):
+    with open(f"{scratch}/once.sql", "w") as fh:
+        fh.write(NOTES + "INSERT INTO notes VALUES (1, 'a;b');\n")
+    plans = []
+
+    def planned(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, name)
+
+    monkeypatch.setattr(sqldump, "saved", planned)
+    dump = statements(spark, f"{scratch}/once.sql")
+    assert sum(plan.count("FileScan text") for plan in plans) == 1
+    # The columns are looked for among the CREATE statements only, and once for a load.
+    assert "EqualTo(command,CREATE)" in sql_dump_columns(dump)._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.delattr(sqldump, "sql_dump_columns")
+    _, notes = ingest.load_sql_dump(spark, f"{scratch}/once.sql", "notes", Warehouse.default(spark, "notes_db"))
+    assert [tuple(r) for r in notes.collect()] == [(1, "a;b")]
+
+
 def test_snapshot_reruns_replace_only_their_folder(spark, scratch, sf0001):
     orders = spark.read.parquet(f"{sf0001}/paper_orders.parquet")
     dest = f"{scratch}/export"
