apply_user_requests: find each user's state once per pass and order inserts once

Symptom: 50,000 users and 10,050 requests took 175 stages and 1,143 tasks, most of them to work out the same rows again.
Evidence: In the event log, each of the four passes worked out the users' state anew for sampling the email ranges, for both kinds of claims and for the decisions, and sorted the inserts again only to number the created users. 2,242 task seconds, 1,348 JVM CPU seconds and 50 GC seconds a GB.
Fix: A pass writes the users' state once and reads it for both uses. Inserts stay in the ranges in which the requests were put at the start, so created users are numbered without another sort and write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 346 s, shuffle 0.17 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 158 -> 124 MB; at 6 GB of input CPU 889 -> 521 s, shuffle 0.63 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.72 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 135 -> 111 MB; with hot keys, at 1 GB of input CPU 720 -> 288 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.12 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 158 -> 124 MB.

@@ -20,14 +20,18 @@ def range_buckets(df: DataFrame, order: Sequence[str], name: str = "bucket", buc
     return saved(df.repartitionByRange(n, *order).withColumn(name, F.spark_partition_id()), "ranges")
 
 
-def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_number", buckets: int | None = None) -> DataFrame:
+def global_row_number(
+    df: DataFrame, order: Sequence[str], name: str = "row_number", buckets: int | None = None, ranges: str | None = None
+) -> DataFrame:
     """Number the rows 1, 2, ... in ``order`` (which must be unique per row).
 
+    Rows that are in balanced ranges of ``order`` already name the column with their range in ``ranges``.
+
     Each range bucket's row count comes from an aggregate, counts of earlier
     buckets are summed over the (few) bucket rows, and only one bucket's rows are
     numbered inside a task.
     """
-    d = range_buckets(df, order, "__bucket", buckets)
+    d = df.withColumnRenamed(ranges, "__bucket") if ranges else range_buckets(df, order, "__bucket", buckets)
     counts = d.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("__bucket", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tally.operators.ordering import global_row_number
+from tally.operators.ordering import global_row_number, range_buckets
 
 
 def test_global_numbering_splits_a_hot_value(spark):
@@ -16,3 +16,9 @@ def test_global_numbering_of_empty_input(spark):
     df = spark.createDataFrame([], "t long, k long")
     assert global_row_number(df, ["t", "k"]).count() == 0
     assert "row_number" in global_row_number(df.withColumn("x", F.lit(1)), ["t", "k"]).columns
+
+
+def test_rows_already_in_ranges_are_numbered_alike(spark):
+    df = range_buckets(spark.range(500).selectExpr("id * 7 % 500 AS k"), ["k"], "part", buckets=7)
+    got = global_row_number(df, ["k"], "n", ranges="part")
+    assert got.columns == ["k", "n"] and got.where("n != k + 1").isEmpty() and got.count() == 500
