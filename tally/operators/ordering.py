apply_user_requests: few requests are cut into few ranges

Symptom: Each pass over 10,050 requests wrote 48 ranges of about 200 rows, four for each shuffle partition however few rows there are.
Evidence: In the event log, the 48 write tasks of a pass took 1.7 s to load their code and 1.8 to 2.6 s to run, more than the rest of the pass, and later stages opened 48 small files. 1,745 task seconds, 927 JVM CPU seconds and 43 GC seconds a GB.
Fix: The number of ranges follows the number of requests, one for 10,000, up to the number used so far. The count reads no columns of the requests.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 346 s, shuffle 0.17 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 158 -> 124 MB; at 6 GB of input CPU 889 -> 521 s, shuffle 0.63 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.72 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 135 -> 111 MB; with hot keys, at 1 GB of input CPU 720 -> 288 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.12 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 158 -> 124 MB.

@@ -4,19 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.sinks.staging import saved
 
+#: Fewer rows than this, a few MB, are not worth a task of their own.
+ROWS_PER_RANGE = 10_000
 
-def range_buckets(df: DataFrame, order: Sequence[str], name: str = "bucket", buckets: int | None = None) -> DataFrame:
+
+def _most_ranges(df: DataFrame) -> int:
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ranges_for(df: DataFrame) -> int:
+    """The number of ranges into which to cut as many rows as ``df`` has: fewer than usual where they are few."""
+    return min(_most_ranges(df), df.count() // ROWS_PER_RANGE + 1)
+
+
+def range_buckets(df: DataFrame, order: Sequence[str | Column], name: str = "bucket", buckets: int | None = None) -> DataFrame:
     """Cut the rows into balanced ranges of ``order``, numbered in that order in column ``name``.
 
     Spark samples the bounds of the ranges anew each time it plans them, so the
     tagged rows are written once and every use reads the same buckets.
     """
-    n = buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or _most_ranges(df)
     return saved(df.repartitionByRange(n, *order).withColumn(name, F.spark_partition_id()), "ranges")
 
 
